@@ -108,6 +108,18 @@ def all_partials(spark: SparkSession, out: str) -> DataFrame | None:
 
 # ---- jobs ---------------------------------------------------------------
 
+# Reference SQL (DuckDB) for the final results, over views named as the tables.
+MOVIE_STATS_SQL = """
+SELECT CAST(movie_id AS INTEGER) AS movie_id, count(rating) AS rating_count, avg(rating) AS average_rating
+FROM ratings GROUP BY movie_id
+"""
+
+DAILY_COUNTS_SQL = """
+SELECT CAST(make_timestamp(epoch_s * 1000000) AS DATE) AS day, count(*) AS rating_rows,
+       count(DISTINCT user_id) AS distinct_users
+FROM ratings GROUP BY 1
+"""
+
 
 def movie_rating_stats(
     spark: SparkSession, folder: str, out: str | None = None, files_per_trigger: int | None = None,
