@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import ratings as ops
+from tessera.session import work_path
 from tessera.sources.tables import Tables
 
 # Reference SQL (DuckDB) for each job, over views named as the tables.
@@ -98,6 +99,14 @@ SELECT request_id, user_id, movie_id, rating FROM ({VALIDATE_RATINGS_SQL}) v
 WHERE status = 'valid' AND user_id NOT IN (SELECT user_id FROM ratings WHERE user_id IS NOT NULL)
 """
 
+APPEND_NEW_USER_RATINGS_SQL = f"""
+SELECT request_id, user_id,
+  CASE WHEN status <> 'valid' THEN 'invalid'
+       WHEN user_id IN (SELECT user_id FROM ratings WHERE user_id IS NOT NULL) THEN 'existing_user'
+       ELSE 'appended' END AS status
+FROM ({VALIDATE_RATINGS_SQL}) v
+"""
+
 FIND_MOVIES_BY_ID_SQL = f"""
 SELECT v.request_id, v.movie_id, m.title, m.genres
 FROM ({VALIDATE_RATINGS_SQL}) v JOIN movies m ON v.movie_id = m.movie_id
@@ -174,3 +183,17 @@ def find_movies_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select("request_id", "movie_id").join(t.movies, "movie_id").select(
         "request_id", "movie_id", "title", "genres"
     )
+
+
+def append_new_user_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judge every rating submission against the history, then write the
+    rated-movie table with the new users' ratings appended to a new
+    location; returns the outcomes as written."""
+    t = Tables(spark, data_dir)
+    base = out_dir or work_path(spark, "append_new_user_ratings")
+    validated = ops.validate_ratings(ops.rating_submissions(t.submissions))
+    ops.rating_outcomes(validated, t.ratings).write.parquet(f"{base}/outcomes")
+    outcomes = spark.read.parquet(f"{base}/outcomes")
+    merged = ops.merge_ratings_movies(t.ratings, t.movies)
+    ops.append_new_user_ratings(merged, outcomes).write.parquet(f"{base}/rated_movies")
+    return outcomes.select("request_id", "user_id", "status")

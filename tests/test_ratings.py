@@ -15,9 +15,22 @@ CASES = [
     (jobs.validate_rating_submissions, jobs.VALIDATE_RATINGS_SQL),
     (jobs.new_user_ratings, jobs.NEW_USER_RATINGS_SQL),
     (jobs.find_movies_by_id, jobs.FIND_MOVIES_BY_ID_SQL),
+    (jobs.append_new_user_ratings, jobs.APPEND_NEW_USER_RATINGS_SQL),
 ]
 
 
+def test_appended_table_grows_by_appended_outcomes(spark, sf_dir, tmp_path):
+    out = str(tmp_path / "append")
+    outcomes = jobs.append_new_user_ratings(spark, sf_dir, out)
+    table = spark.read.parquet(out + "/rated_movies")
+    t_merged = jobs.ops.merge_ratings_movies(spark.read.parquet(sf_dir + "/ratings.parquet"),
+                                             spark.read.parquet(sf_dir + "/movies.parquet"))
+    appended = outcomes.where("status = 'appended'").count()
+    assert appended > 0
+    assert table.count() == t_merged.count() + appended
+    assert table.where("rated_at IS NULL AND title IS NULL").count() == appended
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_dir, duck, job, sql):
     assert_same(job(spark, sf_dir), duck, sql)
