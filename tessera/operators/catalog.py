@@ -159,12 +159,33 @@ def popular_movies(catalog: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
+def _document_hash() -> F.Column:
+    """64-bit hash of the 14 document fields. Doubles are normalized so
+    that 0.0 and -0.0, which grouping treats as equal, hash alike."""
+    cols = []
+    for c in DOCUMENT_FIELDS:
+        if c in ("popularity", "vote_average"):
+            cols.append(F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)))
+        else:
+            cols.append(F.col(c))
+    return F.xxhash64(*cols)
+
+
 def duplicate_documents(catalog: DataFrame) -> DataFrame:
     """Groups of two or more rows whose 14 document fields are all equal
     (nulls equal, lists compared in order), with the smallest ``row_id`` to
-    keep and the group size."""
+    keep and the group size.
+
+    A first pass shuffles only an 8-byte hash per row to find hashes seen
+    twice; only rows with such a hash are then grouped on their full
+    fields, so long overviews travel for candidate copies alone and hash
+    collisions cannot merge different documents.
+    """
+    hashed = catalog.withColumn("_h", _document_hash())
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi")
     return (
-        catalog.groupBy(*DOCUMENT_FIELDS)
+        candidates.groupBy(*DOCUMENT_FIELDS)
         .agg(F.min("row_id").alias("keep_row_id"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("keep_row_id", "id", "title", "copies")

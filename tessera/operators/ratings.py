@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import decimal_value, epoch_to_timestamp, event_time, int_text
+from tessera.functions import epoch_to_timestamp, event_time, int_text
 from tessera.functions.text import strip_ws
 
 
@@ -60,10 +60,18 @@ def approx_rating_summary(rated: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def movie_mean_rating(rated: DataFrame) -> DataFrame:
+def movie_mean_rating(ratings: DataFrame, movies: DataFrame | None = None) -> DataFrame:
     """Mean of each movie's non-null ratings; every row counts, and a movie
-    whose ratings are all null gets a null mean."""
-    return rated.groupBy("movie_id").agg(F.avg("rating").alias("average_rating"))
+    whose ratings are all null gets a null mean.
+
+    With ``movies``, only movies in the list are kept. The aggregate runs
+    first and the semi join after it, so the join sees one row per movie
+    instead of every rating.
+    """
+    means = ratings.groupBy("movie_id").agg(F.avg("rating").alias("average_rating"))
+    if movies is None:
+        return means
+    return means.join(movies.select("movie_id"), "movie_id", "left_semi")
 
 
 def mean_rating_histogram(means: DataFrame, bins: int = 30) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import ratings as ops
-from tessera.session import work_path
+from tessera.session import checkpoint_root, work_path
 from tessera.sources.tables import Tables
 
 # Reference SQL (DuckDB) for each job, over views named as the tables.
@@ -128,19 +128,29 @@ def approx_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_rating_summary(_rated(Tables(spark, data_dir)))
 
 
+def _means(t: Tables) -> DataFrame:
+    return ops.movie_mean_rating(t.ratings, t.movies)
+
+
 def movie_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average rating of every rated movie."""
-    return ops.movie_mean_rating(_rated(Tables(spark, data_dir)))
+    return _means(Tables(spark, data_dir))
 
 
 def mean_rating_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
-    """The rating-distribution chart's bins."""
-    return ops.mean_rating_histogram(ops.movie_mean_rating(_rated(Tables(spark, data_dir))), bins)
+    """The rating-distribution chart's bins.
+
+    The bounds and the bin counts both read the per-movie means, so the
+    means are checkpointed once (one row per movie) in the session's
+    checkpoint folder rather than computed from the ratings twice.
+    """
+    checkpoint_root(spark)
+    return ops.mean_rating_histogram(_means(Tables(spark, data_dir)).checkpoint(eager=True), bins)
 
 
 def approx_movie_mean_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the per-movie averages."""
-    return ops.approx_mean_quantiles(ops.movie_mean_rating(_rated(Tables(spark, data_dir))))
+    return ops.approx_mean_quantiles(_means(Tables(spark, data_dir)))
 
 
 def most_rated_movies(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
