@@ -38,8 +38,12 @@ def add_accounts(accounts: DataFrame, submissions: DataFrame) -> tuple[DataFrame
         F.when(F.col("status") == "added", stable_id("TK", "request_id")).alias("account_id"),
         "status",
     )
-    added = outcomes.where(F.col("status") == "added").select("account_id", "login")
-    return accounts.unionByName(added), outcomes
+    return apply_additions(accounts, outcomes), outcomes
+
+
+def apply_additions(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Accounts with the ``added`` outcomes appended."""
+    return accounts.unionByName(outcomes.where(F.col("status") == "added").select("account_id", "login"))
 
 
 def delete_accounts(accounts: DataFrame, submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -67,8 +71,13 @@ def delete_accounts(accounts: DataFrame, submissions: DataFrame) -> tuple[DataFr
         F.when(F.col("status") == "deleted", F.col("matches")).otherwise(F.lit(0)).cast("bigint").alias("removed"),
         "status",
     )
+    return apply_deletions(accounts, outcomes), outcomes
+
+
+def apply_deletions(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Accounts without those whose login a ``deleted`` outcome names."""
     gone = outcomes.where(F.col("status") == "deleted").select("login")
-    return accounts.join(gone, "login", "left_anti").select(*accounts.columns), outcomes
+    return accounts.join(gone, "login", "left_anti").select(*accounts.columns)
 
 
 def register_users(users: DataFrame, submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,5 +101,10 @@ def register_users(users: DataFrame, submissions: DataFrame) -> tuple[DataFrame,
         otherwise="registered",
     )
     outcomes = posts.withColumn("status", status).select("request_id", "username", "email", "status")
+    return apply_registrations(users, outcomes), outcomes
+
+
+def apply_registrations(users: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Users with the ``registered`` outcomes appended."""
     added = outcomes.where(F.col("status") == "registered").select("username", "email")
-    return users.select("username", "email").unionByName(added), outcomes
+    return users.select("username", "email").unionByName(added)

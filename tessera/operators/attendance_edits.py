@@ -120,10 +120,15 @@ def add_attendance(
         "status",
         "by",
     )
-    new_rows = outcomes.where(added).select(
+    return apply_additions(attendance, outcomes), outcomes
+
+
+def apply_additions(attendance: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Attendance with the ``added`` outcomes appended."""
+    new_rows = outcomes.where(F.col("status") == "added").select(
         "attendance_id", "day_type_id", "employee_id", "work_date", "hours"
     )
-    return attendance.unionByName(new_rows), outcomes
+    return attendance.unionByName(new_rows)
 
 
 def delete_attendance(
@@ -153,9 +158,15 @@ def delete_attendance(
         "status",
         "by",
     )
-    gone = outcomes.where(F.col("status") == "deleted").select("request_id", "employee_id", "work_date", "by")
-    remaining = attendance.join(gone.select("employee_id", "work_date"), ["employee_id", "work_date"], "left_anti")
-    return remaining.select(*attendance.columns), outcomes
+    return apply_deletions(attendance, outcomes), outcomes
+
+
+def apply_deletions(attendance: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Attendance without every record of a ``deleted`` outcome's employee
+    and date."""
+    gone = outcomes.where(F.col("status") == "deleted").select("employee_id", "work_date")
+    remaining = attendance.join(gone, ["employee_id", "work_date"], "left_anti")
+    return remaining.select(*attendance.columns)
 
 
 def removed_rows(attendance: DataFrame, delete_outcomes: DataFrame) -> DataFrame:

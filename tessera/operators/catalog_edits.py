@@ -131,5 +131,10 @@ def delete_movies(catalog: DataFrame, submissions: DataFrame) -> tuple[DataFrame
             otherwise="deleted",
         ).alias("status"),
     )
+    return apply_deletions(catalog, outcomes), outcomes
+
+
+def apply_deletions(catalog: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The catalog without the target rows of ``deleted`` outcomes."""
     gone = outcomes.where(F.col("status") == "deleted").select("row_id")
-    return catalog.join(gone, "row_id", "left_anti"), outcomes
+    return catalog.join(gone, "row_id", "left_anti")

@@ -4,6 +4,8 @@ return the outcomes as written."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +17,25 @@ from tessera.sources.tables import Tables
 
 
 def persist_change(
-    spark: SparkSession, name: str, new_table: DataFrame, outcomes: DataFrame, out_dir: str | None = None
+    spark: SparkSession,
+    name: str,
+    new_table,
+    outcomes: DataFrame,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Write the outcomes, then the new table, under a new folder and
     return the outcomes read back from storage.
 
-    The outcomes are written first, so the table write and the caller both
-    read a stored result instead of recomputing the batch.
+    ``new_table`` is either a DataFrame or a function of the stored
+    outcomes; the function form applies the batch from what was written,
+    so the batch is judged once and the big table is scanned once more
+    only to be rewritten.
     """
     base = out_dir or work_path(spark, name)
     outcomes.write.mode("errorifexists").parquet(f"{base}/outcomes")
     stored = spark.read.parquet(f"{base}/outcomes")
-    new_table.write.mode("errorifexists").parquet(f"{base}/table")
+    table = new_table(stored) if callable(new_table) else new_table
+    table.write.mode("errorifexists").parquet(f"{base}/table")
     return stored
 
 
@@ -255,8 +264,9 @@ def update_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def delete_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply delete-movie posts to the catalog."""
     t = Tables(spark, data_dir)
-    new_catalog, outcomes = cat.delete_movies(t.catalog, t.submissions)
-    return persist_change(spark, "delete_movies", new_catalog, outcomes, out_dir)
+    _, outcomes = cat.delete_movies(t.catalog, t.submissions)
+    apply = partial(cat.apply_deletions, t.catalog)
+    return persist_change(spark, "delete_movies", apply, outcomes, out_dir)
 
 
 def resolve_attendance_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,15 +284,17 @@ def attendance_exists(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_attendance(spark: SparkSession, data_dir: str, as_of=att.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Append attendance-entry forms to attendance."""
     t = Tables(spark, data_dir)
-    new_table, outcomes = att.add_attendance(t.attendance, t.submissions, t.employees, t.day_types, as_of)
-    return persist_change(spark, "add_attendance", new_table, outcomes, out_dir).drop("by")
+    _, outcomes = att.add_attendance(t.attendance, t.submissions, t.employees, t.day_types, as_of)
+    apply = partial(att.apply_additions, t.attendance)
+    return persist_change(spark, "add_attendance", apply, outcomes, out_dir).drop("by")
 
 
 def delete_attendance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply attendance-deletion forms."""
     t = Tables(spark, data_dir)
-    new_table, outcomes = att.delete_attendance(t.attendance, t.submissions, t.employees)
-    return persist_change(spark, "delete_attendance", new_table, outcomes, out_dir).drop("by")
+    _, outcomes = att.delete_attendance(t.attendance, t.submissions, t.employees)
+    apply = partial(att.apply_deletions, t.attendance)
+    return persist_change(spark, "delete_attendance", apply, outcomes, out_dir).drop("by")
 
 
 def append_change_log(spark: SparkSession, data_dir: str, as_of=att.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
@@ -300,18 +312,21 @@ def append_change_log(spark: SparkSession, data_dir: str, as_of=att.DEFAULT_AS_O
 def add_staff_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create payroll accounts from account forms."""
     t = Tables(spark, data_dir)
-    new_table, outcomes = acc.add_accounts(t.staff_accounts, t.submissions)
-    return persist_change(spark, "add_staff_accounts", new_table, outcomes, out_dir)
+    _, outcomes = acc.add_accounts(t.staff_accounts, t.submissions)
+    apply = partial(acc.apply_additions, t.staff_accounts)
+    return persist_change(spark, "add_staff_accounts", apply, outcomes, out_dir)
 
 
 def delete_staff_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove payroll accounts named by deletion forms."""
     t = Tables(spark, data_dir)
-    new_table, outcomes = acc.delete_accounts(t.staff_accounts, t.submissions)
-    return persist_change(spark, "delete_staff_accounts", new_table, outcomes, out_dir)
+    _, outcomes = acc.delete_accounts(t.staff_accounts, t.submissions)
+    apply = partial(acc.apply_deletions, t.staff_accounts)
+    return persist_change(spark, "delete_staff_accounts", apply, outcomes, out_dir)
 
 
 def register_users(spark: SparkSession, users: DataFrame, submissions: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Register sign-ups against a user table; writes the new user table."""
-    new_table, outcomes = acc.register_users(users, submissions)
-    return persist_change(spark, "register_users", new_table, outcomes, out_dir)
+    _, outcomes = acc.register_users(users, submissions)
+    apply = partial(acc.apply_registrations, users)
+    return persist_change(spark, "register_users", apply, outcomes, out_dir)

@@ -134,3 +134,24 @@ def test_accounts_case_counts(spark):
     left, deleted = acc.delete_accounts(accounts, subs)
     assert {r.request_id: (r.status, r.removed) for r in deleted.collect()} == {5: ("deleted", 2), 6: ("not_found", 0)}
     assert left.count() == 0
+
+
+def test_written_tables_reflect_outcomes(spark, sf_dir, tmp_path):
+    attendance = spark.read.parquet(f"{sf_dir}/attendance.parquet")
+    out = str(tmp_path / "del")
+    deleted = jobs.delete_attendance(spark, sf_dir, out_dir=out)
+    removed = deleted.agg(F.sum("removed")).first()[0]
+    assert removed > 0
+    assert spark.read.parquet(out + "/table").count() == attendance.count() - removed
+    out = str(tmp_path / "add")
+    added = jobs.add_attendance(spark, sf_dir, out_dir=out).where("status = 'added'").count()
+    table = spark.read.parquet(out + "/table")
+    assert table.count() == attendance.count() + added
+    assert table.select("attendance_id").distinct().count() == table.count()
+    catalog = spark.read.parquet(f"{sf_dir}/catalog.parquet")
+    out = str(tmp_path / "movies")
+    gone = jobs.delete_movies(spark, sf_dir, out_dir=out).where("status = 'deleted'").count()
+    assert spark.read.parquet(out + "/table").count() == catalog.count() - gone
+    out = str(tmp_path / "upd")
+    jobs.update_movies(spark, sf_dir, out_dir=out)
+    assert spark.read.parquet(out + "/table").count() == catalog.count()
