@@ -50,17 +50,17 @@ def first_by_title(catalog: DataFrame, titles: DataFrame) -> DataFrame:
     """For each title in ``titles`` (column ``title``), the catalog row with
     the smallest ``row_id`` carrying exactly that title: (title, row_id, id).
 
-    The minimum is a partial aggregate, so a title shared by very many rows
-    is reduced before the shuffle.
+    The minimum is a partial hash aggregate (``row_id`` is unique, so
+    ``min_by`` is exact), so a title shared by very many rows is reduced
+    before the shuffle.
     """
     wanted = titles.select("title").where(F.col("title").isNotNull()).distinct()
-    first = (
+    return (
         catalog.select("title", "row_id", "id")
         .join(wanted, "title", "left_semi")
         .groupBy("title")
-        .agg(F.min(F.struct("row_id", "id")).alias("first"))
+        .agg(F.min("row_id").alias("row_id"), F.min_by("id", "row_id").alias("id"))
     )
-    return first.select("title", F.col("first.row_id").alias("row_id"), F.col("first.id").alias("id"))
 
 
 def catalog_overview(catalog: DataFrame) -> DataFrame:

@@ -172,11 +172,19 @@ def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     """One row per (user, movie): the row with the latest time; among rows
     of that time the largest non-null rating (null only if all are null).
 
-    A max over (epoch_s, rating) structs, where null sorts lowest, so it is
-    a partial aggregate and arrival order does not matter.
+    Rows are shuffled once on the pair; both aggregates then run as hash
+    aggregates inside that partitioning: the best rating per (pair, time),
+    then the rating at the latest time per pair (each time is unique by
+    then, so ``max_by`` is exact). Arrival order does not matter.
     """
-    best = ratings.groupBy("user_id", "movie_id").agg(F.max(F.struct("epoch_s", "rating")).alias("b"))
-    return best.select("user_id", "movie_id", F.col("b.rating").alias("rating"), F.col("b.epoch_s").alias("epoch_s"))
+    per_time = (
+        ratings.repartition("user_id", "movie_id")
+        .groupBy("user_id", "movie_id", "epoch_s")
+        .agg(F.max("rating").alias("rating"))
+    )
+    return per_time.groupBy("user_id", "movie_id").agg(
+        F.max_by("rating", "epoch_s").alias("rating"), F.max("epoch_s").alias("epoch_s")
+    )
 
 
 def normalize_tag_times(tags: DataFrame) -> DataFrame:
