@@ -33,7 +33,7 @@ def _as_of(as_of) -> F.Column:
 def resolve_names(posts: DataFrame, employees: DataFrame, day_types: DataFrame | None = None) -> DataFrame:
     """Add ``employee_id`` (and ``day_type_id`` when ``day_types`` is
     given) from the posted ``full_name`` and ``day_name``."""
-    people = smallest_key_by_name(employees, "full_name", "employee_id")
+    people = smallest_key_by_name(employees, "full_name", "employee_id", posts)
     out = posts.join(people, "full_name", "left")
     if day_types is not None:
         days = smallest_key_by_name(day_types, "day_name", "day_type_id")
@@ -189,7 +189,8 @@ def change_log_rows(
         "request_id", "attendance_id", "by", F.lit("add").alias("action")
     )
     deletes = removed.select("request_id", "attendance_id", "by", F.lit("delete").alias("action"))
-    accounts = smallest_key_by_name(staff_accounts, "login", "account_id").withColumnRenamed("login", "by")
+    actors = adds.unionByName(deletes).select(F.col("by").alias("login"))
+    accounts = smallest_key_by_name(staff_accounts, "login", "account_id", actors).withColumnRenamed("login", "by")
     return adds.unionByName(deletes).join(accounts, "by", "left").select(
         stable_id("LSCN", "request_id", "attendance_id").alias("log_id"),
         "account_id",

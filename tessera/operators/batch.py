@@ -24,9 +24,20 @@ def form_rows(submissions: DataFrame, form: str, names: list[str]) -> DataFrame:
     return submissions.where(F.col("form") == form).select("request_id", "batch_id", *cols)
 
 
-def smallest_key_by_name(dim: DataFrame, name_col: str, key_col: str) -> DataFrame:
-    """One row per distinct name with the smallest key carrying it."""
-    return dim.where(F.col(name_col).isNotNull()).groupBy(name_col).agg(F.min(key_col).alias(key_col))
+def smallest_key_by_name(
+    dim: DataFrame, name_col: str, key_col: str, wanted: DataFrame | None = None
+) -> DataFrame:
+    """One row per distinct name with the smallest key carrying it.
+
+    With ``wanted`` (a frame with a ``name_col`` column), the dimension is
+    first cut to the names asked for, so the minimum over text keys (a
+    sort-based aggregate in Spark) only sees those rows.
+    """
+    rows = dim.select(name_col, key_col).where(F.col(name_col).isNotNull())
+    if wanted is not None:
+        names = wanted.select(name_col).where(F.col(name_col).isNotNull()).distinct()
+        rows = rows.join(names, name_col, "left_semi")
+    return rows.groupBy(name_col).agg(F.min(key_col).alias(key_col))
 
 
 def present_values(big: DataFrame, small: DataFrame, col: str) -> DataFrame:
