@@ -2,7 +2,7 @@
 per-user recommendation lists for storage and serving.
 
 Scale notes: ALS partitions ratings into user and item blocks; the block
-counts are parameters so a large cluster can match them to its cores. A
+counts follow the cluster's parallelism unless given. A
 movie holding a tenth of all ratings is one item of one block, and its
 normal equations are summed in one task per iteration; that is how MLlib
 ALS works and cannot be split from outside. Long fits cut their lineage
@@ -13,7 +13,7 @@ user instead of materializing every (user, movie) score.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 1234
-LIST_ENTRY = "struct<movie_id:int,rating:float>"
 
 
 def training_rows(rated: DataFrame) -> DataFrame:
@@ -34,12 +33,19 @@ def make_als(
     max_iter: int = 15,
     reg_param: float = 0.1,
     seed: int = DEFAULT_SEED,
-    num_user_blocks: int = 10,
-    num_item_blocks: int = 10,
+    num_user_blocks: int | None = None,
+    num_item_blocks: int | None = None,
     checkpoint_interval: int = 10,
 ) -> ALS:
     """Non-negative ALS on explicit ratings; predictions for a user or
-    movie unseen in training are dropped."""
+    movie unseen in training are dropped. Block counts default to the
+    cluster's parallelism (at least 10), so factor updates spread over every
+    core."""
+    if num_user_blocks is None or num_item_blocks is None:
+        sc = SparkContext.getOrCreate()
+        blocks = max(10, sc.defaultParallelism)
+        num_user_blocks = num_user_blocks or blocks
+        num_item_blocks = num_item_blocks or blocks
     return ALS(
         userCol="user_id",
         itemCol="movie_id",
@@ -206,4 +212,8 @@ def tune_als(
 
 
 def persisted(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Pin a model input: a reliable checkpoint in the session's shared
+    checkpoint folder fixes its partitions (so a seeded split gives the same
+    rows even when a lost executor forces recomputation), and the cache
+    keeps it close for the repeated passes of split, fit and scoring."""
+    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)

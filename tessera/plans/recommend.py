@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ratings as rt
 from tessera.operators import recommend as rec
-from tessera.session import work_path
+from tessera.session import checkpoint_root, work_path
 from tessera.sources.tables import Tables
 
 K = 10
 
 
 def _rated_training_rows(t: Tables) -> DataFrame:
+    checkpoint_root(t.spark)
     return rec.training_rows(rt.rated_rows(t.ratings, t.movies))
 
 
@@ -188,6 +189,7 @@ def onboard_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = rt.merge_ratings_movies(t.ratings, t.movies)
     rt.append_new_user_ratings(merged, outcomes).write.parquet(f"{base}/rated_movies")
     rated = spark.read.parquet(f"{base}/rated_movies")
+    checkpoint_root(spark)
     rows = rec.persisted(rec.training_rows(rated))
     try:
         model = rec.train_als(rows)
