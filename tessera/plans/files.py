@@ -21,7 +21,7 @@ LISTING_LABELS = [
     ("Runtime", "runtime"), ("Votes", "votes"), ("Gross", "gross"),
 ]
 
-# Reference SQL (DuckDB) for the jobs whose result SQL can state.
+# Reference SQL (DuckDB) for the jobs whose result SQL can express.
 RATED_MOVIES_SQL = """
 SELECT CAST(r.movie_id AS INTEGER) AS movie_id, CAST(r.user_id AS INTEGER) AS user_id, r.rating,
        make_timestamp(r.epoch_s * 1000000) AS rated_at, m.title, m.genres

@@ -5,13 +5,18 @@ through Python's standard ``html.parser`` inside ``mapInPandas``: pages
 stay spread over the cluster, Arrow moves them in batches, and only the
 page id and body columns travel. A cheap native filter drops pages that
 cannot hold what is sought before any Python runs.
+
+The parsers are sent to executors by value, so executors need only pandas
+and the standard library, not this package.
 """
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -279,3 +284,6 @@ def extract_listing_cards(pages: DataFrame) -> DataFrame:
 
     candidates = pages.where(F.col("body").contains("lister-item")).select("page_id", "body")
     return candidates.mapInPandas(run, CARD_SCHEMA)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
