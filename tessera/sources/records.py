@@ -73,7 +73,7 @@ def read_kv_records(spark: SparkSession, path: str, labels: list[tuple[str, str]
         "file",
         (F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("offset"),
     )
-    numbered = per_file.join(F.broadcast(offsets), "file").withColumn("lines", F.split("text", r"\r?\n"))
+    numbered = per_file.join(offsets, "file").withColumn("lines", F.split("text", r"\r?\n"))
     cols = []
     for label, col in labels:
         prefix = f"{label}: "

@@ -134,3 +134,47 @@ def test_genre_report_after_ingest_counts_elements(spark, sf_dir):
     ingested = api_pages.ingest_catalog_pages(Tables(spark, sf_dir).fetched_pages)
     elements = (catalog.select(F.explode("genre_ids")).count() + ingested.select(F.explode("genre_ids")).count())
     assert report.agg(F.sum("movie_count")).first()[0] == elements
+
+
+def _brute_force_ingest(pages):
+    """Plain-Python reading of the API pages, for comparison."""
+    import json
+
+    kinds = {"adult": bool, "backdrop_path": str, "id": int, "original_language": str,
+             "original_title": str, "overview": str, "popularity": (int, float), "poster_path": str,
+             "release_date": str, "title": str, "video": bool, "vote_average": (int, float), "vote_count": int}
+    out = []
+    for page_id, url, body in pages:
+        if "/discover/movie" not in url:
+            continue
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        page, results = doc.get("page"), doc.get("results")
+        if not isinstance(page, int) or isinstance(page, bool) or not 1 <= page <= 5 or not isinstance(results, list):
+            continue
+        for pos, m in enumerate(results):
+            m = m if isinstance(m, dict) else {}
+            row = {}
+            for k, t in kinds.items():
+                v = m.get(k)
+                ok = isinstance(v, t) and not (t is not bool and isinstance(v, bool))
+                row[k] = (float(v) if k in ("popularity", "vote_average") else v) if ok else None
+            g = m.get("genre_ids")
+            row["genre_ids"] = g if isinstance(g, list) and all(isinstance(x, int) and not isinstance(x, bool) for x in g) else None
+            out.append((page_id, page, pos, row["adult"], row["backdrop_path"], tuple(row["genre_ids"]) if row["genre_ids"] is not None else None,
+                        row["id"], row["original_language"], row["original_title"], row["overview"], row["popularity"],
+                        row["poster_path"], row["release_date"], row["title"], row["video"], row["vote_average"], row["vote_count"]))
+    return out
+
+
+def test_ingest_matches_brute_force(spark, sf_dir):
+    pages = spark.read.parquet(os.path.join(sf_dir, "fetched_pages.parquet")).select("page_id", "url", "body").collect()
+    want = sorted(_brute_force_ingest(pages), key=repr)
+    got = api_pages.ingest_catalog_pages(spark.read.parquet(os.path.join(sf_dir, "fetched_pages.parquet")))
+    got = sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in got.collect()), key=repr)
+    assert len(got) == len(want)
+    assert got == want

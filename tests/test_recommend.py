@@ -118,3 +118,15 @@ def test_tuning_marks_one_best(rows):
     assert len(got) == 4 and sum(r.best for r in got) == 1
     best = min(got, key=lambda r: (r.avg_rmse, r.rank, r.max_iter, r.reg_param))
     assert best.best
+
+
+def test_predicted_pairs_are_tagged_pairs_known_to_the_model(spark, small_dir):
+    got = jobs.predict_rating_pairs(spark, small_dir).collect()
+    model = jobs.stored_model(spark, small_dir)
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    tags = spark.read.parquet(f"{small_dir}/tags.parquet").select("user_id", "movie_id").distinct().collect()
+    want = {(r.user_id, r.movie_id) for r in tags if r.user_id in users and r.movie_id in items}
+    assert {(r.user_id, r.movie_id) for r in got} == want
+    for r in got:
+        assert r.prediction == pytest.approx(float(users[r.user_id] @ items[r.movie_id]), rel=1e-5)
