@@ -25,6 +25,12 @@ def rated_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return ratings.join(movies.select("movie_id"), "movie_id", "left_semi")
 
 
+def find_by_id(movies: DataFrame, ids: DataFrame) -> DataFrame:
+    """Title and genres of the movies whose ``movie_id`` appears in ``ids``
+    (one output row per row of ``ids`` that names a known movie)."""
+    return ids.join(movies.select("movie_id", "title", "genres"), "movie_id")
+
+
 def merge_ratings_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each rating with its movie's title and genres and a readable time.
 

@@ -82,6 +82,16 @@ def train_als(train: DataFrame, **params) -> ALSModel:
     return make_als(**params).fit(train)
 
 
+def save_model(model: ALSModel, path: str) -> None:
+    """Store a fitted model at a new path (an existing path is an error)."""
+    model.write().save(path)
+
+
+def load_model(path: str) -> ALSModel:
+    """Load a stored model for scoring."""
+    return ALSModel.load(path)
+
+
 def predict(model: ALSModel, pairs: DataFrame, output_col: str = "prediction") -> DataFrame:
     """Score (user_id, movie_id) pairs; pairs with an unseen user or movie
     are dropped."""

@@ -113,7 +113,7 @@ def append_pages_to_store(spark: SparkSession, rows: DataFrame, catalog: DataFra
     staging = work_path(spark, "ingest_staging")
     out.write.parquet(staging)
     appended = spark.read.parquet(staging)
-    appended.write.mode("append").parquet(f"{store}/documents")
+    documents.append_documents(appended, f"{store}/documents")
     return appended
 
 

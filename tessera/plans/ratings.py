@@ -190,7 +190,7 @@ def find_movies_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title and genres of the movies that valid rating submissions name."""
     t = Tables(spark, data_dir)
     valid = ops.validate_ratings(ops.rating_submissions(t.submissions)).where("status = 'valid'")
-    return valid.select("request_id", "movie_id").join(t.movies, "movie_id").select(
+    return ops.find_by_id(t.movies, valid.select("request_id", "movie_id")).select(
         "request_id", "movie_id", "title", "genres"
     )
 

@@ -89,7 +89,7 @@ def train_evaluate_als(spark: SparkSession, data_dir: str) -> DataFrame:
         train, test = rec.split_ratings(rows)
         model = rec.train_als(train)
         run = _new_run(spark, data_dir, "evaluated")
-        model.write().save(f"{run}/model")
+        rec.save_model(model, f"{run}/model")
         _publish(spark, data_dir, "evaluated", run)
         scored = rec.predict(model, test)
         metrics = rec.rmse(scored).collect()[0]
@@ -118,7 +118,7 @@ def stored_model(spark: SparkSession, data_dir: str) -> ALSModel:
     if run is None:
         recommend_all_users(spark, data_dir)
         run = _latest(spark, data_dir, "listing")
-    return ALSModel.load(f"{run}/model")
+    return rec.load_model(f"{run}/model")
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     per user; returns the stored lists flattened."""
     model = _fit_listing_model(spark, data_dir)
     run = _new_run(spark, data_dir, "listing")
-    model.write().save(f"{run}/model")
+    rec.save_model(model, f"{run}/model")
     rec.recommend_all(model, K).write.parquet(f"{run}/lists")
     _publish(spark, data_dir, "listing", run)
     return rec.flatten_recommendations(spark.read.parquet(f"{run}/lists"))
@@ -168,8 +168,8 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         train, test = rec.split_ratings(rows)
         model = rec.train_als(train)
         path = work_path(spark, "als_model")
-        model.write().save(path)
-        loaded = ALSModel.load(path)
+        rec.save_model(model, path)
+        loaded = rec.load_model(path)
         scored = rec.predict(loaded, rec.predict(model, test, "prediction_saved"), "prediction_loaded")
         out = work_path(spark, "roundtrip_scores")
         scored.select("user_id", "movie_id", "rating", "prediction_saved", "prediction_loaded").write.parquet(out)
@@ -211,7 +211,7 @@ def cross_validate_als(spark: SparkSession, data_dir: str, grid: dict = rec.FULL
         train = rec.persisted(train)
         model, table = rec.tune_als(train, grid, parallelism=parallelism)
         run = _new_run(spark, data_dir, "tuned")
-        model.bestModel.write().save(f"{run}/model")
+        rec.save_model(model.bestModel, f"{run}/model")
         _publish(spark, data_dir, "tuned", run)
         train.unpersist()
     finally:

@@ -178,3 +178,16 @@ def test_ingest_matches_brute_force(spark, sf_dir):
     got = sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in got.collect()), key=repr)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "json"])
+def test_document_store_round_trip(spark, sf_dir, fmt):
+    from tessera.sources import documents
+    from tessera.sources.tables import read_table
+    catalog = read_table(spark, sf_dir, "catalog")
+    path = os.path.join(tempfile.mkdtemp(prefix="docs-"), "store")
+    documents.append_documents(catalog, path, fmt)
+    documents.append_documents(catalog, path, fmt)
+    back = documents.read_catalog(spark, path, fmt)
+    assert back.count() == 2 * catalog.count()
+    assert back.exceptAll(catalog.unionByName(catalog)).count() == 0
