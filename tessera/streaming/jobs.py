@@ -38,10 +38,14 @@ from tessera.sources.tables import conform, read_table
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Rows of table ``name`` as its Parquet files arrive in ``folder``
-    (files named ``<name>.parquet`` or ``<name>*.parquet``), cast to the
-    declared schema."""
-    sample = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    reader = spark.readStream.schema(sample.schema).option("pathGlobFilter", f"{name}*.parquet")
+    (files named ``<name>*.parquet``), cast to the declared schema.
+
+    The stored column types are taken from the files already present (one
+    footer is read), then cast, so writers may store wider integer types.
+    """
+    glob = f"{name}*.parquet"
+    stored = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
+    reader = spark.readStream.schema(stored).option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(folder)

@@ -34,8 +34,7 @@ def test_movie_stats_restart_counts_once(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="arrivals-")
     out = tempfile.mkdtemp(prefix="stream-") + "/o"
     first, second = _split_table(spark, small_dir, "ratings", folder, 2)
-    # The schema sample is read from <name>.parquet, so the first arrival uses that name.
-    _arrive((first[0], os.path.join(folder, "ratings.parquet")))
+    _arrive(first)
     jobs.movie_rating_stats(spark, folder, out)
     _arrive(second)
     got = jobs.movie_rating_stats(spark, folder, out)
@@ -48,7 +47,7 @@ def test_daily_counts_restart_counts_once(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="arrivals-")
     out = tempfile.mkdtemp(prefix="stream-") + "/o"
     first, second = _split_table(spark, small_dir, "ratings", folder, 2)
-    _arrive((first[0], os.path.join(folder, "ratings.parquet")))
+    _arrive(first)
     jobs.daily_rating_counts(spark, folder, out)
     _arrive(second)
     got = jobs.daily_rating_counts(spark, folder, out)
@@ -76,3 +75,26 @@ def test_price_tables_stream_equals_batch(spark, small_dir):
 def test_new_user_ratings_stream_equals_batch(spark, small_dir):
     got = jobs.new_user_ratings_stream(spark, small_dir)
     assert rows_of_spark(got) == rows_of_spark(ratings.new_user_ratings(spark, small_dir))
+
+
+def test_monthly_payroll_restart_counts_once(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    out = tempfile.mkdtemp(prefix="stream-") + "/o"
+    first, second = _split_table(spark, small_dir, "attendance", folder, 2)
+    _arrive(first)
+    jobs.monthly_payroll_stream(spark, folder, dims_folder=small_dir, out=out)
+    _arrive(second)
+    got = jobs.monthly_payroll_stream(spark, folder, dims_folder=small_dir, out=out)
+    assert rows_of_spark(got) == rows_of_spark(payroll.monthly_payroll_per_employee(spark, small_dir))
+
+
+def test_new_user_ratings_restart_appends_once(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    out = tempfile.mkdtemp(prefix="stream-") + "/o"
+    first, second = _split_table(spark, small_dir, "submissions", folder, 2)
+    _arrive(first)
+    jobs.new_user_ratings_stream(spark, folder, history_folder=small_dir, out=out)
+    jobs.new_user_ratings_stream(spark, folder, history_folder=small_dir, out=out)
+    _arrive(second)
+    got = jobs.new_user_ratings_stream(spark, folder, history_folder=small_dir, out=out)
+    assert rows_of_spark(got) == rows_of_spark(ratings.new_user_ratings(spark, small_dir))
