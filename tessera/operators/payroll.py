@@ -93,3 +93,41 @@ def monthly_payroll_per_employee(daily: DataFrame) -> DataFrame:
         "employee_id", "year", "month", "day_factor", "full_name", "birth_date",
         "position_name", "position_factor", "total_hours", "pay",
     )
+
+
+def hours_anomalies(attendance: DataFrame, max_hours: float = 24.0) -> DataFrame:
+    """Records whose hours cannot fit in one day (negative or above
+    ``max_hours``), with the value a tenfold typing slip would give when
+    that one fits; payroll pays hours as given, so these need review."""
+    h = F.col("hours")
+    bad = (h < 0) | (h > max_hours)
+    tenth = (h / 10).cast("decimal(5,2)")
+    return attendance.where(bad).select(
+        "attendance_id", "employee_id", "work_date", "hours",
+        F.when((tenth >= 0) & (tenth <= max_hours), tenth).alias("hours_if_tenfold"),
+    )
+
+
+def repeated_attendance_days(attendance: DataFrame) -> DataFrame:
+    """Employee-days with more than one record: how many, their total
+    hours and the smallest record id. Overtime is judged per record, so a
+    split day pays less than one record would, and a repeated entry pays
+    twice.
+
+    Counts and totals are numeric hash aggregates over every record; the
+    smallest id (a text minimum, which Spark aggregates by sorting) is taken
+    only over the rows of repeated days, found by a semi join.
+    """
+    keys = ["employee_id", "work_date"]
+    repeated = (
+        attendance.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("records"), F.sum("hours").cast(HOURS_TOTAL_TYPE).alias("total_hours"))
+        .where(F.col("records") >= 2)
+    )
+    firsts = (
+        attendance.select(*keys, "attendance_id")
+        .join(repeated.select(*keys), keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.min("attendance_id").alias("first_attendance_id"))
+    )
+    return repeated.join(firsts, keys)

@@ -54,6 +54,20 @@ JOIN day_types d ON a.day_type_id = d.day_type_id
 """
 
 
+HOURS_ANOMALIES_SQL = """
+SELECT attendance_id, employee_id, work_date, hours,
+       CASE WHEN CAST(hours / 10 AS DECIMAL(5,2)) BETWEEN 0 AND 24
+            THEN CAST(hours / 10 AS DECIMAL(5,2)) END AS hours_if_tenfold
+FROM attendance WHERE hours < 0 OR hours > 24
+"""
+
+REPEATED_ATTENDANCE_DAYS_SQL = """
+SELECT employee_id, work_date, count(*) AS records,
+       CAST(sum(hours) AS DECIMAL(25,2)) AS total_hours, min(attendance_id) AS first_attendance_id
+FROM attendance GROUP BY employee_id, work_date HAVING count(*) >= 2
+"""
+
+
 def _daily(t: Tables, keep_employee_id: bool = False) -> DataFrame:
     return ops.daily_payroll(
         t.attendance, t.employees, t.day_types, t.positions, keep_employee_id=keep_employee_id
@@ -79,3 +93,13 @@ def monthly_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_payroll_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly payroll keeping employees and years apart."""
     return ops.monthly_payroll_per_employee(_daily(Tables(spark, data_dir), keep_employee_id=True))
+
+
+def attendance_hours_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance records with hours that cannot fit in a day."""
+    return ops.hours_anomalies(Tables(spark, data_dir).attendance)
+
+
+def repeated_attendance_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee-days recorded more than once."""
+    return ops.repeated_attendance_days(Tables(spark, data_dir).attendance)
