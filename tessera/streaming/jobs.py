@@ -17,6 +17,10 @@ exactly-once results without a transactional table format:
 
 No watermark is set: late rows must still count in their own day or month,
 so state is kept for every key.
+
+Each job processes what has arrived and returns the final result
+(``available_now=True``), or starts a query that keeps running on a
+30-second trigger and returns the ``StreamingQuery``.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -136,7 +141,9 @@ def movie_rating_stats(
         F.count("rating").alias("rating_count"), F.sum("rating").alias("rating_sum")
     )
     writer = stats.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out))
-    _run(writer, f"{out}/checkpoint", available_now)
+    query = _run(writer, f"{out}/checkpoint", available_now)
+    if not available_now:
+        return query
     snap = latest_snapshot(spark, out)
     return snap.select(
         "movie_id", "rating_count",
@@ -158,7 +165,9 @@ def daily_rating_counts(
         return batch.groupBy(day, "user_id").agg(F.count(F.lit(1)).alias("n"))
 
     stream = table_stream(spark, folder, "ratings", files_per_trigger)
-    _run(stream.writeStream.foreachBatch(_partial_writer(out, partial)), f"{out}/checkpoint", available_now)
+    query = _run(stream.writeStream.foreachBatch(_partial_writer(out, partial)), f"{out}/checkpoint", available_now)
+    if not available_now:
+        return query
     parts = all_partials(spark, out)
     return parts.groupBy("day").agg(
         F.sum("n").cast("bigint").alias("rating_rows"),
@@ -182,8 +191,8 @@ def monthly_payroll_stream(
     )
     monthly = pay_ops.monthly_payroll_per_employee(daily)
     writer = monthly.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out))
-    _run(writer, f"{out}/checkpoint", available_now)
-    return latest_snapshot(spark, out)
+    query = _run(writer, f"{out}/checkpoint", available_now)
+    return latest_snapshot(spark, out) if available_now else query
 
 
 def catalog_ingest_stream(
@@ -193,15 +202,16 @@ def catalog_ingest_stream(
     """Movies of API pages 1 to 5, appended to the catalog store through the
     file sink as pages arrive; new row ids sit above the stored catalog's."""
     store = store or work_path(spark, "stream_catalog_store")
-    catalog = read_table(spark, folder, "catalog")
-    base = catalog.agg(F.coalesce(F.max("row_id"), F.lit(0)).alias("base"))
+    # The id base is one scalar taken once when the query starts, instead of
+    # a scan of the catalog in every micro-batch.
+    base = read_table(spark, folder, "catalog").agg(F.coalesce(F.max("row_id"), F.lit(0))).first()[0]
     rows = api_pages.ingest_catalog_pages(table_stream(spark, folder, "fetched_pages", files_per_trigger))
-    numbered = api_pages.with_new_row_ids(rows.crossJoin(F.broadcast(base)), F.col("base")).drop("base")
+    numbered = api_pages.with_new_row_ids(rows, base)
     writer = numbered.writeStream.format("parquet").option("path", f"{store}/documents")
-    _run(writer, f"{store}/checkpoint", available_now)
-    return spark.read.parquet(f"{store}/documents").select(
-        "page_id", "page", "position", *DOCUMENT_FIELDS
-    )
+    query = _run(writer, f"{store}/checkpoint", available_now)
+    if not available_now:
+        return query
+    return spark.read.parquet(f"{store}/documents").select("page_id", "page", "position", *DOCUMENT_FIELDS)
 
 
 def price_tables_stream(
@@ -212,8 +222,8 @@ def price_tables_stream(
     arrive."""
     out = out or work_path(spark, "stream_price_tables")
     rows = html.extract_html_tables(table_stream(spark, folder, "fetched_pages", files_per_trigger), table_id)
-    _run(rows.writeStream.format("parquet").option("path", f"{out}/rows"), f"{out}/checkpoint", available_now)
-    return spark.read.parquet(f"{out}/rows")
+    query = _run(rows.writeStream.format("parquet").option("path", f"{out}/rows"), f"{out}/checkpoint", available_now)
+    return spark.read.parquet(f"{out}/rows") if available_now else query
 
 
 def new_user_ratings_stream(
@@ -224,10 +234,17 @@ def new_user_ratings_stream(
     history, appended to the rated-movie store as submissions arrive."""
     out = out or work_path(spark, "stream_new_user_ratings")
     ratings = read_table(spark, history_folder or folder, "ratings")
-    known = ratings.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    # Known users are derived from the fixed history once and cached; the
+    # distinct leaves them hash-partitioned by user_id, so each micro-batch
+    # shuffles only its own submissions to meet them.
+    known = ratings.select("user_id").where(F.col("user_id").isNotNull()).distinct().persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     valid = rt.validate_ratings(rt.rating_submissions(table_stream(spark, folder, "submissions", files_per_trigger)))
     fresh = valid.where(F.col("status") == "valid").join(known, "user_id", "left_anti").select(
         "request_id", "user_id", "movie_id", "rating"
     )
-    _run(fresh.writeStream.format("parquet").option("path", f"{out}/rows"), f"{out}/checkpoint", available_now)
-    return spark.read.parquet(f"{out}/rows")
+    query = _run(fresh.writeStream.format("parquet").option("path", f"{out}/rows"), f"{out}/checkpoint", available_now)
+    if available_now:
+        known.unpersist()
+    return spark.read.parquet(f"{out}/rows") if available_now else query
