@@ -98,3 +98,21 @@ def test_new_user_ratings_restart_appends_once(spark, small_dir):
     _arrive(second)
     got = jobs.new_user_ratings_stream(spark, folder, history_folder=small_dir, out=out)
     assert rows_of_spark(got) == rows_of_spark(ratings.new_user_ratings(spark, small_dir))
+
+
+def test_running_query_keeps_stats_current(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    out = tempfile.mkdtemp(prefix="stream-") + "/o"
+    first, second = _split_table(spark, small_dir, "ratings", folder, 2)
+    _arrive(first)
+    query = jobs.movie_rating_stats(spark, folder, out, available_now=False)
+    try:
+        query.processAllAvailable()
+        after_first = jobs.latest_snapshot(spark, out).agg(F.sum("rating_count")).first()[0]
+        _arrive(second)
+        query.processAllAvailable()
+        after_both = jobs.latest_snapshot(spark, out).agg(F.sum("rating_count")).first()[0]
+    finally:
+        query.stop()
+    total = spark.read.parquet(os.path.join(small_dir, "ratings.parquet")).where("rating IS NOT NULL").count()
+    assert 0 < after_first < total and after_both == total
