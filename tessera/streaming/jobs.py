@@ -20,7 +20,7 @@ so state is kept for every key.
 
 Each job processes what has arrived and returns the final result
 (``available_now=True``), or starts a query that keeps running on a
-30-second trigger and returns the ``StreamingQuery``.
+trigger every ``interval`` and returns the ``StreamingQuery``.
 """
 
 from __future__ import annotations
@@ -57,9 +57,9 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     return conform(stream, TABLES[name]) if name in TABLES else stream
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+def _run(writer, checkpoint: str, available_now: bool = True, interval: str = "30 seconds"):
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
     if available_now:
         query.awaitTermination()
@@ -132,7 +132,7 @@ FROM ratings GROUP BY 1
 
 def movie_rating_stats(
     spark: SparkSession, folder: str, out: str | None = None, files_per_trigger: int | None = None,
-    available_now: bool = True,
+    available_now: bool = True, interval: str = "30 seconds",
 ) -> DataFrame:
     """Per-movie count and mean of non-null ratings, kept in the state store
     and snapshotted after every micro-batch."""
@@ -141,7 +141,7 @@ def movie_rating_stats(
         F.count("rating").alias("rating_count"), F.sum("rating").alias("rating_sum")
     )
     writer = stats.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out))
-    query = _run(writer, f"{out}/checkpoint", available_now)
+    query = _run(writer, f"{out}/checkpoint", available_now, interval)
     if not available_now:
         return query
     snap = latest_snapshot(spark, out)
@@ -153,7 +153,7 @@ def movie_rating_stats(
 
 def daily_rating_counts(
     spark: SparkSession, folder: str, out: str | None = None, files_per_trigger: int | None = None,
-    available_now: bool = True,
+    available_now: bool = True, interval: str = "30 seconds",
 ) -> DataFrame:
     """Rows and distinct users per UTC day of the event time. Each batch
     writes (day, user, rows) partials; reading merges them, so a row that
@@ -165,7 +165,8 @@ def daily_rating_counts(
         return batch.groupBy(day, "user_id").agg(F.count(F.lit(1)).alias("n"))
 
     stream = table_stream(spark, folder, "ratings", files_per_trigger)
-    query = _run(stream.writeStream.foreachBatch(_partial_writer(out, partial)), f"{out}/checkpoint", available_now)
+    writer = stream.writeStream.foreachBatch(_partial_writer(out, partial))
+    query = _run(writer, f"{out}/checkpoint", available_now, interval)
     if not available_now:
         return query
     parts = all_partials(spark, out)
@@ -177,7 +178,7 @@ def daily_rating_counts(
 
 def monthly_payroll_stream(
     spark: SparkSession, folder: str, dims_folder: str | None = None, out: str | None = None,
-    files_per_trigger: int | None = None, available_now: bool = True,
+    files_per_trigger: int | None = None, available_now: bool = True, interval: str = "30 seconds",
 ) -> DataFrame:
     """Monthly pay per employee, year, month and day factor while
     attendance streams in; employees, day types and positions are static
@@ -191,13 +192,13 @@ def monthly_payroll_stream(
     )
     monthly = pay_ops.monthly_payroll_per_employee(daily)
     writer = monthly.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out))
-    query = _run(writer, f"{out}/checkpoint", available_now)
+    query = _run(writer, f"{out}/checkpoint", available_now, interval)
     return latest_snapshot(spark, out) if available_now else query
 
 
 def catalog_ingest_stream(
     spark: SparkSession, folder: str, store: str | None = None, files_per_trigger: int | None = None,
-    available_now: bool = True,
+    available_now: bool = True, interval: str = "30 seconds",
 ) -> DataFrame:
     """Movies of API pages 1 to 5, appended to the catalog store through the
     file sink as pages arrive; new row ids sit above the stored catalog's."""
@@ -208,7 +209,7 @@ def catalog_ingest_stream(
     rows = api_pages.ingest_catalog_pages(table_stream(spark, folder, "fetched_pages", files_per_trigger))
     numbered = api_pages.with_new_row_ids(rows, base)
     writer = numbered.writeStream.format("parquet").option("path", f"{store}/documents")
-    query = _run(writer, f"{store}/checkpoint", available_now)
+    query = _run(writer, f"{store}/checkpoint", available_now, interval)
     if not available_now:
         return query
     return spark.read.parquet(f"{store}/documents").select("page_id", "page", "position", *DOCUMENT_FIELDS)
@@ -216,19 +217,20 @@ def catalog_ingest_stream(
 
 def price_tables_stream(
     spark: SparkSession, folder: str, out: str | None = None, table_id: str = "tbl-macro-data",
-    files_per_trigger: int | None = None, available_now: bool = True,
+    files_per_trigger: int | None = None, available_now: bool = True, interval: str = "30 seconds",
 ) -> DataFrame:
     """Price-index table rows appended to an output folder as pages
     arrive."""
     out = out or work_path(spark, "stream_price_tables")
     rows = html.extract_html_tables(table_stream(spark, folder, "fetched_pages", files_per_trigger), table_id)
-    query = _run(rows.writeStream.format("parquet").option("path", f"{out}/rows"), f"{out}/checkpoint", available_now)
+    writer = rows.writeStream.format("parquet").option("path", f"{out}/rows")
+    query = _run(writer, f"{out}/checkpoint", available_now, interval)
     return spark.read.parquet(f"{out}/rows") if available_now else query
 
 
 def new_user_ratings_stream(
     spark: SparkSession, folder: str, history_folder: str | None = None, out: str | None = None,
-    files_per_trigger: int | None = None, available_now: bool = True,
+    files_per_trigger: int | None = None, available_now: bool = True, interval: str = "30 seconds",
 ) -> DataFrame:
     """Valid rating submissions from users absent from the (static) rating
     history, appended to the rated-movie store as submissions arrive."""
@@ -244,7 +246,8 @@ def new_user_ratings_stream(
     fresh = valid.where(F.col("status") == "valid").join(known, "user_id", "left_anti").select(
         "request_id", "user_id", "movie_id", "rating"
     )
-    query = _run(fresh.writeStream.format("parquet").option("path", f"{out}/rows"), f"{out}/checkpoint", available_now)
+    writer = fresh.writeStream.format("parquet").option("path", f"{out}/rows")
+    query = _run(writer, f"{out}/checkpoint", available_now, interval)
     if available_now:
         known.unpersist()
     return spark.read.parquet(f"{out}/rows") if available_now else query

@@ -105,7 +105,7 @@ def test_running_query_keeps_stats_current(spark, small_dir):
     out = tempfile.mkdtemp(prefix="stream-") + "/o"
     first, second = _split_table(spark, small_dir, "ratings", folder, 2)
     _arrive(first)
-    query = jobs.movie_rating_stats(spark, folder, out, available_now=False)
+    query = jobs.movie_rating_stats(spark, folder, out, available_now=False, interval="1 second")
     try:
         query.processAllAvailable()
         after_first = jobs.latest_snapshot(spark, out).agg(F.sum("rating_count")).first()[0]
