@@ -106,6 +106,21 @@ def genre_stats(catalog: DataFrame, genre_names: DataFrame) -> DataFrame:
     )
 
 
+def release_year_genre_stats(catalog: DataFrame, genre_names: DataFrame) -> DataFrame:
+    """Count and total popularity per release year and genre name, under
+    the genre report's rules. The year is the leading four digits of a
+    ``yyyy-...`` release date; rows without one are skipped."""
+    year = F.when(F.col("release_date").rlike(r"^[0-9]{4}-"), F.substring("release_date", 1, 4).cast("int"))
+    dated = catalog.withColumn("release_year", year).where(F.col("release_year").isNotNull())
+    elements = dated.select("release_year", "popularity", F.explode("genre_ids").alias("genre_id"))
+    return (
+        elements.join(F.broadcast(genre_names), "genre_id", "left")
+        .withColumn("genre", F.coalesce("genre", F.lit(UNKNOWN_GENRE)))
+        .groupBy("release_year", "genre")
+        .agg(F.count(F.lit(1)).alias("movie_count"), F.sum(_pop()).alias("total_popularity"))
+    )
+
+
 def language_stats(catalog: DataFrame) -> DataFrame:
     """Count and total popularity per exact original language; null is one
     group and the empty string another."""

@@ -63,6 +63,15 @@ LEFT JOIN genre_names g ON e.genre_id = g.genre_id
 GROUP BY 1
 """
 
+RELEASE_YEAR_GENRE_STATS_SQL = """
+SELECT CAST(substr(e.release_date, 1, 4) AS INTEGER) AS release_year, coalesce(g.genre, 'Unknown') AS genre,
+       count(*) AS movie_count, sum(coalesce(e.popularity, 0)) AS total_popularity
+FROM (SELECT release_date, popularity, unnest(genre_ids) AS genre_id FROM catalog
+      WHERE regexp_matches(release_date, '^[0-9]{4}-')) e
+LEFT JOIN genre_names g ON e.genre_id = g.genre_id
+GROUP BY 1, 2
+"""
+
 LANGUAGE_STATS_SQL = """
 SELECT original_language, count(*) AS movie_count, sum(coalesce(popularity, 0)) AS total_popularity
 FROM catalog GROUP BY original_language
@@ -148,6 +157,12 @@ def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.genre_stats(t.catalog, t.genre_names)
 
 
+def release_year_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genre report split by release year."""
+    t = Tables(spark, data_dir)
+    return ops.release_year_genre_stats(t.catalog, t.genre_names)
+
+
 def language_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language report."""
     return ops.language_stats(Tables(spark, data_dir).catalog)

@@ -13,6 +13,7 @@ CASES = [
     (jobs.label_catalog_genres, jobs.LABEL_GENRES_SQL),
     (jobs.genre_stats, jobs.GENRE_STATS_SQL),
     (jobs.language_stats, jobs.LANGUAGE_STATS_SQL),
+    (jobs.release_year_genre_stats, jobs.RELEASE_YEAR_GENRE_STATS_SQL),
     (jobs.release_date_stats, jobs.RELEASE_DATE_STATS_SQL),
     (jobs.adult_stats, jobs.ADULT_STATS_SQL),
     (jobs.popular_movies, jobs.POPULAR_MOVIES_SQL),
