@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as rt
-from tessera.plans import edits, files, payroll, ratings
+from tessera.plans import files, payroll, ratings
 from tessera.streaming import jobs
 from tests.compare import rows_of_spark
 
