@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SEPARATOR = "---"
-MAX_RECORDS_PER_FILE = 1_000_000
+# Each file is read back as one row, so files stay small: at a few hundred
+# bytes per record this keeps a file, and so a row, near 20-50 MB.
+MAX_RECORDS_PER_FILE = 100_000
 
 
 def kv_record(values: list[tuple[str, str]], newline: str = "\n") -> F.Column:
