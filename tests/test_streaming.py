@@ -2,6 +2,7 @@
 restart after new files arrive counts every row exactly once."""
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -26,7 +27,6 @@ def _split_table(spark, src_dir, name, dest, parts):
 
 
 def _arrive(path_pair):
-    import shutil
     shutil.copyfile(*path_pair)
 
 
@@ -116,3 +116,19 @@ def test_running_query_keeps_stats_current(spark, small_dir):
         query.stop()
     total = spark.read.parquet(os.path.join(small_dir, "ratings.parquet")).where("rating IS NOT NULL").count()
     assert 0 < after_first < total and after_both == total
+
+
+def test_page_streams_restart_write_each_page_once(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    first, second = _split_table(spark, small_dir, "fetched_pages", folder, 2)
+    shutil.copyfile(os.path.join(small_dir, "catalog.parquet"), os.path.join(folder, "catalog.parquet"))
+    store = tempfile.mkdtemp(prefix="stream-") + "/store"
+    tables = tempfile.mkdtemp(prefix="stream-") + "/tables"
+    _arrive(first)
+    jobs.catalog_ingest_stream(spark, folder, store)
+    jobs.price_tables_stream(spark, folder, tables)
+    _arrive(second)
+    ingested = jobs.catalog_ingest_stream(spark, folder, store)
+    price_rows = jobs.price_tables_stream(spark, folder, tables)
+    assert rows_of_spark(ingested) == rows_of_spark(files.ingest_catalog_pages(spark, small_dir))
+    assert rows_of_spark(price_rows) == rows_of_spark(files.export_price_index_tables(spark, small_dir))
