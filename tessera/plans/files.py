@@ -38,6 +38,51 @@ FROM ratings
 
 GENRE_DICTIONARY_SQL = "SELECT genre_id, genre FROM genre_names"
 
+# A field of the wrong JSON type reads as null, as in the Spark job.
+INGESTED_PAGES_SQL = """
+WITH p AS (
+  SELECT page_id, CAST(body AS JSON) AS j FROM fetched_pages
+  WHERE contains(url, '/discover/movie') AND json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'),
+q AS (
+  SELECT page_id, CAST(j->>'page' AS INTEGER) AS page, j->'results' AS r FROM p
+  WHERE json_type(j->'page') IN ('UBIGINT', 'BIGINT') AND json_type(j->'results') = 'ARRAY'
+    AND CAST(j->>'page' AS BIGINT) BETWEEN 1 AND 5),
+e AS (
+  SELECT page_id, page, CAST(pos AS INTEGER) AS position, r->(CAST(pos AS INTEGER)) AS m
+  FROM q, range(CAST(json_array_length(r) AS BIGINT)) t(pos))
+SELECT page_id, page, position,
+  CASE WHEN json_type(m->'adult') = 'BOOLEAN' THEN CAST(m->>'adult' AS BOOLEAN) END AS adult,
+  CASE WHEN json_type(m->'backdrop_path') = 'VARCHAR' THEN m->>'backdrop_path' END AS backdrop_path,
+  CASE WHEN json_type(m->'genre_ids') = 'ARRAY'
+        AND json_array_length(m->'genre_ids') = len(list_filter(CAST(json_extract(m, '$.genre_ids[*]') AS JSON[]),
+                                                                lambda x: json_type(x) IN ('UBIGINT', 'BIGINT')))
+       THEN CAST(m->'genre_ids' AS BIGINT[]) END AS genre_ids,
+  CASE WHEN json_type(m->'id') IN ('UBIGINT', 'BIGINT') THEN CAST(m->>'id' AS BIGINT) END AS id,
+  CASE WHEN json_type(m->'original_language') = 'VARCHAR' THEN m->>'original_language' END AS original_language,
+  CASE WHEN json_type(m->'original_title') = 'VARCHAR' THEN m->>'original_title' END AS original_title,
+  CASE WHEN json_type(m->'overview') = 'VARCHAR' THEN m->>'overview' END AS overview,
+  CASE WHEN json_type(m->'popularity') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(m->>'popularity' AS DOUBLE) END AS popularity,
+  CASE WHEN json_type(m->'poster_path') = 'VARCHAR' THEN m->>'poster_path' END AS poster_path,
+  CASE WHEN json_type(m->'release_date') = 'VARCHAR' THEN m->>'release_date' END AS release_date,
+  CASE WHEN json_type(m->'title') = 'VARCHAR' THEN m->>'title' END AS title,
+  CASE WHEN json_type(m->'video') = 'BOOLEAN' THEN CAST(m->>'video' AS BOOLEAN) END AS video,
+  CASE WHEN json_type(m->'vote_average') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(m->>'vote_average' AS DOUBLE) END AS vote_average,
+  CASE WHEN json_type(m->'vote_count') IN ('UBIGINT', 'BIGINT') THEN CAST(m->>'vote_count' AS BIGINT) END AS vote_count
+FROM e
+"""
+
+GENRES_AFTER_INGEST_SQL = f"""
+WITH docs AS (
+  SELECT genre_ids, popularity FROM catalog
+  UNION ALL
+  SELECT genre_ids, popularity FROM ({INGESTED_PAGES_SQL}) i)
+SELECT coalesce(g.genre, 'Unknown') AS genre, count(*) AS movie_count,
+       sum(coalesce(e.popularity, 0)) AS total_popularity
+FROM (SELECT unnest(genre_ids) AS genre_id, popularity FROM docs) e
+LEFT JOIN genre_names g ON e.genre_id = g.genre_id
+GROUP BY 1
+"""
+
 
 def merge_ratings_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the rated-movie table and write it as headerless CSV for the

@@ -14,6 +14,8 @@ CASES = [
     (jobs.movies_csv_roundtrip, jobs.MOVIES_AS_TEXT_SQL),
     (jobs.ratings_csv_infer_roundtrip, jobs.RATINGS_AS_INFERRED_SQL),
     (jobs.load_genre_dictionary, jobs.GENRE_DICTIONARY_SQL),
+    (jobs.ingest_catalog_pages, jobs.INGESTED_PAGES_SQL),
+    (jobs.catalog_genre_report_after_ingest, jobs.GENRES_AFTER_INGEST_SQL),
 ]
 
 
