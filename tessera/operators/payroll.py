@@ -36,15 +36,18 @@ def daily_payroll(
     positions: DataFrame,
     rules: PayRules = PayRules(),
     keep_employee_id: bool = False,
+    extra_keys: list[str] | None = None,
 ) -> DataFrame:
     """Pay per attendance record.
 
     Overtime is judged per record, so two 5-hour records on one day earn
     none. Null hours give null pay. Records with a missing employee, day
-    type or position drop out of the inner joins.
+    type or position drop out of the inner joins. ``extra_keys`` joins
+    attendance to employees on more columns (a salt, see
+    :mod:`tessera.operators.joins`).
     """
     joined = (
-        attendance.join(employees, "employee_id")
+        attendance.join(employees, ["employee_id"] + list(extra_keys or []))
         .join(F.broadcast(day_types), "day_type_id")
         .join(F.broadcast(positions), "position_id")
     )

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import epoch_to_timestamp
 from tessera.operators import payroll as pay_ops
+from tessera.operators.joins import prepare_dimension_join
 from tessera.operators import ratings as rt
 from tessera.schemas import DOCUMENT_FIELDS, TABLES
 from tessera.session import work_path
@@ -178,6 +179,7 @@ def daily_rating_counts(
 
 def monthly_payroll_stream(
     spark: SparkSession, folder: str, dims_folder: str | None = None, out: str | None = None,
+    max_broadcast_rows: int | None = None,
     files_per_trigger: int | None = None, available_now: bool = True, interval: str = "30 seconds",
 ) -> DataFrame:
     """Monthly pay per employee, year, month and day factor while
@@ -186,9 +188,16 @@ def monthly_payroll_stream(
     out = out or work_path(spark, "stream_monthly_payroll")
     dims = dims_folder or folder
     attendance = table_stream(spark, folder, "attendance", files_per_trigger)
+    # Micro-batches run without adaptive execution, so the employee join is
+    # chosen here: broadcast when the table is proven small, else salted so
+    # one employee's records spread over many tasks.
+    attendance, employees, extra = prepare_dimension_join(
+        attendance, read_table(spark, dims, "employees"), spread_by=["attendance_id"],
+        **({"max_broadcast_rows": max_broadcast_rows} if max_broadcast_rows is not None else {}),
+    )
     daily = pay_ops.daily_payroll(
-        attendance, read_table(spark, dims, "employees"), read_table(spark, dims, "day_types"),
-        read_table(spark, dims, "positions"), keep_employee_id=True,
+        attendance, employees, read_table(spark, dims, "day_types"),
+        read_table(spark, dims, "positions"), keep_employee_id=True, extra_keys=extra,
     )
     monthly = pay_ops.monthly_payroll_per_employee(daily)
     writer = monthly.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out))

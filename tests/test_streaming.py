@@ -132,3 +132,9 @@ def test_page_streams_restart_write_each_page_once(spark, small_dir):
     price_rows = jobs.price_tables_stream(spark, folder, tables)
     assert rows_of_spark(ingested) == rows_of_spark(files.ingest_catalog_pages(spark, small_dir))
     assert rows_of_spark(price_rows) == rows_of_spark(files.export_price_index_tables(spark, small_dir))
+
+
+def test_salted_employee_join_gives_the_same_pay(spark, small_dir):
+    # A zero row bound forces the salted path.
+    got = jobs.monthly_payroll_stream(spark, small_dir, max_broadcast_rows=0)
+    assert rows_of_spark(got) == rows_of_spark(payroll.monthly_payroll_per_employee(spark, small_dir))
