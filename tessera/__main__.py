@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m tessera monthly_payroll /data/tables --output /data/out/monthly
-    spark-submit --py-files tessera.zip -m tessera genre_stats /data/tables --show 20
+    spark-submit --py-files tessera.zip tessera/__main__.py genre_stats /data/tables --show 20
 
 Jobs are the public functions of ``tessera.plans`` modules that take
 ``(spark, data_dir)``. The result is written as Parquet to ``--output``
