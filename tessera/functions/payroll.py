@@ -45,3 +45,20 @@ def pay(hours, day_factor, position_factor, rules: PayRules = PayRules()) -> Col
     d = F.col(day_factor) if isinstance(day_factor, str) else day_factor
     p = F.col(position_factor) if isinstance(position_factor, str) else position_factor
     return (_dec(rules.hourly_rate) * paid_hours(hours, rules) * d * p).cast(PAY_TYPE)
+
+
+def overtime_hours(hours, rules: PayRules = PayRules()) -> Column:
+    """Hours of one record beyond the threshold (0 when within it); null
+    stays null."""
+    h = F.col(hours) if isinstance(hours, str) else hours
+    limit = _dec(rules.threshold_hours)
+    return F.when(h > limit, h - limit).when(h <= limit, F.lit(0).cast("decimal(5,2)"))
+
+
+def overtime_pay(hours, day_factor, position_factor, rules: PayRules = PayRules()) -> Column:
+    """The part of a record's pay earned beyond the threshold, premium
+    included, as decimal(38,4)."""
+    d = F.col(day_factor) if isinstance(day_factor, str) else day_factor
+    p = F.col(position_factor) if isinstance(position_factor, str) else position_factor
+    extra = overtime_hours(hours, rules) * _dec(rules.overtime_multiplier)
+    return (_dec(rules.hourly_rate) * extra * d * p).cast(PAY_TYPE)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.payroll import PAY_TYPE, PayRules, pay
+from tessera.functions.payroll import PAY_TYPE, PayRules, overtime_hours, overtime_pay, pay
 
 HOURS_TOTAL_TYPE = "decimal(25,2)"
 
@@ -134,3 +134,19 @@ def repeated_attendance_days(attendance: DataFrame) -> DataFrame:
         .agg(F.min("attendance_id").alias("first_attendance_id"))
     )
     return repeated.join(firsts, keys)
+
+
+def monthly_overtime(daily: DataFrame, rules: PayRules = PayRules()) -> DataFrame:
+    """Overtime per employee, year and month: records with overtime, hours
+    beyond the threshold, and the pay earned beyond it (premium included).
+
+    ``daily`` is the output of :func:`daily_payroll` with ``employee_id``.
+    """
+    over = overtime_hours("hours", rules)
+    return daily.groupBy(
+        "employee_id", F.year("work_date").alias("year"), F.month("work_date").alias("month")
+    ).agg(
+        F.count(F.when(over > 0, 1)).alias("overtime_records"),
+        F.sum(over).cast(HOURS_TOTAL_TYPE).alias("overtime_hours"),
+        F.sum(overtime_pay("hours", "day_factor", "position_factor", rules)).cast(PAY_TYPE).alias("overtime_pay"),
+    )

@@ -68,6 +68,20 @@ FROM attendance GROUP BY employee_id, work_date HAVING count(*) >= 2
 """
 
 
+MONTHLY_OVERTIME_SQL = """
+SELECT a.employee_id, CAST(year(a.work_date) AS INTEGER) AS year, CAST(month(a.work_date) AS INTEGER) AS month,
+       count(*) FILTER (WHERE a.hours > 8) AS overtime_records,
+       CAST(sum(CASE WHEN a.hours > 8 THEN a.hours - 8 WHEN a.hours <= 8 THEN 0 END) AS DECIMAL(25,2)) AS overtime_hours,
+       CAST(sum(CAST(25000 * (CASE WHEN a.hours > 8 THEN a.hours - 8 WHEN a.hours <= 8 THEN 0 END) * 1.5
+                     * d.day_factor * p.position_factor AS DECIMAL(38,4))) AS DECIMAL(38,4)) AS overtime_pay
+FROM attendance a
+JOIN employees e ON a.employee_id = e.employee_id
+JOIN day_types d ON a.day_type_id = d.day_type_id
+JOIN positions p ON e.position_id = p.position_id
+GROUP BY a.employee_id, year(a.work_date), month(a.work_date)
+"""
+
+
 def _daily(t: Tables, keep_employee_id: bool = False) -> DataFrame:
     return ops.daily_payroll(
         t.attendance, t.employees, t.day_types, t.positions, keep_employee_id=keep_employee_id
@@ -103,3 +117,8 @@ def attendance_hours_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_attendance_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee-days recorded more than once."""
     return ops.repeated_attendance_days(Tables(spark, data_dir).attendance)
+
+
+def monthly_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overtime hours and premium pay per employee and month."""
+    return ops.monthly_overtime(_daily(Tables(spark, data_dir), keep_employee_id=True))
