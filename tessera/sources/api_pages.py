@@ -44,6 +44,8 @@ def ingest_catalog_pages(pages: DataFrame, first_page: int = 1, last_page: int =
     )
 
 
+# Room for each page's results in the id space; an API page holds a few
+# dozen movies, far below it.
 PAGE_ROW_STRIDE = 1_000_000
 
 
