@@ -60,7 +60,10 @@ def _latest(spark: SparkSession, data_dir: str, kind: str) -> str | None:
     # Appending no rows creates the index folder when it is missing.
     spark.createDataFrame([], _INDEX_SCHEMA).write.mode("append").parquet(path)
     row = (
-        spark.read.parquet(path).where(F.col("kind") == kind).orderBy(F.desc("saved_at")).first()
+        spark.read.schema(_INDEX_SCHEMA).parquet(path)
+        .where(F.col("kind") == kind)
+        .orderBy(F.desc("saved_at"))
+        .first()
     )
     return row["run"] if row else None
 

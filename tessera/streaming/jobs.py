@@ -91,7 +91,8 @@ def _snapshot_writer(out: str):
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    row = spark.read.parquet(f"{out}/_index").orderBy(F.desc("batch_id"), F.desc("saved_at")).first()
+    index = spark.read.schema(_INDEX).parquet(f"{out}/_index")
+    row = index.orderBy(F.desc("batch_id"), F.desc("saved_at")).first()
     return spark.read.parquet(row["path"])
 
 
@@ -108,7 +109,7 @@ def _partial_writer(out: str, partial):
 
 def all_partials(spark: SparkSession, out: str) -> DataFrame | None:
     """The partials of every batch, one recorded folder per batch id."""
-    index = spark.read.parquet(f"{out}/_index")
+    index = spark.read.schema(_INDEX).parquet(f"{out}/_index")
     newest = Window.partitionBy("batch_id").orderBy(F.desc("saved_at"))
     # The index has one row per micro-batch, so gathering its paths is
     # bounded by the number of batches, not by the data.
