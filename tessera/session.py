@@ -18,8 +18,10 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Settings every job relies on: UTC wall clock, adaptive execution with
 # skew handling for the hot movie and user keys, Arrow for the few
-# Python stages, and no web UI.
+# Python stages, no web UI, and cleanup of the checkpoint files this
+# context wrote once nothing refers to them any more.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
