@@ -151,6 +151,36 @@ def most_rated_movies(ratings: DataFrame, movies: DataFrame, n: int = 100) -> Da
     )
 
 
+def best_rated_movies(ratings: DataFrame, movies: DataFrame, min_count: int = 20, n: int = 100) -> DataFrame:
+    """The ``n`` movies with the highest mean rating among those with at
+    least ``min_count`` non-null ratings (ties to more ratings, then the
+    smaller id), with title; a top-n per partition before one merge."""
+    order = [F.desc("average_rating"), F.desc("rating_count"), F.asc("movie_id")]
+    top = (
+        ratings.where(F.col("rating").isNotNull())
+        .groupBy("movie_id")
+        .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("average_rating"))
+        .where(F.col("rating_count") >= min_count)
+        .orderBy(*order)
+        .limit(n)
+    )
+    ranked = top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    return lookup_titles(ranked, movies).select(
+        "position", "movie_id", "title", "rating_count", "average_rating"
+    )
+
+
+def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
+    """Per calendar month of the rating time (UTC): rating rows, distinct
+    raters and the mean of non-null ratings."""
+    at = epoch_to_timestamp("epoch_s")
+    return ratings.groupBy(F.year(at).alias("year"), F.month(at).alias("month")).agg(
+        F.count(F.lit(1)).alias("rating_rows"),
+        F.count_distinct("user_id").alias("distinct_raters"),
+        F.avg("rating").alias("average_rating"),
+    )
+
+
 def lookup_titles(rows: DataFrame, movies: DataFrame, cols=("title",)) -> DataFrame:
     """Left-join movie columns onto a bounded set of rows.
 

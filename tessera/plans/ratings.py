@@ -52,6 +52,23 @@ SELECT CAST(row_number() OVER (ORDER BY t.rating_count DESC, t.movie_id) AS INTE
 FROM t LEFT JOIN movies m ON m.movie_id = t.movie_id
 """
 
+BEST_RATED_MOVIES_SQL = """
+WITH c AS (SELECT movie_id, count(*) AS rating_count, avg(rating) AS average_rating
+           FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id HAVING count(*) >= 20),
+t AS (SELECT * FROM c ORDER BY average_rating DESC, rating_count DESC, movie_id LIMIT 100)
+SELECT CAST(row_number() OVER (ORDER BY t.average_rating DESC, t.rating_count DESC, t.movie_id) AS INTEGER)
+         AS position,
+       CAST(t.movie_id AS INTEGER) AS movie_id, m.title, t.rating_count, t.average_rating
+FROM t LEFT JOIN movies m ON m.movie_id = t.movie_id
+"""
+
+MONTHLY_RATING_ACTIVITY_SQL = """
+SELECT CAST(year(make_timestamp(epoch_s * 1000000)) AS INTEGER) AS year,
+       CAST(month(make_timestamp(epoch_s * 1000000)) AS INTEGER) AS month,
+       count(*) AS rating_rows, count(DISTINCT user_id) AS distinct_raters, avg(rating) AS average_rating
+FROM ratings GROUP BY 1, 2
+"""
+
 USER_RATING_PROFILE_SQL = """
 SELECT CAST(user_id AS INTEGER) AS user_id, count(rating) AS rating_count, avg(rating) AS average_rating,
        make_timestamp(min(epoch_s) * 1000000) AS first_rated_at,
@@ -159,6 +176,17 @@ def most_rated_movies(spark: SparkSession, data_dir: str, n: int = 100) -> DataF
     return ops.most_rated_movies(t.ratings, t.movies, n)
 
 
+def best_rated_movies(spark: SparkSession, data_dir: str, min_count: int = 20, n: int = 100) -> DataFrame:
+    """The best-rated movies among those rated often enough."""
+    t = Tables(spark, data_dir)
+    return ops.best_rated_movies(t.ratings, t.movies, min_count, n)
+
+
+def monthly_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating activity per calendar month."""
+    return ops.monthly_rating_activity(Tables(spark, data_dir).ratings)
+
+
 def user_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user rating activity."""
     return ops.user_rating_profile(Tables(spark, data_dir).ratings)

@@ -9,6 +9,8 @@ CASES = [
     (jobs.movie_mean_rating, jobs.MOVIE_MEAN_RATING_SQL),
     (jobs.mean_rating_histogram, jobs.MEAN_RATING_HISTOGRAM_SQL),
     (jobs.most_rated_movies, jobs.MOST_RATED_MOVIES_SQL),
+    (jobs.best_rated_movies, jobs.BEST_RATED_MOVIES_SQL),
+    (jobs.monthly_rating_activity, jobs.MONTHLY_RATING_ACTIVITY_SQL),
     (jobs.user_rating_profile, jobs.USER_RATING_PROFILE_SQL),
     (jobs.latest_rating_per_pair, jobs.LATEST_RATING_PER_PAIR_SQL),
     (jobs.normalize_tag_times, jobs.NORMALIZE_TAG_TIMES_SQL),
