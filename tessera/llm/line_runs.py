@@ -1,0 +1,138 @@
+"""Removal of repeated line runs, by prefix doubling over line ids.
+
+A text is a sequence of line ids, and every line starts a suffix. The name of
+a suffix's first 2k lines follows from the names of its first k lines and of
+the k lines after them, so a few doublings name runs of any needed length.
+Suffixes with equal names form an interval of the suffix array whose common
+prefix is at least that run. Only the equality of names matters here, so names
+are digests and the array is never brought into one global order.
+
+Every line opens the shortest run of at least ``least_words`` words and closes
+another one. A repeated run that is longer is a chain of such runs, all of them
+repeated, so marking the later copies of these marks the maximal runs whole.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+#: A repeated run is removed from this many words on.
+LEAST_WORDS = 50
+_WORD = r"[^\x20\x09-\x0D]+"
+
+
+def _name(*parts: Column) -> Column:
+    """A 128-bit digest of other names."""
+    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+
+
+def _numbered_lines(docs: DataFrame) -> DataFrame:
+    """key, place (order of all lines), pos, words and name of each line that
+    has a word. Rows that repeat a document give its lines once."""
+    lines = docs.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    order = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit((1 << 63) - 1).cast("decimal(20,0)"))
+    return (
+        lines.select(
+            "key",
+            "pos",
+            (order * F.lit(1 << 31).cast("decimal(10,0)") + F.col("pos")).alias("place"),
+            F.regexp_count("line", F.lit(_WORD)).alias("words"),
+            _name(F.col("line")).alias("name"),
+        )
+        .where("words > 0")
+        .repartition("key")
+        .dropDuplicates(["key", "pos"])
+    )
+
+
+def _runs(lines: DataFrame, least_words: int) -> DataFrame:
+    """Shortest runs of ``least_words`` words that each line opens and closes:
+    key, place, first and last line, and the run's name."""
+    levels = least_words.bit_length()  # a run has least_words lines at most
+    document = Window.partitionBy("key").orderBy("pos")
+    named = lines.withColumn("through", F.sum("words").over(document)).withColumnRenamed("name", "opens0")
+    for k in range(1, levels):
+        after = F.lead(f"opens{k - 1}", 1 << (k - 1)).over(document)
+        named = named.withColumn(f"opens{k}", _name(F.col(f"opens{k - 1}"), after))
+    closing = [F.lag(f"opens{k}", (1 << k) - 1).over(document).alias(f"n{k}") for k in range(levels)]
+    named = named.select(
+        "key",
+        "place",
+        "pos",
+        F.coalesce(F.lead("pos").over(document) - 1, "pos").alias("until"),  # with the blank lines after it
+        "through",
+        (F.col("through") - F.col("words")).alias("before"),
+        F.struct(*[F.col(f"opens{k}").alias(f"n{k}") for k in range(levels)]).alias("opens"),
+        F.struct(*closing).alias("closes"),
+    )
+    ahead = Window.partitionBy("key").orderBy("before").rangeBetween(0, least_words - 1)
+    back = Window.partitionBy("key").orderBy("through").rangeBetween(1 - least_words, 0)
+    opened = named.select(
+        "key",
+        "place",
+        F.col("pos").alias("first"),
+        F.last("until").over(ahead).alias("last"),
+        (F.last("through").over(ahead) - F.col("before")).alias("words"),
+        F.count("*").over(ahead).alias("lines"),
+        "opens",
+        F.last("closes").over(ahead).alias("closes"),
+    )
+    closed = named.select(
+        "key",
+        F.first("place").over(back).alias("place"),
+        F.first("pos").over(back).alias("first"),
+        F.col("until").alias("last"),
+        (F.col("through") - F.first("before").over(back)).alias("words"),
+        F.count("*").over(back).alias("lines"),
+        F.first("opens").over(back).alias("opens"),
+        "closes",
+    )
+    # Two names of 2**k lines, from the start and to the end, cover a run of up to twice as many.
+    name = F.coalesce(
+        *[
+            F.when(F.col("lines") >= 1 << k, _name(F.col("lines"), F.col(f"opens.n{k}"), F.col(f"closes.n{k}")))
+            for k in reversed(range(levels))
+        ]
+    )
+    runs = opened.unionByName(closed).where(F.col("words") >= least_words)
+    return runs.select("key", "place", "first", "last", name.alias("name"))
+
+
+def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """key, first and last line of the later copies of repeated runs."""
+    runs = _runs(_numbered_lines(docs), least_words).select("key", "place", "first", "last", "name.a", "name.b")
+    intervals = runs.groupBy("a", "b").agg(F.min("place").alias("kept"), F.max("place").alias("latest"))
+    return runs.join(intervals.where("kept < latest"), ["a", "b"]).where("place > kept").select("key", "first", "last")
+
+
+def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` with repeated line runs removed from ``text``.
+
+    A run of lines with ``least_words`` words or more that occurs again, in the
+    same document or another, stays where it comes first by doc_id (an integer;
+    nulls last) and line, and its later copies are removed, each line with
+    the blank lines between it and the next one. Shorter repeats stay. The column ``removed_lines`` is
+    added or replaced. Every row is kept, a text whose lines are all removed
+    becomes empty, null stays null, and repeated rows count as one document.
+    """
+    key = F.xxhash64("doc_id", "text")
+    names = [name for name in docs.columns if name != "removed_lines"]
+    copies = repeated_runs(docs.select("doc_id", "text", key.alias("key")), least_words)
+    # What stays lies in the gaps between removed runs and after the last one.
+    before = Window.partitionBy("key").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = copies.withColumn("next", F.coalesce(F.max("last").over(before) + 1, F.lit(0)))
+    gap = F.when(F.col("first") > F.col("next"), F.struct("next", (F.col("first") - F.col("next")).alias("size")))
+    cuts = gaps.groupBy("key").agg(
+        F.sort_array(F.collect_list(gap)).alias("_line_gaps"), (F.max("last") + 1).alias("_line_rest")
+    )
+    lines = F.split("text", "\n")
+    parts = F.transform("_line_gaps", lambda g: F.slice(lines, g["next"] + 1, g["size"]))
+    rest = F.slice(lines, F.col("_line_rest") + 1, F.size(lines))
+    kept = F.flatten(F.array_append(parts, rest))
+    cut = F.col("_line_rest").isNotNull()
+    joined = docs.withColumn("_line_key", key).join(cuts.withColumnRenamed("key", "_line_key"), "_line_key", "left")
+    return joined.select(
+        *[F.when(cut, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text") if n == "text" else n for n in names],
+        F.when(cut, F.size(lines) - F.size(kept)).otherwise(0).alias("removed_lines"),
+    )

@@ -1,0 +1,66 @@
+import random
+import re
+
+from tessera.llm.line_runs import remove_repeated_lines
+from tessera.sources.tables import read_table
+from tests.llm.rows import ODD_TEXTS, documents
+
+
+def brute_force(texts, least):
+    """Mark every line of every run that occurred before."""
+    words = lambda line: len(re.findall(r"[^\x20\x09-\x0D]+", line))
+    docs = [(t or "").split("\n") for t in texts]
+    seen, kept = {}, []
+    runs = []
+    for d, lines in enumerate(docs):
+        full = [i for i, line in enumerate(lines) if words(line)]
+        for a in range(len(full)):
+            total = 0
+            for b in range(a, len(full)):
+                total += words(lines[full[b]])
+                if total >= least:
+                    content = tuple(lines[i] for i in full[a : b + 1])
+                    runs.append((d, full[a], full[b], content))
+                    seen.setdefault(content, (d, full[a]))
+    for d, lines in enumerate(docs):
+        gone = {i for e, a, b, c in runs if e == d and seen[c] != (d, a) for i in range(a, b + 1) if words(lines[i])}
+        for i in sorted(gone):  # blank lines go with the line before them, but for those at the end
+            following = next((j for j in range(i + 1, len(lines)) if words(lines[j])), i + 1)
+            gone.update(range(i, following))
+        kept.append(None if texts[d] is None else "\n".join(x for i, x in enumerate(lines) if i not in gone))
+    return kept
+
+
+def test_matches_brute_force(spark):
+    draw = random.Random(5)
+    lines = [" ".join(draw.choices("abcdefghij", k=draw.randint(1, 6))) for _ in range(9)] + ["", " "]
+    passages = [draw.choices(lines, k=draw.randint(1, 7)) for _ in range(6)]
+    texts = ["\n".join(x for p in draw.choices(passages, k=3) for x in p + draw.choices(lines, k=1)) for _ in range(40)]
+    texts = texts + ODD_TEXTS[:6]
+    for least in (1, 7, 12):
+        rows = remove_repeated_lines(documents(spark, texts), least).orderBy("doc_id").collect()
+        assert [r["text"] for r in rows] == brute_force(texts, least)
+        assert all(r["key"] == "k" for r in rows)
+
+
+def test_shared_passages_stay_once(spark):
+    passage = "\n".join(" ".join(f"w{i}x{j}" for j in range(20)) for i in range(3))
+    short = "a short line that many documents share"
+    texts = [f"{short}\nown words of number {i}\n{passage}\nend {i}" for i in range(30)]
+    rows = remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert rows[0]["text"] == texts[0]
+    assert [r["text"] for r in rows[1:]] == [f"{short}\nown words of number {i}\nend {i}" for i in range(1, 30)]
+    assert [r["removed_lines"] for r in rows] == [0] + [3] * 29
+
+
+def test_empty_table_and_repeated_rows(spark):
+    assert remove_repeated_lines(documents(spark, [])).count() == 0
+    text = "word " * 60
+    rows = remove_repeated_lines(documents(spark, [text, text, text], ids=[1, 1, 2])).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [text, text, ""]
+
+
+def test_every_line_survives_somewhere(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents")
+    lines = lambda df: {x for r in df.select("text").collect() for x in (r["text"] or "").split("\n") if x.strip()}
+    assert lines(remove_repeated_lines(docs)) == lines(docs)
