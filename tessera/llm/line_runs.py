@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 #: A repeated run is removed from this many words on.
 LEAST_WORDS = 50
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -27,22 +29,33 @@ def _name(*parts: Column) -> Column:
     return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
 
 
-def _numbered_lines(docs: DataFrame) -> DataFrame:
-    """key, place (order of all lines), pos, words and name of each line that
-    has a word. Rows that repeat a document give its lines once."""
-    lines = docs.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+def _lines(docs: DataFrame) -> DataFrame:
+    """key, pos, number and place (order in the document and of all lines),
+    words and name (a, b) of each line that has a word."""
+    lines = F.transform(F.split("text", "\n"), lambda line, pos: F.struct(pos.alias("pos"), line.alias("line")))
+    full = docs.select("doc_id", "key", F.posexplode(F.filter(lines, lambda x: x["line"].rlike(_WORD))).alias("number", "x"))
     order = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit((1 << 63) - 1).cast("decimal(20,0)"))
+    return full.select(
+        "key",
+        "number",
+        "x.pos",
+        (order * F.lit(1 << 31).cast("decimal(10,0)") + F.col("number")).alias("place"),
+        F.regexp_count("x.line", F.lit(_WORD)).alias("words"),
+        _name(F.col("x.line")).alias("name"),
+    ).select("*", "name.*")
+
+
+def _repeated_lines(lines: DataFrame) -> DataFrame:
+    """The lines that occur more than once, with ``stretch``: equal for lines
+    of a document with no other line between them. A repeated run lies in one
+    stretch. Rows that repeat a document give its lines once."""
+    met = lines.groupBy("a", "b").agg(F.min("place").alias("kept"), F.max("place").alias("latest"))
+    again = lines.join(met.where("kept < latest"), ["a", "b"], "left_semi").drop("a", "b")
+    order = Window.partitionBy("key").orderBy("number")
     return (
-        lines.select(
-            "key",
-            "pos",
-            (order * F.lit(1 << 31).cast("decimal(10,0)") + F.col("pos")).alias("place"),
-            F.regexp_count("line", F.lit(_WORD)).alias("words"),
-            _name(F.col("line")).alias("name"),
-        )
-        .where("words > 0")
-        .repartition("key")
-        .dropDuplicates(["key", "pos"])
+        again.repartition("key")
+        .dropDuplicates(["key", "number"])
+        .withColumn("stretch", F.col("number") - F.row_number().over(order))
     )
 
 
@@ -50,7 +63,7 @@ def _runs(lines: DataFrame, least_words: int) -> DataFrame:
     """Shortest runs of ``least_words`` words that each line opens and closes:
     key, place, first and last line, and the run's name."""
     levels = least_words.bit_length()  # a run has least_words lines at most
-    document = Window.partitionBy("key").orderBy("pos")
+    document = Window.partitionBy("key", "stretch").orderBy("number")
     named = lines.withColumn("through", F.sum("words").over(document)).withColumnRenamed("name", "opens0")
     for k in range(1, levels):
         after = F.lead(f"opens{k - 1}", 1 << (k - 1)).over(document)
@@ -60,19 +73,19 @@ def _runs(lines: DataFrame, least_words: int) -> DataFrame:
         "key",
         "place",
         "pos",
-        F.coalesce(F.lead("pos").over(document) - 1, "pos").alias("until"),  # with the blank lines after it
+        "stretch",
         "through",
         (F.col("through") - F.col("words")).alias("before"),
         F.struct(*[F.col(f"opens{k}").alias(f"n{k}") for k in range(levels)]).alias("opens"),
         F.struct(*closing).alias("closes"),
     )
-    ahead = Window.partitionBy("key").orderBy("before").rangeBetween(0, least_words - 1)
-    back = Window.partitionBy("key").orderBy("through").rangeBetween(1 - least_words, 0)
+    ahead = Window.partitionBy("key", "stretch").orderBy("before").rangeBetween(0, least_words - 1)
+    back = Window.partitionBy("key", "stretch").orderBy("through").rangeBetween(1 - least_words, 0)
     opened = named.select(
         "key",
         "place",
         F.col("pos").alias("first"),
-        F.last("until").over(ahead).alias("last"),
+        F.last("pos").over(ahead).alias("last"),
         (F.last("through").over(ahead) - F.col("before")).alias("words"),
         F.count("*").over(ahead).alias("lines"),
         "opens",
@@ -82,7 +95,7 @@ def _runs(lines: DataFrame, least_words: int) -> DataFrame:
         "key",
         F.first("place").over(back).alias("place"),
         F.first("pos").over(back).alias("first"),
-        F.col("until").alias("last"),
+        F.col("pos").alias("last"),
         (F.col("through") - F.first("before").over(back)).alias("words"),
         F.count("*").over(back).alias("lines"),
         F.first("opens").over(back).alias("opens"),
@@ -101,7 +114,8 @@ def _runs(lines: DataFrame, least_words: int) -> DataFrame:
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """key, first and last line of the later copies of repeated runs."""
-    runs = _runs(_numbered_lines(docs), least_words).select("key", "place", "first", "last", "name.a", "name.b")
+    checkpoint_root(docs.sparkSession)
+    runs = _runs(_repeated_lines(_lines(docs).checkpoint()), least_words).select("key", "place", "first", "last", "name.a", "name.b")
     intervals = runs.groupBy("a", "b").agg(F.min("place").alias("kept"), F.max("place").alias("latest"))
     return runs.join(intervals.where("kept < latest"), ["a", "b"]).where("place > kept").select("key", "first", "last")
 
@@ -111,8 +125,8 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
 
     A run of lines with ``least_words`` words or more that occurs again, in the
     same document or another, stays where it comes first by doc_id (an integer;
-    nulls last) and line, and its later copies are removed, each line with
-    the blank lines between it and the next one. Shorter repeats stay. The column ``removed_lines`` is
+    nulls last) and line, and its later copies are removed. Shorter
+    repeats stay. Blank lines go where nothing else is left between removed runs. The column ``removed_lines`` is
     added or replaced. Every row is kept, a text whose lines are all removed
     becomes empty, null stays null, and repeated rows count as one document.
     """
@@ -129,7 +143,8 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     lines = F.split("text", "\n")
     parts = F.transform("_line_gaps", lambda g: F.slice(lines, g["next"] + 1, g["size"]))
     rest = F.slice(lines, F.col("_line_rest") + 1, F.size(lines))
-    kept = F.flatten(F.array_append(parts, rest))
+    full = lambda part: F.exists(part, lambda line: line.rlike(_WORD))
+    kept = F.flatten(F.filter(F.array_append(parts, rest), full))
     cut = F.col("_line_rest").isNotNull()
     joined = docs.withColumn("_line_key", key).join(cuts.withColumnRenamed("key", "_line_key"), "_line_key", "left")
     return joined.select(

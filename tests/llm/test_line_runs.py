@@ -24,9 +24,11 @@ def brute_force(texts, least):
                     seen.setdefault(content, (d, full[a]))
     for d, lines in enumerate(docs):
         gone = {i for e, a, b, c in runs if e == d and seen[c] != (d, a) for i in range(a, b + 1) if words(lines[i])}
-        for i in sorted(gone):  # blank lines go with the line before them, but for those at the end
-            following = next((j for j in range(i + 1, len(lines)) if words(lines[j])), i + 1)
-            gone.update(range(i, following))
+        full = [i for i, line in enumerate(lines) if words(line)]
+        for i in range(len(lines) if gone else 0):  # blank lines between removed ones
+            before, after = max([j for j in full if j < i], default=None), min([j for j in full if j > i], default=None)
+            if i not in full and (before is None or before in gone) and (after is None or after in gone):
+                gone.add(i)
         kept.append(None if texts[d] is None else "\n".join(x for i, x in enumerate(lines) if i not in gone))
     return kept
 
