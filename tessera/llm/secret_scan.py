@@ -104,9 +104,8 @@ def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
 def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index for ``trigrams``: one row (trigram, key) for each
     document that contains one, in either case."""
-    lowered = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(lowered, F.lit(t)), F.lit(t)) for t in trigrams]))
-    return docs.select("key", held.alias("held")).select(F.explode("held").alias("trigram"), "key")
+    held = F.filter(F.lit(trigrams), lambda trigram: F.contains("lowered", trigram))
+    return docs.select("key", F.lower("text").alias("lowered")).select(F.explode(held).alias("trigram"), "key")
 
 
 def _candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
