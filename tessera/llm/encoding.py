@@ -11,6 +11,7 @@ its parts agree exactly.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 from struct import pack
@@ -39,6 +40,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already share the cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -66,8 +68,8 @@ class ChunkEncoder:
             self.words[word] = a + c, f"{b} {d}"
 
     def _join(self, words: list[bytes]) -> tuple[bytes, str]:
-        known = [self.words[w] for w in words]
-        return b"".join([k[0] for k in known]), " ".join([k[1] for k in known if k[1]])
+        ids, texts = zip(*map(self.words.__getitem__, words)) if words else ((), ())
+        return b"".join(ids), " ".join(texts if all(texts) else filter(None, texts))
 
     def _parts(self, text: str) -> list[bytes]:
         """The inside of each chunk, from its first to its last blank, and
