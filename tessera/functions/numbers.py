@@ -18,8 +18,6 @@ from tessera.functions.text import strip_ws
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An optional sign and ASCII digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# Largest magnitude a double holds exactly as an integer (2**53).
-_EXACT_DOUBLE = 9007199254740992.0
 
 
 def _col(c) -> Column:
@@ -35,7 +33,16 @@ def decimal_value(text) -> Column:
 def number_value(text) -> Column:
     """Value of a number text: empty is 0, bad or null is null."""
     t = strip_ws(_col(text))
-    return F.when(t == "", F.lit(0.0)).when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    value = t.try_cast("double")
+    finite = F.abs(value) < F.lit(float("inf"))
+    return F.when(t == "", F.lit(0.0)).when(t.rlike(DECIMAL_PATTERN) & finite, value)
+
+
+def _exact_value(text) -> Column:
+    """A number text as a decimal, which holds every bigint exactly; null when
+    it is bad, empty or too large."""
+    t = strip_ws(_col(text))
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,18)"))
 
 
 def number_or(text, default: float = 0.0) -> Column:
@@ -47,18 +54,15 @@ def integer_value(text) -> Column:
     """Value of an integer number text (a number text whose value is whole),
     as bigint; null when the text is bad, fractional or out of range."""
     t = strip_ws(_col(text))
-    d = number_value(t)
-    exact = F.when(
-        d.isNotNull() & (d == F.floor(d)) & (F.abs(d) <= F.lit(_EXACT_DOUBLE)),
-        d.cast("bigint"),
-    )
-    # Long digit strings lose precision as doubles; read them directly.
+    whole = _exact_value(t).try_cast("bigint")
+    exact = F.when(t == "", F.lit(0).cast("bigint")).when(_exact_value(t) == whole, whole)
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint")).otherwise(exact)
 
 
 def truncated_or(text, default: int = 0) -> Column:
     """A number text truncated toward zero as bigint, or ``default``."""
-    return F.coalesce(number_value(text).try_cast("bigint"), F.lit(default).cast("bigint"))
+    empty = F.when(strip_ws(_col(text)) == "", F.lit(0).cast("bigint"))
+    return F.coalesce(empty, _exact_value(text).try_cast("bigint"), F.lit(default).cast("bigint"))
 
 
 def id_list(text) -> Column:
