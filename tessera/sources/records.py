@@ -65,7 +65,7 @@ def read_kv_records(spark: SparkSession, path: str, labels: list[tuple[str, str]
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value")
     )
-    pieces = F.split(F.col("value"), rf"(?m)^{SEPARATOR}\r?$")
+    pieces = F.split(F.col("value"), rf"(?md)^{SEPARATOR}\r?$")
     records = F.filter(pieces, lambda p: p.contains(": "))
     per_file = files.select("file", F.posexplode(records).alias("idx", "text"))
     counts = per_file.groupBy("file").agg(F.count(F.lit(1)).alias("n"))

@@ -58,7 +58,7 @@ def test_histogram_places_every_mean_once(spark, values, bins):
     assert hist[0].bin_lo <= min(present) and max(present) <= hist[-1].bin_hi
 
 
-text = st.text(alphabet=st.characters(blacklist_categories=["Cs"], blacklist_characters="\r\n\x85  "),
+text = st.text(alphabet=st.characters(blacklist_categories=["Cs"], blacklist_characters="\r\n"),
                max_size=12).filter(lambda s: not s.endswith("---"))
 
 
