@@ -32,7 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import epoch_to_timestamp
+from tessera.functions.dates import utc_day
 from tessera.operators import payroll as pay_ops
 from tessera.operators.joins import prepare_dimension_join
 from tessera.operators import ratings as rt
@@ -44,17 +44,16 @@ from tessera.sources.tables import conform, read_table
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Rows of table ``name`` as its Parquet files arrive in ``folder``
-    (files named ``<name>*.parquet``), cast to the declared schema.
+    (files, or folders of files, named ``<name>*.parquet``), cast to the declared schema.
 
     The stored column types are taken from the files already present (one
     footer is read), then cast, so writers may store wider integer types.
     """
-    glob = f"{name}*.parquet"
-    stored = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(stored).option("pathGlobFilter", glob)
+    path = f"{folder.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(folder)
+    stream = reader.parquet(path)
     return conform(stream, TABLES[name]) if name in TABLES else stream
 
 
@@ -163,7 +162,7 @@ def daily_rating_counts(
     out = out or work_path(spark, "stream_daily_rating_counts")
 
     def partial(batch: DataFrame) -> DataFrame:
-        day = F.to_date(epoch_to_timestamp("epoch_s")).alias("day")
+        day = utc_day("epoch_s").alias("day")
         return batch.groupBy(day, "user_id").agg(F.count(F.lit(1)).alias("n"))
 
     stream = table_stream(spark, folder, "ratings", files_per_trigger)

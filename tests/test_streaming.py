@@ -138,3 +138,11 @@ def test_salted_employee_join_gives_the_same_pay(spark, small_dir):
     # A zero row bound forces the salted path.
     got = jobs.monthly_payroll_stream(spark, small_dir, max_broadcast_rows=0)
     assert rows_of_spark(got) == rows_of_spark(payroll.monthly_payroll_per_employee(spark, small_dir))
+
+
+def test_tables_stored_as_folders_are_read(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="folders-")
+    stored = spark.read.parquet(os.path.join(small_dir, "ratings.parquet"))
+    stored.repartition(3).write.parquet(f"{folder}/ratings.parquet")
+    for job in (jobs.daily_rating_counts, jobs.movie_rating_stats):
+        assert rows_of_spark(job(spark, folder)) == rows_of_spark(job(spark, small_dir))
