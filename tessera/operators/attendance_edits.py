@@ -37,7 +37,7 @@ def resolve_names(posts: DataFrame, employees: DataFrame, day_types: DataFrame |
     out = posts.join(people, "full_name", "left")
     if day_types is not None:
         days = smallest_key_by_name(day_types, "day_name", "day_type_id")
-        out = out.join(F.broadcast(days), "day_name", "left")
+        out = out.join(days, "day_name", "left")
     return out
 
 

@@ -86,7 +86,7 @@ def label_genres(catalog: DataFrame, genre_names: DataFrame) -> DataFrame:
     ``Unknown`` for ids not in the dictionary. Null and empty lists give no
     rows; a repeated id gives repeated rows."""
     elements = catalog.select("row_id", "popularity", F.posexplode("genre_ids").alias("genre_pos", "genre_id"))
-    return elements.join(F.broadcast(genre_names), "genre_id", "left").select(
+    return elements.join(genre_names, "genre_id", "left").select(
         "row_id",
         F.col("genre_pos").cast("int").alias("genre_pos"),
         "genre_id",
@@ -114,7 +114,7 @@ def release_year_genre_stats(catalog: DataFrame, genre_names: DataFrame) -> Data
     dated = catalog.withColumn("release_year", year).where(F.col("release_year").isNotNull())
     elements = dated.select("release_year", "popularity", F.explode("genre_ids").alias("genre_id"))
     return (
-        elements.join(F.broadcast(genre_names), "genre_id", "left")
+        elements.join(genre_names, "genre_id", "left")
         .withColumn("genre", F.coalesce("genre", F.lit(UNKNOWN_GENRE)))
         .groupBy("release_year", "genre")
         .agg(F.count(F.lit(1)).alias("movie_count"), F.sum(_pop()).alias("total_popularity"))

@@ -24,7 +24,7 @@ def attendance_listing(attendance: DataFrame, employees: DataFrame, day_types: D
     """
     return (
         attendance.join(employees.select("employee_id", "full_name"), "employee_id")
-        .join(F.broadcast(day_types), "day_type_id")
+        .join(day_types, "day_type_id")
         .select("attendance_id", "full_name", "work_date", "hours", "day_name", "day_factor")
     )
 
@@ -48,8 +48,8 @@ def daily_payroll(
     """
     joined = (
         attendance.join(employees, ["employee_id"] + list(extra_keys or []))
-        .join(F.broadcast(day_types), "day_type_id")
-        .join(F.broadcast(positions), "position_id")
+        .join(day_types, "day_type_id")
+        .join(positions, "position_id")
     )
     cols = [
         "attendance_id", "full_name", "birth_date", "work_date", "hours",

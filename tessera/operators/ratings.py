@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import epoch_to_timestamp, event_time, int_text
+from tessera.functions.dates import utc_day
 from tessera.functions.text import strip_ws
+from tessera.session import checkpoint_root
 
 
 def rated_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -173,7 +175,7 @@ def best_rated_movies(ratings: DataFrame, movies: DataFrame, min_count: int = 20
 def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
     """Per calendar month of the rating time (UTC): rating rows, distinct
     raters and the mean of non-null ratings."""
-    at = epoch_to_timestamp("epoch_s")
+    at = utc_day("epoch_s")
     return ratings.groupBy(F.year(at).alias("year"), F.month(at).alias("month")).agg(
         F.count(F.lit(1)).alias("rating_rows"),
         F.count_distinct("user_id").alias("distinct_raters"),
@@ -186,8 +188,11 @@ def lookup_titles(rows: DataFrame, movies: DataFrame, cols=("title",)) -> DataFr
 
     The movie list is first cut down to the ids present in ``rows`` by a
     semi join with ``rows`` broadcast, so the big list never shuffles; the
-    cut list is at most as large as ``rows``.
+    cut list is at most as large as ``rows``. The rows are used twice and so
+    checkpointed first.
     """
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
     ids = rows.select("movie_id").distinct()
     found = movies.select("movie_id", *cols).join(F.broadcast(ids), "movie_id", "left_semi")
     return rows.join(F.broadcast(found), "movie_id", "left")

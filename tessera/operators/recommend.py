@@ -39,12 +39,11 @@ def make_als(
 ) -> ALS:
     """Non-negative ALS on explicit ratings; predictions for a user or
     movie unseen in training are dropped. Block counts default to the
-    cluster's parallelism (at least 10, at most 1000), so factor updates
-    spread over the cores without the per-block routing cost growing
-    unbounded on very large clusters."""
+    cluster's parallelism (at least 10), so factor updates spread over all
+    cores."""
     if num_user_blocks is None or num_item_blocks is None:
         sc = SparkContext.getOrCreate()
-        blocks = max(10, min(sc.defaultParallelism, 1000))
+        blocks = max(10, sc.defaultParallelism)
         num_user_blocks = num_user_blocks or blocks
         num_item_blocks = num_item_blocks or blocks
     return ALS(

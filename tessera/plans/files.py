@@ -88,7 +88,9 @@ def merge_ratings_movies(spark: SparkSession, data_dir: str, out_dir: str | None
     """Build the rated-movie table and write it as headerless CSV for the
     training job; returns the merged rows."""
     t = Tables(spark, data_dir)
-    merged = rt.merge_ratings_movies(t.ratings, t.movies)
+    stored = work_path(spark, "rated_movies")
+    rt.merge_ratings_movies(t.ratings, t.movies).write.parquet(stored)
+    merged = spark.read.parquet(stored)
     csv.write_csv(merged, out_dir or work_path(spark, "rated_movies_csv"), header=False)
     return merged
 

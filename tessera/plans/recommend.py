@@ -156,9 +156,9 @@ def predict_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored model's user and movie factors as a table."""
+    """Fit on all rated rows and write the user and movie factors as a table."""
     path = work_path(spark, "als_factors")
-    rec.factor_table(stored_model(spark, data_dir)).write.parquet(path)
+    rec.factor_table(_fit_listing_model(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
