@@ -21,7 +21,7 @@ from tessera.session import checkpoint_root
 #: Blocks that a source is dealt into.
 BLOCKS = 1_024
 #: Words that an output shard aims at.
-SHARD_WORDS = 5_000_000
+SHARD_WORDS = 1_000_000
 SEED = 11
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -86,7 +86,8 @@ def _assign_blocks(starts: dict, totals: dict, targets: dict, shard_words: int,
                 draws[source].append(block)
     sources = [s for s in draws if draws[s]]
     quotas = np.array([len(draws[s]) for s in sources], dtype=np.int64)
-    shards = max(1, round(sum(targets.values()) / shard_words))
+    # A shard holds a block at least.
+    shards = max(1, min(int(quotas.sum()), round(sum(targets.values()) / shard_words)))
     placed: dict = {b: [] for b in order}
     if sources:
         for source, column in zip(sources, split_quotas(quotas, shards, np.random.default_rng(seed)).T):
