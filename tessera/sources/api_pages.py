@@ -1,6 +1,6 @@
 """Bulk load of stored catalog API responses.
 
-Each response body is parsed once with ``from_json`` against the page
+Response bodies are parsed with ``from_json`` against the page
 schema. Spark's partial results turn a field of the wrong JSON type into
 null without losing the rest of the object; a cut-off body or an error
 object has no ``results`` and yields nothing.
