@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.batch import first_request, flag_present, form_rows, stable_id, status_chain
+from tessera.operators.batch import first_request, flag_present, form_rows, status_chain, with_new_ids
 
 
 def _empty(c: str) -> F.Column:
@@ -22,9 +22,11 @@ def add_accounts(accounts: DataFrame, submissions: DataFrame) -> tuple[DataFrame
     """Create accounts whose login is free (exact, case-sensitive match).
 
     Status, first that applies: empty_login, taken, duplicate_in_batch,
-    added. New ids are ``TK`` + a marker + the request id.
+    added. New ids are ``TK`` + a marker + the request id, and a number if an
+    account has that id.
     """
-    posts = flag_present(form_rows(submissions, "add_account", ["login"]), accounts, "login", "taken")
+    forms = with_new_ids(form_rows(submissions, "add_account", ["login"]), "TK", accounts, "account_id")
+    posts = flag_present(forms, accounts, "login", "taken")
     remaining = posts.withColumn("open", ~_empty("login") & ~F.col("taken"))
     ranked = first_request(remaining.withColumn("k", F.when(F.col("open"), F.col("login"))), ["k"])
     status = status_chain(
@@ -35,7 +37,7 @@ def add_accounts(accounts: DataFrame, submissions: DataFrame) -> tuple[DataFrame
     )
     outcomes = ranked.withColumn("status", status).select(
         "request_id", "login",
-        F.when(F.col("status") == "added", stable_id("TK", "request_id")).alias("account_id"),
+        F.when(F.col("status") == "added", F.col("new_id")).alias("account_id"),
         "status",
     )
     return apply_additions(accounts, outcomes), outcomes

@@ -19,6 +19,7 @@ from tessera.operators.batch import (
     smallest_key_by_name,
     stable_id,
     status_chain,
+    with_new_ids,
 )
 
 DEFAULT_AS_OF = dt.date(2025, 1, 2)
@@ -97,9 +98,11 @@ def add_attendance(
 
     Rejects, in order: unknown_employee, unknown_day_type, bad_hours. There
     is no range or duplicate check. New ids are ``BC`` + a marker + the
-    request id, so a rerun assigns the same ids.
+    request id, so a rerun assigns the same ids, and a number if attendance
+    has that id.
     """
-    posts = resolve_names(entry_posts(submissions), employees, day_types).withColumn(
+    entries = with_new_ids(entry_posts(submissions), "BC", attendance, "attendance_id")
+    posts = resolve_names(entries, employees, day_types).withColumn(
         "parsed_hours", hours_value("hours")
     )
     status = status_chain(
@@ -112,7 +115,7 @@ def add_attendance(
     added = F.col("status") == "added"
     outcomes = judged.select(
         "request_id",
-        F.when(added, stable_id("BC", "request_id")).alias("attendance_id"),
+        F.when(added, F.col("new_id")).alias("attendance_id"),
         F.when(added, F.col("employee_id")).alias("employee_id"),
         F.when(added, F.col("day_type_id")).alias("day_type_id"),
         F.when(added, _as_of(as_of)).alias("work_date"),

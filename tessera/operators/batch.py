@@ -84,3 +84,24 @@ def stable_id(prefix: str, *parts) -> Column:
     the form prefix-plus-digits that earlier tools assigned."""
     cols = [F.col(p).cast("string") if isinstance(p, str) else p.cast("string") for p in parts]
     return F.concat(F.lit(prefix + "R"), F.concat_ws("-", *cols))
+
+
+def with_new_ids(posts: DataFrame, prefix: str, table: DataFrame, id_col: str) -> DataFrame:
+    """Add ``new_id``, a :func:`stable_id` of each request that ``table`` does
+    not hold in ``id_col``.
+
+    Where an earlier batch had the same request ids, the new id ends in a dash
+    and the next free number, so it depends on the request and the table only.
+    """
+    posts = posts.withColumn("new_id", stable_id(prefix, "request_id"))
+    pattern = "^(.*?)(?:-([0-9]{1,18}))?$"
+    stored = table.where(F.col(id_col).startswith(prefix + "R")).select(
+        F.regexp_extract(id_col, pattern, 1).alias("new_id"),
+        F.regexp_extract(id_col, pattern, 2).try_cast("bigint").alias("used"),
+    )
+    taken = (
+        stored.join(posts.select("new_id"), "new_id", "left_semi")
+        .groupBy("new_id")
+        .agg((F.coalesce(F.max("used"), F.lit(0)) + 1).alias("next"))
+    )
+    return posts.join(taken, "new_id", "left").withColumn("new_id", F.concat_ws("-", "new_id", "next")).drop("next")

@@ -2,7 +2,9 @@
 
 Each operator returns ``(new_catalog, outcomes)``: the changed table as a
 new DataFrame (write it to a new location; never over the one being read)
-and one outcome row per request.
+and one outcome row per request. The outcomes hold all that an ``apply_``
+function needs to make the new table, so a job can store them first and judge
+the requests only once.
 """
 
 from __future__ import annotations
@@ -58,13 +60,19 @@ def add_movies(catalog: DataFrame, submissions: DataFrame) -> tuple[DataFrame, D
         "row_id", F.col("_base") + 1 + F.col("request_id")
     )
     requests = submissions.where(F.col("form") == "add_movie").select("request_id")
-    outcomes = requests.join(normalized.select("request_id", "row_id"), "request_id", "left").select(
+    documents = normalized.select("request_id", "row_id", F.struct(*DOCUMENT_FIELDS).alias("document"))
+    outcomes = requests.join(documents, "request_id", "left").select(
         "request_id",
         "row_id",
         F.when(F.col("row_id").isNotNull(), "added").otherwise("missing_genre_field").alias("status"),
+        "document",
     )
-    new_catalog = catalog.unionByName(normalized.select("row_id", *DOCUMENT_FIELDS))
-    return new_catalog, outcomes
+    return apply_additions(catalog, outcomes), outcomes
+
+
+def apply_additions(catalog: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The catalog with the documents of ``added`` outcomes appended."""
+    return catalog.unionByName(outcomes.where(F.col("status") == "added").select("row_id", "document.*"))
 
 
 def update_movies(catalog: DataFrame, submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -93,27 +101,30 @@ def update_movies(catalog: DataFrame, submissions: DataFrame) -> tuple[DataFrame
             otherwise="updated",
         ),
     )
-    outcomes = judged.select("request_id", F.col("target").alias("row_id"), "status")
-    changes = judged.where(F.col("status") == "updated").select(
+    change = F.struct(
+        id_list("genre_ids").alias("genre_ids"),
+        truthy("adult").alias("adult"),
+        truthy("video").alias("video"),
+        F.coalesce(integer_value("id"), _fallback_id()).alias("id"),
+        *TEXT_FIELDS,
+    )
+    outcomes = judged.select(
+        "request_id",
         F.col("target").alias("row_id"),
-        F.lit(True).alias("_hit"),
-        id_list("genre_ids").alias("new_genre_ids"),
-        truthy("adult").alias("new_adult"),
-        truthy("video").alias("new_video"),
-        F.coalesce(integer_value("id"), _fallback_id()).alias("new_id"),
-        *[F.col(c).alias(f"new_{c}") for c in TEXT_FIELDS],
+        "status",
+        F.when(F.col("status") == "updated", change).alias("change"),
     )
-    merged = catalog.join(changes, "row_id", "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    cols = []
-    for c in DOCUMENT_FIELDS:
-        if c in ("genre_ids", "adult", "video", "id"):
-            cols.append(F.when(hit, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c))
-        elif c in TEXT_FIELDS:
-            cols.append(F.when(hit, F.coalesce(F.col(f"new_{c}"), F.col(c))).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return merged.select("row_id", *cols), outcomes
+    return apply_updates(catalog, outcomes), outcomes
+
+
+def apply_updates(catalog: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The catalog with the changes of ``updated`` outcomes made."""
+    changes = outcomes.where(F.col("status") == "updated").select("row_id", "change")
+    replaced = {c: F.when(F.col("change").isNotNull(), F.col(f"change.{c}")).otherwise(F.col(c))
+                for c in ("genre_ids", "adult", "video", "id")}
+    posted = {c: F.coalesce(f"change.{c}", c) for c in TEXT_FIELDS}
+    merged = catalog.join(changes, "row_id", "left").withColumns(replaced | posted)
+    return merged.select("row_id", *DOCUMENT_FIELDS)
 
 
 def delete_movies(catalog: DataFrame, submissions: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,6 +4,7 @@ return the outcomes as written."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,26 +20,29 @@ from tessera.sources.tables import Tables
 def persist_change(
     spark: SparkSession,
     name: str,
-    new_table,
+    new_table: Callable[[DataFrame], DataFrame],
     outcomes: DataFrame,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write the outcomes, then the new table, under a new folder and
     return the outcomes read back from storage.
 
-    ``new_table`` is either a DataFrame or a function of the stored
-    outcomes; the function form applies the batch from what was written,
-    so the batch is judged once and the big table is scanned once more
-    only to be rewritten.
+    ``new_table`` makes the new table from the stored outcomes, so the batch
+    is judged once and the big table is scanned once more only to be
+    rewritten.
     """
     base = out_dir or work_path(spark, name)
-    outcomes.write.mode("errorifexists").parquet(f"{base}/outcomes")
-    stored = spark.read.parquet(f"{base}/outcomes")
-    table = new_table(stored) if callable(new_table) else new_table
-    table.write.mode("errorifexists").parquet(f"{base}/table")
+    stored = _stored(spark, outcomes, f"{base}/outcomes")
+    new_table(stored).write.mode("errorifexists").parquet(f"{base}/table")
     return stored
 
 
+def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new folder and read them from there."""
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 # Reference SQL (DuckDB) for the outcomes, over views named as the tables.
 _NUM = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
@@ -250,15 +254,17 @@ def normalize_movie_submissions(spark: SparkSession, data_dir: str) -> DataFrame
 def add_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append add-movie posts to the catalog."""
     t = Tables(spark, data_dir)
-    new_catalog, outcomes = cat.add_movies(t.catalog, t.submissions)
-    return persist_change(spark, "add_movies", new_catalog, outcomes, out_dir)
+    _, outcomes = cat.add_movies(t.catalog, t.submissions)
+    apply = partial(cat.apply_additions, t.catalog)
+    return persist_change(spark, "add_movies", apply, outcomes, out_dir).drop("document")
 
 
 def update_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply edit-movie posts to the catalog."""
     t = Tables(spark, data_dir)
-    new_catalog, outcomes = cat.update_movies(t.catalog, t.submissions)
-    return persist_change(spark, "update_movies", new_catalog, outcomes, out_dir)
+    _, outcomes = cat.update_movies(t.catalog, t.submissions)
+    apply = partial(cat.apply_updates, t.catalog)
+    return persist_change(spark, "update_movies", apply, outcomes, out_dir).drop("change")
 
 
 def delete_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -304,7 +310,10 @@ def append_change_log(spark: SparkSession, data_dir: str, as_of=att.DEFAULT_AS_O
     base = out_dir or work_path(spark, "change_log")
     _, adds = att.add_attendance(t.attendance, t.submissions, t.employees, t.day_types, as_of)
     _, deletes = att.delete_attendance(t.attendance, t.submissions, t.employees)
-    rows = att.change_log_rows(adds, att.removed_rows(t.attendance, deletes), t.staff_accounts, as_of)
+    adds = _stored(spark, adds, work_path(spark, "attendance_added"))
+    deletes = _stored(spark, deletes, work_path(spark, "attendance_deleted"))
+    removed = _stored(spark, att.removed_rows(t.attendance, deletes), work_path(spark, "attendance_removed"))
+    rows = att.change_log_rows(adds, removed, t.staff_accounts, as_of)
     rows.write.mode("append").parquet(f"{base}/change_log")
     return spark.read.parquet(f"{base}/change_log")
 

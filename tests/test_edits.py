@@ -155,3 +155,28 @@ def test_written_tables_reflect_outcomes(spark, sf_dir, tmp_path):
     out = str(tmp_path / "upd")
     jobs.update_movies(spark, sf_dir, out_dir=out)
     assert spark.read.parquet(out + "/table").count() == catalog.count()
+
+
+def test_second_batch_with_the_same_request_ids_gets_unused_ids(spark):
+    # Made-up forms and tables.
+    employees = spark.createDataFrame([("NV1", "An")], "employee_id string, full_name string")
+    days = spark.createDataFrame([("LN1", "Day")], "day_type_id string, day_name string")
+    attendance = spark.createDataFrame(
+        [("BC1", "LN1", "NV1", None, None), ("BCR2-7", "LN1", "NV1", None, None)],
+        "attendance_id string, day_type_id string, employee_id string, work_date date, hours decimal(5,2)")
+    accounts = spark.createDataFrame([("TKR3", "old")], "account_id string, login string")
+    subs = _subs(spark, [(i, "add_attendance", {"full_name": "An", "day_name": "Day", "hours": "8", "by": "x"}) for i in (1, 2)]
+                 + [(i, "add_account", {"login": f"new{i}"}) for i in (3, 4)])
+    ids = []
+    for _ in range(3):
+        attendance, out = att.add_attendance(attendance, subs, employees, days)
+        ids.append([r.attendance_id for r in out.orderBy("request_id").collect()])
+    assert ids == [["BCR1", "BCR2-8"], ["BCR1-1", "BCR2-9"], ["BCR1-2", "BCR2-10"]]
+    _, out = acc.add_accounts(accounts, subs)
+    assert [r.account_id for r in out.orderBy("request_id").collect()] == ["TKR3-1", "TKR4"]
+
+
+def test_change_log_judges_stored_outcomes(spark, sf_dir, tmp_path):
+    log = jobs.append_change_log(spark, sf_dir, out_dir=str(tmp_path / "log"))
+    assert {r.action for r in log.select("action").distinct().collect()} == {"add", "delete"}
+    assert log.select("log_id").distinct().count() == log.count()
