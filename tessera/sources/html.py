@@ -32,108 +32,23 @@ def _text(value: str) -> str:
     return value.strip()
 
 
-class _TableParser(HTMLParser):
-    """Collects the header and body rows of tables with a given id.
+def page_tables(body: str, table_id: str) -> list[tuple[int, int, list[str]]]:
+    """(table_no, row_no, cells) of every table with ``table_id`` that holds
+    ``thead`` and ``tbody``.
 
-    A table gives rows only when it holds both ``thead`` and ``tbody``.
-    The header row is the text of every ``th`` inside ``thead``; each
-    ``tr`` inside ``tbody`` is a row of its ``td`` texts (``th`` dropped).
-    Cells and rows may be left unclosed, as browsers allow.
+    Row 0 has the text of every ``th`` inside ``thead``; each ``tr`` inside
+    ``tbody`` is a row of its ``td`` texts. A table inside another with the
+    same id gives its own rows and is part of the outer one's.
     """
-
-    def __init__(self, table_id: str):
-        super().__init__(convert_charrefs=True)
-        self.table_id = table_id
-        self.tables: list[dict] = []
-        self.current: dict | None = None
-        self.depth = 0  # nesting of <table> inside the matching one
-        self.section: str | None = None
-        self.row: list[str] | None = None
-        self.cell: list[str] | None = None
-        self.cell_kind: str | None = None
-
-    def _close_cell(self):
-        if self.cell is not None:
-            text = _text("".join(self.cell))
-            if self.section == "thead" and self.cell_kind == "th":
-                self.current["header"].append(text)
-            elif self.section == "tbody" and self.cell_kind == "td" and self.row is not None:
-                self.row.append(text)
-        self.cell = None
-        self.cell_kind = None
-
-    def _close_row(self):
-        self._close_cell()
-        if self.row is not None and self.section == "tbody":
-            self.current["rows"].append(self.row)
-        self.row = None
-
-    def handle_starttag(self, tag, attrs):
-        if self.current is None:
-            if tag == "table" and dict(attrs).get("id") == self.table_id:
-                self.current = {"header": [], "rows": [], "thead": False, "tbody": False}
-                self.depth = 0
-            return
-        if tag == "table":
-            self.depth += 1
-            return
-        if self.depth:
-            return
-        if tag in ("thead", "tbody", "tfoot"):
-            self._close_row()
-            self.section = tag
-            if tag in ("thead", "tbody"):
-                self.current[tag] = True
-        elif tag == "tr":
-            self._close_row()
-            self.row = []
-        elif tag in ("td", "th"):
-            self._close_cell()
-            self.cell = []
-            self.cell_kind = tag
-
-    def handle_endtag(self, tag):
-        if self.current is None:
-            return
-        if tag == "table":
-            if self.depth:
-                self.depth -= 1
-                return
-            self._close_row()
-            self.tables.append(self.current)
-            self.current = None
-            self.section = None
-            return
-        if self.depth:
-            return
-        if tag in ("td", "th"):
-            self._close_cell()
-        elif tag == "tr":
-            self._close_row()
-        elif tag in ("thead", "tbody", "tfoot"):
-            self._close_row()
-            self.section = None
-
-    def handle_data(self, data):
-        if self.cell is not None:
-            self.cell.append(data)
-
-
-def page_tables(body: str, table_id: str) -> list[tuple[int, int, list[str]]]:
-    """(table_no, row_no, cells) of every complete table with ``table_id``."""
-    parser = _TableParser(table_id)
-    parser.feed(body)
-    parser.close()
-    if parser.current is not None:  # a table left open at the end of the page
-        parser._close_row()
-        parser.tables.append(parser.current)
+    tables = [t for t in _tree(body).all("table") if t.attrs.get("id") == table_id]
     out = []
-    for table_no, table in enumerate(parser.tables):
-        if not (table["thead"] and table["tbody"]):
+    for table_no, table in enumerate(tables):
+        head, rows = next(table.all("thead"), None), next(table.all("tbody"), None)
+        if head is None or rows is None:
             continue
-        out.append((table_no, 0, table["header"]))
-        for row_no, cells in enumerate(table["rows"], start=1):
-            out.append((table_no, row_no, cells))
+        out.append((table_no, 0, [_text(cell.text()) for cell in head.all("th")]))
+        for row_no, row in enumerate(rows.all("tr"), start=1):
+            out.append((table_no, row_no, [_text(cell.text()) for cell in row.all("td")]))
     return out
 
 
@@ -174,6 +89,10 @@ class _Node:
                 yield node
                 stack.extend(reversed(node.children))
 
+    def all(self, tag: str):
+        """The elements of one name inside this one, in document order."""
+        return (node for node in self.iter() if node is not self and node.tag == tag)
+
     def text(self) -> str:
         parts = []
         stack = [self]
@@ -192,16 +111,34 @@ class _Node:
         return None
 
 
+_CELLS = {"td", "th"}
+_SECTIONS = {"thead", "tbody", "tfoot"}
+#: The parts of a table that end where another part starts, as browsers allow.
+_ENDED_BY = (
+    dict.fromkeys(_CELLS, _CELLS) | {"tr": _CELLS | {"tr"}} | dict.fromkeys(_SECTIONS, _CELLS | {"tr"} | _SECTIONS)
+)
+
+
 class _TreeParser(HTMLParser):
     """Builds an element tree; an end tag closes the nearest open element
-    of that name and everything opened inside it."""
+    of that name and everything opened inside it. Cells, rows and sections
+    of a table may be left unclosed."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = _Node("#root", {}, None)
         self.open = [self.root]
 
+    def _end_table_parts(self, ended):
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag == "table":
+                return
+            if self.open[i].tag in ended:
+                del self.open[i:]
+
     def handle_starttag(self, tag, attrs):
+        if tag in _ENDED_BY:
+            self._end_table_parts(_ENDED_BY[tag])
         node = _Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.open[-1])
         self.open[-1].children.append(node)
         if tag not in VOID_TAGS:
@@ -221,6 +158,13 @@ class _TreeParser(HTMLParser):
         self.open[-1].children.append(data)
 
 
+def _tree(body: str) -> _Node:
+    parser = _TreeParser()
+    parser.feed(body)
+    parser.close()
+    return parser.root
+
+
 def _has_class(*names):
     return lambda n: set(names) <= n.classes()
 
@@ -262,11 +206,8 @@ def card_fields(card: _Node) -> dict[str, str]:
 
 def page_cards(body: str) -> list[dict[str, str]]:
     """Fields of every ``div.lister-item.mode-advanced`` card in a page."""
-    parser = _TreeParser()
-    parser.feed(body)
-    parser.close()
     is_card = _has_class("lister-item", "mode-advanced")
-    cards = [n for n in parser.root.iter() if n.tag == "div" and is_card(n)]
+    cards = [n for n in _tree(body).all("div") if is_card(n)]
     return [card_fields(c) for c in cards]
 
 
