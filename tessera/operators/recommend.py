@@ -65,17 +65,21 @@ def make_als(
     )
 
 
-def split_ratings(rows: DataFrame, weights=(0.8, 0.2), seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
-    """Random row-level split, not stratified. Repeatable for the same
-    stored input and seed (Spark sorts each partition before sampling)."""
-    train, test = rows.randomSplit(list(weights), seed)
-    return train, test
+def label_split(rows: DataFrame, weights=(0.8, 0.2), seed: int = DEFAULT_SEED) -> DataFrame:
+    """Every row once, with ``part`` train or test, not stratified.
 
+    The part follows from a hash of the seed and the row, so it needs one pass
+    and stays the same however Spark splits the rows. Rows that are equal in
+    all columns go to the same part.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(1 << 30)) / (1 << 30)
+    return rows.withColumn("part", F.when(draw < weights[0] / sum(weights), "train").otherwise("test"))
 
-def label_split(rows: DataFrame, weights=(0.8, 0.2), seed: int = DEFAULT_SEED) -> DataFrame:
-    """Every row once, with ``part`` train or test."""
-    train, test = split_ratings(rows, weights, seed)
-    return train.withColumn("part", F.lit("train")).unionByName(test.withColumn("part", F.lit("test")))
+
+def split_ratings(rows: DataFrame, weights=(0.8, 0.2), seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
+    """The two parts of :func:`label_split`."""
+    labelled = label_split(rows, weights, seed)
+    return tuple(labelled.where(F.col("part") == part).drop("part") for part in ("train", "test"))
 
 
 def train_als(train: DataFrame, **params) -> ALSModel:
