@@ -2,10 +2,8 @@
 cannot help.
 
 Batch jobs leave this to adaptive execution, which measures both sides and
-splits a hot key's partition. Streaming micro-batches run without it, so a
-stream joined to a static dimension picks its strategy once, here: the
-dimension is broadcast when a row count proves it small, and otherwise
-both sides are salted so that a key holding a large share of the fact rows
+splits a hot key's partition. Streaming micro-batches run without it, so both
+sides are salted there, and a key holding a large share of the fact rows
 spreads over ``buckets`` tasks.
 """
 
@@ -15,31 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-# Rows of a dimension that are broadcast without further thought: a few
-# narrow columns of this many rows stay within tens of megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
+BUCKETS = 32
 
 
-def salt_fact(fact: DataFrame, buckets: int, by: list[str]) -> DataFrame:
+def salt_fact(fact: DataFrame, by: list[str], buckets: int = BUCKETS) -> DataFrame:
     """Add a salt in ``[0, buckets)`` from a hash of ``by`` (columns that
     vary within a key, such as the row id), so equal keys spread evenly
     and a recomputed row keeps its salt."""
     return fact.withColumn(SALT, F.pmod(F.xxhash64(*[F.col(c) for c in by]), F.lit(buckets)).cast("int"))
 
 
-def replicate_dim(dim: DataFrame, buckets: int) -> DataFrame:
+def replicate_dim(dim: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Each dimension row once per salt value."""
     return dim.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-
-
-def prepare_dimension_join(
-    fact: DataFrame, dim: DataFrame, spread_by: list[str], buckets: int = 32,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Choose how ``fact`` meets ``dim`` and return the two sides to join
-    and the extra join keys: a broadcast dimension and no extra key when
-    the dimension's row count is within ``max_broadcast_rows``, else both
-    sides salted and joined on the salt as well."""
-    if dim.count() <= max_broadcast_rows:
-        return fact, F.broadcast(dim), []
-    return salt_fact(fact, buckets, spread_by), replicate_dim(dim, buckets), [SALT]

@@ -279,15 +279,21 @@ def new_user_ratings(valid: DataFrame, ratings: DataFrame) -> DataFrame:
     return valid.join(existing, "user_id", "left_anti")
 
 
-def append_new_user_ratings(rated: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The rated-movie table plus one row per appended submission, with a
-    null time, title and genres."""
-    added = outcomes.where(F.col("status") == "appended").select(
-        "movie_id", "user_id", "rating",
+def untitled_ratings() -> list[F.Column]:
+    """The columns of the rated-movie table for a submitted rating, whose
+    time, title and genres are null."""
+    return [
+        F.col("movie_id"), F.col("user_id"), F.col("rating"),
         F.lit(None).cast("timestamp").alias("rated_at"),
         F.lit(None).cast("string").alias("title"),
         F.lit(None).cast("string").alias("genres"),
-    )
+    ]
+
+
+def append_new_user_ratings(rated: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The rated-movie table plus one row per appended submission, with a
+    null time, title and genres."""
+    added = outcomes.where(F.col("status") == "appended").select(*untitled_ratings())
     return rated.unionByName(added)
 
 

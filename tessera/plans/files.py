@@ -6,14 +6,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions import strip_parens
 from tessera.operators import catalog as cat
 from tessera.operators import ratings as rt
-from tessera.schemas import CATALOG, DOCUMENT_FIELDS, RATED_MOVIES
-from tessera.session import work_path
-from tessera.sources import api_pages, csv, documents, html, records
+from tessera.schemas import DOCUMENT_FIELDS, RATED_MOVIES
+from tessera.session import folder_path, work_path
+from tessera.sources import api_pages, catalog_store, csv, documents, html, records
 from tessera.sources.tables import Tables
 
 LISTING_LABELS = [
@@ -131,58 +130,26 @@ def load_genre_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.read_genres(spark, path)
 
 
-def _store_documents(spark: SparkSession, store: str) -> DataFrame:
-    path = f"{store}/documents"
-    schema = T.StructType(
-        CATALOG.fields + [T.StructField("page_id", T.LongType()), T.StructField("position", T.IntegerType())]
-    )
-    # Appending no rows creates an empty store on first use.
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
-
-def append_pages_to_store(spark: SparkSession, rows: DataFrame, catalog: DataFrame, store: str) -> DataFrame:
-    """Append ingested page rows to the catalog store once per page.
-
-    Pages already in the store are skipped, so a rerun or a restart after a
-    stop appends each page's rows exactly once. New ``row_id``s sit above
-    every id in the catalog and the store. Returns the rows appended.
-    """
-    stored = _store_documents(spark, store)
-    fresh = rows.join(stored.select("page_id").distinct(), "page_id", "left_anti")
-    base = catalog.select("row_id").unionByName(stored.select("row_id")).agg(
-        F.coalesce(F.max("row_id"), F.lit(0)).alias("base")
-    )
-    numbered = api_pages.with_new_row_ids(fresh.crossJoin(F.broadcast(base)), F.col("base"))
-    out = numbered.select("row_id", *DOCUMENT_FIELDS, "page_id", "position")
-    # Written first to a staging folder, so the anti join above never reads
-    # the folder it appends to while appending.
-    staging = work_path(spark, "ingest_staging")
-    out.write.parquet(staging)
-    appended = spark.read.parquet(staging)
-    documents.append_documents(appended, f"{store}/documents")
-    return appended
-
-
 def ingest_catalog_pages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the movies of stored API pages 1 to 5 into the catalog store;
-    returns every ingested row (page_id, page, position, document)."""
+    returns every row loaded so far (page_id, page, position, document).
+
+    The store belongs to the data folder unless given, so a further run goes
+    on where the last one stopped."""
     t = Tables(spark, data_dir)
-    rows = api_pages.ingest_catalog_pages(t.fetched_pages)
-    store = store or work_path(spark, "catalog_store")
-    append_pages_to_store(spark, rows, t.catalog, store)
-    return rows
+    store = store or folder_path(spark, "catalog_store", data_dir)
+    catalog_store.append_pages(api_pages.ingest_catalog_pages(t.fetched_pages), t.catalog, store)
+    return catalog_store.stored_page_rows(spark, store)
 
 
 def catalog_genre_report_after_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load stored API pages into the catalog store, then report movies and
     popularity per genre over the catalog and the loaded documents."""
     t = Tables(spark, data_dir)
-    store = store or work_path(spark, "catalog_store")
-    append_pages_to_store(spark, api_pages.ingest_catalog_pages(t.fetched_pages), t.catalog, store)
-    docs = t.catalog.select("row_id", *DOCUMENT_FIELDS).unionByName(
-        _store_documents(spark, store).select("row_id", *DOCUMENT_FIELDS)
-    )
+    store = store or folder_path(spark, "catalog_store", data_dir)
+    ingest_catalog_pages(spark, data_dir, store)
+    loaded = catalog_store.stored_documents(spark, store).select("row_id", *DOCUMENT_FIELDS)
+    docs = t.catalog.select("row_id", *DOCUMENT_FIELDS).unionByName(loaded)
     return cat.genre_stats(docs, t.genre_names)
 
 

@@ -8,7 +8,6 @@ saved.
 
 from __future__ import annotations
 
-import hashlib
 import time
 import uuid
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ratings as rt
 from tessera.operators import recommend as rec
-from tessera.session import checkpoint_root, work_path
+from tessera.session import checkpoint_root, folder_path, work_path
 from tessera.sources.tables import Tables
 
 K = 10
@@ -30,8 +29,7 @@ def _rated_training_rows(t: Tables) -> DataFrame:
 
 
 def _store(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, f"store-{digest}", fresh=False)
+    return folder_path(spark, "store", data_dir)
 
 
 def _new_run(spark: SparkSession, data_dir: str, kind: str) -> str:

@@ -8,6 +8,7 @@ a local session without the setting gets a fresh private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -110,3 +111,10 @@ def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     if fresh:
         return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
     return f"{base}/{name}"
+
+
+def folder_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The lasting place of a job's output for one data folder, so that a
+    further run over the folder goes on from what is stored."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, f"{name}-{digest}", fresh=False)

@@ -1,28 +1,35 @@
 """Bulk load of stored catalog API responses.
 
-Response bodies are parsed with ``from_json`` against the page
-schema. Spark's partial results turn a field of the wrong JSON type into
-null without losing the rest of the object; a cut-off body or an error
-object has no ``results`` and yields nothing.
+Each response body is parsed once into a variant, which keeps the JSON type
+of every value. A field counts only with the type that the catalog declares,
+so a number given as text reads as null. A cut-off body, text after the
+object or an error object yields nothing, and neither does an object that
+names a field twice, which Spark does not parse.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.schemas import CATALOG_FIELDS, DOCUMENT_FIELDS
+from tessera.schemas import CATALOG_FIELDS
 
-PAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("page", T.IntegerType(), True),
-        T.StructField("results", T.ArrayType(CATALOG_FIELDS), True),
-    ]
-)
 API_PATH = "/discover/movie"
 
 
+def _typed(movie: str, field: T.StructField) -> Column:
+    """A field of a JSON object, or null if its JSON type is another one."""
+    value = F.try_variant_get(movie, f"$.{field.name}", "variant")
+    kind = F.schema_of_variant(value)
+    read = F.try_variant_get(movie, f"$.{field.name}", field.dataType.simpleString())
+    if isinstance(field.dataType, T.ArrayType):
+        return F.when(kind.isin("ARRAY<BIGINT>", "ARRAY<VOID>") & F.forall(read, lambda x: x.isNotNull()), read)
+    if isinstance(field.dataType, T.DoubleType):
+        return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") & (F.abs(read) < float("inf")), read)
+    return F.when(kind == field.dataType.simpleString().upper(), read)
+
+
 def ingest_catalog_pages(pages: DataFrame, first_page: int = 1, last_page: int = 5) -> DataFrame:
     """One row per movie in the ``results`` of API pages ``first_page`` to
     ``last_page``: (page_id, page, position, 14 document fields).
@@ -30,33 +37,20 @@ def ingest_catalog_pages(pages: DataFrame, first_page: int = 1, last_page: int =
     Repeated movies stay repeated. The url filter runs before the JSON
     parse, so only API bodies are parsed.
     """
-    parsed = pages.where(F.col("url").contains(API_PATH)).select(
-        "page_id", F.from_json("body", PAGE_SCHEMA, {"mode": "PERMISSIVE"}).alias("doc")
+    # The parser stops after one value, so the body is read as the only
+    # element of an array. Exploding it keeps later filters from parsing again.
+    values = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>"
     )
-    kept = parsed.where(
-        F.col("doc.page").between(first_page, last_page) & F.col("doc.results").isNotNull()
+    only = F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0))))
+    docs = pages.where(F.col("url").contains(API_PATH)).select("page_id", F.explode(only).alias("doc"))
+    page = F.try_variant_get("doc", "$.page", "bigint")
+    kept = docs.where(
+        (F.schema_of_variant(F.try_variant_get("doc", "$.page", "variant")) == "BIGINT")
+        & page.between(first_page, last_page)
     )
     return kept.select(
-        "page_id", F.col("doc.page").alias("page"), F.posexplode("doc.results").alias("position", "m")
-    ).select(
-        "page_id", "page", F.col("position").cast("int").alias("position"),
-        *[F.col(f"m.{c}").alias(c) for c in DOCUMENT_FIELDS],
-    )
-
-
-# Room for each page's results in the id space; an API page holds a few
-# dozen movies, far below it.
-PAGE_ROW_STRIDE = 1_000_000
-
-
-def with_new_row_ids(rows: DataFrame, base) -> DataFrame:
-    """Give ingested rows catalog ``row_id``s above ``base`` (the largest id
-    already stored): ``base + 1 + page_id * stride + position``.
-
-    The id depends only on the page and position, so a retried or resumed
-    load assigns the same ids; no global numbering pass is needed.
-    """
-    base_col = base if isinstance(base, F.Column) else F.lit(base)
-    return rows.withColumn(
-        "row_id", base_col + 1 + F.col("page_id") * PAGE_ROW_STRIDE + F.col("position")
-    )
+        "page_id",
+        page.cast("int").alias("page"),
+        F.posexplode(F.try_variant_get("doc", "$.results", "array<variant>")).alias("position", "movie"),
+    ).select("page_id", "page", "position", *[_typed("movie", f).alias(f.name) for f in CATALOG_FIELDS.fields])

@@ -2,18 +2,18 @@
 arrive in a folder.
 
 Every query keeps its progress in a checkpoint under the shared work
-folder, so a restart resumes where it stopped. Two patterns give
-exactly-once results without a transactional table format:
-
-* Stateless jobs write through Spark's file sink, whose commit log makes
-  each micro-batch's files visible exactly once.
-* Aggregations either keep their running totals in Spark's state store
-  (per-movie stats, monthly pay: the state is bounded by movies or by
-  employee-months) or, where a distinct count is needed, write one partial
-  aggregate per micro-batch and merge partials when read. Each batch's
-  output goes to a new folder and is recorded in an append-only index under
-  its batch id; readers take one folder per batch id, so a replayed batch
-  never counts twice.
+folder, in a place that belongs to the table folder unless one is given, so a
+restart resumes where it stopped. Three patterns give exactly-once results
+without a transactional table format:
+
+* New ratings and rows of price tables go through Spark's file sink, whose commit log
+  makes each micro-batch's files visible exactly once.
+* Aggregations keep their running totals in Spark's state store. A micro-batch
+  adds only the totals that it changed, with its batch id, and readers take the
+  newest totals of each key. A replayed batch adds equal totals again, which
+  changes nothing.
+* Movies are appended to the catalog store, leaving out pages that are stored
+  already.
 
 No watermark is set: late rows must still count in their own day or month,
 so state is kept for every key.
@@ -25,20 +25,17 @@ trigger every ``interval`` and returns the ``StreamingQuery``.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_day
 from tessera.operators import payroll as pay_ops
-from tessera.operators.joins import prepare_dimension_join
+from tessera.operators.joins import SALT, replicate_dim, salt_fact
 from tessera.operators import ratings as rt
-from tessera.schemas import DOCUMENT_FIELDS, TABLES
-from tessera.session import work_path
-from tessera.sources import api_pages, html
+from tessera.schemas import TABLES
+from tessera.session import folder_path
+from tessera.sources import api_pages, catalog_store, html
 from tessera.sources.tables import conform, read_table
 
 
@@ -66,54 +63,26 @@ def _run(writer, checkpoint: str, available_now: bool = True, interval: str = "3
     return query
 
 
-# ---- snapshots of a stateful aggregate ----------------------------------
-
-_INDEX = "batch_id long, path string, saved_at double"
-
-
-def _record(spark: SparkSession, out: str, batch_id: int, path: str) -> None:
-    spark.createDataFrame([(batch_id, path, time.time())], _INDEX).coalesce(1).write.mode("append").parquet(
-        f"{out}/_index"
-    )
+# ---- totals that change with each micro-batch ---------------------------
 
 
-def _snapshot_writer(out: str):
-    """foreachBatch sink for complete-mode output: each batch's full result
-    goes to a new folder, then is recorded in the index."""
+def _keep_totals(totals: DataFrame, out: str, available_now: bool, interval: str):
+    """Run a streaming aggregation that adds the totals changed by each
+    micro-batch to ``out``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{out}/snapshots/{batch_id}-{uuid.uuid4().hex[:8]}"
-        batch.write.parquet(path)
-        _record(batch.sparkSession, out, batch_id, path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{out}/totals")
 
-    return write
+    writer = totals.writeStream.outputMode("update").foreachBatch(write)
+    return _run(writer, f"{out}/checkpoint", available_now, interval)
 
 
-def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    index = spark.read.schema(_INDEX).parquet(f"{out}/_index")
-    row = index.orderBy(F.desc("batch_id"), F.desc("saved_at")).first()
-    return spark.read.parquet(row["path"])
-
-
-def _partial_writer(out: str, partial):
-    """foreachBatch sink for partial aggregates of each micro-batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{out}/partials/{batch_id}-{uuid.uuid4().hex[:8]}"
-        partial(batch).write.parquet(path)
-        _record(batch.sparkSession, out, batch_id, path)
-
-    return write
-
-
-def all_partials(spark: SparkSession, out: str) -> DataFrame | None:
-    """The partials of every batch, one recorded folder per batch id."""
-    index = spark.read.schema(_INDEX).parquet(f"{out}/_index")
-    newest = Window.partitionBy("batch_id").orderBy(F.desc("saved_at"))
-    # The index has one row per micro-batch, so gathering its paths is
-    # bounded by the number of batches, not by the data.
-    paths = [r["path"] for r in index.withColumn("k", F.row_number().over(newest)).where("k = 1").collect()]
-    return spark.read.parquet(*paths) if paths else None
+def newest_totals(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """The latest totals of each key."""
+    stored = spark.read.parquet(f"{out}/totals")
+    values = [c for c in stored.columns if c not in (*keys, "batch_id")]
+    newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
+    return newest.select(*keys, "newest.*")
 
 
 # ---- jobs ---------------------------------------------------------------
@@ -135,20 +104,19 @@ def movie_rating_stats(
     spark: SparkSession, folder: str, out: str | None = None, files_per_trigger: int | None = None,
     available_now: bool = True, interval: str = "30 seconds",
 ) -> DataFrame:
-    """Per-movie count and mean of non-null ratings, kept in the state store
-    and snapshotted after every micro-batch."""
-    out = out or work_path(spark, "stream_movie_rating_stats")
+    """Per-movie count and mean of non-null ratings."""
+    out = out or folder_path(spark, "stream_movie_rating_stats", folder)
     stats = table_stream(spark, folder, "ratings", files_per_trigger).groupBy("movie_id").agg(
         F.count("rating").alias("rating_count"), F.sum("rating").alias("rating_sum")
     )
-    writer = stats.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out))
-    query = _run(writer, f"{out}/checkpoint", available_now, interval)
-    if not available_now:
-        return query
-    snap = latest_snapshot(spark, out)
-    return snap.select(
-        "movie_id", "rating_count",
-        F.when(F.col("rating_count") > 0, F.col("rating_sum") / F.col("rating_count")).alias("average_rating"),
+    query = _keep_totals(stats, out, available_now, interval)
+    return movie_rating_means(spark, out) if available_now else query
+
+
+def movie_rating_means(spark: SparkSession, out: str) -> DataFrame:
+    """The stats that ``movie_rating_stats`` has stored so far."""
+    return newest_totals(spark, out, ["movie_id"]).select(
+        "movie_id", "rating_count", F.try_divide("rating_sum", "rating_count").alias("average_rating")
     )
 
 
@@ -156,72 +124,60 @@ def daily_rating_counts(
     spark: SparkSession, folder: str, out: str | None = None, files_per_trigger: int | None = None,
     available_now: bool = True, interval: str = "30 seconds",
 ) -> DataFrame:
-    """Rows and distinct users per UTC day of the event time. Each batch
-    writes (day, user, rows) partials; reading merges them, so a row that
-    arrives late still counts in its own day."""
-    out = out or work_path(spark, "stream_daily_rating_counts")
-
-    def partial(batch: DataFrame) -> DataFrame:
-        day = utc_day("epoch_s").alias("day")
-        return batch.groupBy(day, "user_id").agg(F.count(F.lit(1)).alias("n"))
-
-    stream = table_stream(spark, folder, "ratings", files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_partial_writer(out, partial))
-    query = _run(writer, f"{out}/checkpoint", available_now, interval)
+    """Rows and distinct users per UTC day of the event time, from rows per
+    day and user. A row that arrives late still counts in its own day."""
+    out = out or folder_path(spark, "stream_daily_rating_counts", folder)
+    rows = table_stream(spark, folder, "ratings", files_per_trigger)
+    per_user = rows.groupBy(utc_day("epoch_s").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    query = _keep_totals(per_user, out, available_now, interval)
     if not available_now:
         return query
-    parts = all_partials(spark, out)
-    return parts.groupBy("day").agg(
+    return newest_totals(spark, out, ["day", "user_id"]).groupBy("day").agg(
         F.sum("n").cast("bigint").alias("rating_rows"),
-        F.count_distinct("user_id").alias("distinct_users"),
+        F.count("user_id").alias("distinct_users"),
     )
 
 
 def monthly_payroll_stream(
     spark: SparkSession, folder: str, dims_folder: str | None = None, out: str | None = None,
-    max_broadcast_rows: int | None = None,
     files_per_trigger: int | None = None, available_now: bool = True, interval: str = "30 seconds",
 ) -> DataFrame:
     """Monthly pay per employee, year, month and day factor while
     attendance streams in; employees, day types and positions are static
     tables joined to the stream."""
-    out = out or work_path(spark, "stream_monthly_payroll")
+    out = out or folder_path(spark, "stream_monthly_payroll", folder)
     dims = dims_folder or folder
-    attendance = table_stream(spark, folder, "attendance", files_per_trigger)
-    # Micro-batches run without adaptive execution, so the employee join is
-    # chosen here: broadcast when the table is proven small, else salted so
-    # one employee's records spread over many tasks.
-    attendance, employees, extra = prepare_dimension_join(
-        attendance, read_table(spark, dims, "employees"), spread_by=["attendance_id"],
-        **({"max_broadcast_rows": max_broadcast_rows} if max_broadcast_rows is not None else {}),
-    )
+    # Micro-batches run without adaptive execution, which would split an
+    # employee with very many records, so the employee join is salted.
+    attendance = salt_fact(table_stream(spark, folder, "attendance", files_per_trigger), ["attendance_id"])
     daily = pay_ops.daily_payroll(
-        attendance, employees, read_table(spark, dims, "day_types"),
-        read_table(spark, dims, "positions"), keep_employee_id=True, extra_keys=extra,
+        attendance, replicate_dim(read_table(spark, dims, "employees")), read_table(spark, dims, "day_types"),
+        read_table(spark, dims, "positions"), keep_employee_id=True, extra_keys=[SALT],
     )
     monthly = pay_ops.monthly_payroll_per_employee(daily)
-    writer = monthly.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out))
-    query = _run(writer, f"{out}/checkpoint", available_now, interval)
-    return latest_snapshot(spark, out) if available_now else query
+    query = _keep_totals(monthly, out, available_now, interval)
+    if not available_now:
+        return query
+    totals = ["total_hours", "pay"]
+    keys = [c for c in monthly.columns if c not in totals]
+    return newest_totals(spark, out, keys).select(*monthly.columns)
 
 
 def catalog_ingest_stream(
     spark: SparkSession, folder: str, store: str | None = None, files_per_trigger: int | None = None,
     available_now: bool = True, interval: str = "30 seconds",
 ) -> DataFrame:
-    """Movies of API pages 1 to 5, appended to the catalog store through the
-    file sink as pages arrive; new row ids sit above the stored catalog's."""
-    store = store or work_path(spark, "stream_catalog_store")
-    # The id base is one scalar taken once when the query starts, instead of
-    # a scan of the catalog in every micro-batch.
-    base = read_table(spark, folder, "catalog").agg(F.coalesce(F.max("row_id"), F.lit(0))).first()[0]
-    rows = api_pages.ingest_catalog_pages(table_stream(spark, folder, "fetched_pages", files_per_trigger))
-    numbered = api_pages.with_new_row_ids(rows, base)
-    writer = numbered.writeStream.format("parquet").option("path", f"{store}/documents")
+    """Movies of API pages 1 to 5, appended to the catalog store as pages
+    arrive. Batch loads may add to the same store in between."""
+    store = store or folder_path(spark, "stream_catalog_store", folder)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        catalog = read_table(batch.sparkSession, folder, "catalog")
+        catalog_store.append_pages(api_pages.ingest_catalog_pages(batch), catalog, store)
+
+    writer = table_stream(spark, folder, "fetched_pages", files_per_trigger).writeStream.foreachBatch(append)
     query = _run(writer, f"{store}/checkpoint", available_now, interval)
-    if not available_now:
-        return query
-    return spark.read.parquet(f"{store}/documents").select("page_id", "page", "position", *DOCUMENT_FIELDS)
+    return catalog_store.stored_page_rows(spark, store) if available_now else query
 
 
 def price_tables_stream(
@@ -230,7 +186,7 @@ def price_tables_stream(
 ) -> DataFrame:
     """Price-index table rows appended to an output folder as pages
     arrive."""
-    out = out or work_path(spark, "stream_price_tables")
+    out = out or folder_path(spark, "stream_price_tables", folder)
     rows = html.extract_html_tables(table_stream(spark, folder, "fetched_pages", files_per_trigger), table_id)
     writer = rows.writeStream.format("parquet").option("path", f"{out}/rows")
     query = _run(writer, f"{out}/checkpoint", available_now, interval)
@@ -242,8 +198,11 @@ def new_user_ratings_stream(
     files_per_trigger: int | None = None, available_now: bool = True, interval: str = "30 seconds",
 ) -> DataFrame:
     """Valid rating submissions from users absent from the (static) rating
-    history, appended to the rated-movie store as submissions arrive."""
-    out = out or work_path(spark, "stream_new_user_ratings")
+    history, appended as they arrive to the rated-movie rows in ``out``.
+
+    These have the columns of the rated-movie table, with a null time, title
+    and genres, and the request that each came from."""
+    out = out or folder_path(spark, "stream_new_user_ratings", folder)
     ratings = read_table(spark, history_folder or folder, "ratings")
     # Known users are derived from the fixed history once and cached; the
     # distinct leaves them hash-partitioned by user_id, so each micro-batch
@@ -252,11 +211,11 @@ def new_user_ratings_stream(
         StorageLevel.MEMORY_AND_DISK
     )
     valid = rt.validate_ratings(rt.rating_submissions(table_stream(spark, folder, "submissions", files_per_trigger)))
-    fresh = valid.where(F.col("status") == "valid").join(known, "user_id", "left_anti").select(
-        "request_id", "user_id", "movie_id", "rating"
-    )
-    writer = fresh.writeStream.format("parquet").option("path", f"{out}/rows")
+    fresh = valid.where(F.col("status") == "valid").join(known, "user_id", "left_anti")
+    rows = fresh.select(*rt.untitled_ratings(), "request_id")
+    writer = rows.writeStream.format("parquet").option("path", f"{out}/rated_movies")
     query = _run(writer, f"{out}/checkpoint", available_now, interval)
-    if available_now:
-        known.unpersist()
-    return spark.read.parquet(f"{out}/rows") if available_now else query
+    if not available_now:
+        return query
+    known.unpersist()
+    return spark.read.parquet(f"{out}/rated_movies").select("request_id", "user_id", "movie_id", "rating")

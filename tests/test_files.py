@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import files as jobs
-from tessera.sources import api_pages, html, records
+from tessera.sources import api_pages, catalog_store, html, records
 from tests.compare import assert_same
 
 CASES = [
@@ -58,6 +58,14 @@ def test_table_rules():
     assert got == [(1, 0, ["Kỳ", "Tháng 1"]), (1, 1, ["0,85", "-"]), (1, 2, []), (1, 3, ["a", "b"])]
 
 
+def test_matching_tables_inside_others_are_found():
+    inner = "<table id='t'><thead><tr><th>in<tbody><tr><td>1</table>"
+    outer = f"<table id='t'><thead><tr><th>out</th></tr></thead><tbody><tr><td>{inner}</td><td>2</td></tr></tbody></table>"
+    assert html.page_tables(outer, "t") == [
+        (0, 0, ["out"]), (0, 1, ["in1", "1", "2"]), (0, 2, []), (0, 3, ["1"]), (1, 0, ["in"]), (1, 1, ["1"])]
+    assert html.page_tables(f"<table id='x'>{inner}", "t") == [(0, 0, ["in"]), (0, 1, ["1"])]
+
+
 CARD_PAGE = """<html><head><script>var x = "<div class='lister-item mode-advanced'>";</script></head><body>
 <div class="lister-item mode-advanced"><h3><a href="/t/1/"> The  Film </a>
 <span class="lister-item-year text-muted">(I) (2019)</span></h3>
@@ -121,12 +129,36 @@ def test_ingest_rules_and_rerun(spark, sf_dir):
         (1, 0, 5, "Café", None), (1, 1, 6, None, None)]
     catalog = spark.read.parquet(os.path.join(sf_dir, "catalog.parquet")).select("row_id")
     store = tempfile.mkdtemp(prefix="store-") + "/s"
-    ing = api_pages.ingest_catalog_pages(pages)
-    first = jobs.append_pages_to_store(spark, ing, catalog, store).count()
-    again = jobs.append_pages_to_store(spark, ing, catalog, store).count()
-    stored = spark.read.parquet(store + "/documents")
-    assert (first, again, stored.count()) == (2, 0, 2)
-    assert stored.select("row_id").distinct().count() == 2
+    for _ in range(2):
+        catalog_store.append_pages(api_pages.ingest_catalog_pages(pages), catalog, store)
+        stored = catalog_store.stored_documents(spark, store)
+        assert stored.count() == stored.select("row_id").distinct().count() == 2
+
+
+def test_ingest_keeps_only_values_of_the_declared_type(spark):
+    # Made-up API responses.
+    url = "https://x/3/discover/movie"
+    movies = ('[{"title":123,"popularity":"NaN","overview":{"a":1},"vote_count":2.0,"genre_ids":[1,"2"]},'
+              '{"title":"T","popularity":3,"adult":"true","vote_count":4,"genre_ids":[]},'
+              '{"popularity":1e400,"vote_average":7.25,"video":false,"id":9223372036854775808,"genre_ids":[null]}, 5]')
+    good = f'{{"page":1,"results":{movies}}}'
+    bodies = [good, good + " trailing", good + good, f"{good},{good}", f"[{good}]", good.replace(":1,", ':"1",', 1), "", None]
+    pages = spark.createDataFrame([(i, url, b) for i, b in enumerate(bodies)], "page_id long, url string, body string")
+    rows = api_pages.ingest_catalog_pages(pages).orderBy("page_id", "position").collect()
+    got = [{k: v for k, v in r.asDict().items() if v is not None} for r in rows]
+    page = {"page_id": 0, "page": 1}
+    assert got == [
+        {**page, "position": 0},
+        {**page, "position": 1, "title": "T", "popularity": 3.0, "vote_count": 4, "genre_ids": []},
+        {**page, "position": 2, "vote_average": 7.25, "video": False},
+        {**page, "position": 3},
+    ]
+
+
+def test_each_body_is_parsed_once(spark, sf_dir):
+    pages = spark.read.parquet(os.path.join(sf_dir, "fetched_pages.parquet"))
+    plan = api_pages.ingest_catalog_pages(pages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.count("parseJson") == 1
 
 
 def test_genre_report_after_ingest_counts_elements(spark, sf_dir):

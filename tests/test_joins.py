@@ -1,6 +1,3 @@
-import contextlib
-import io
-
 from pyspark.sql import functions as F
 
 from tessera.operators import joins
@@ -11,20 +8,8 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     fact = spark.range(2000).select(F.col("id").alias("row"), F.when(F.col("id") % 10 < 8, 1).otherwise(F.col("id") % 7).alias("k"))
     dim = spark.range(7).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
     want = sorted(tuple(r) for r in fact.join(dim, "k").collect())
-    f, d, extra = joins.prepare_dimension_join(fact, dim, spread_by=["row"], buckets=8, max_broadcast_rows=0)
-    assert extra == [joins.SALT]
-    got = sorted(tuple(r) for r in f.join(d, ["k"] + extra).drop(joins.SALT).select("k", "row", "v").collect())
+    f, d = joins.salt_fact(fact, ["row"], buckets=8), joins.replicate_dim(dim, buckets=8)
+    got = sorted(tuple(r) for r in f.join(d, ["k", joins.SALT]).drop(joins.SALT).select("k", "row", "v").collect())
     assert got == want
     salts = f.where("k = 1").groupBy(joins.SALT).count().collect()
     assert len(salts) == 8
-
-
-def test_small_dimension_is_broadcast(spark):
-    fact = spark.range(10).withColumnRenamed("id", "k")
-    dim = spark.range(3).withColumnRenamed("id", "k")
-    f, d, extra = joins.prepare_dimension_join(fact, dim, spread_by=["k"])
-    assert extra == []
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        f.join(d, "k").explain()
-    assert "BroadcastHashJoin" in out.getvalue()

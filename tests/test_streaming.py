@@ -5,6 +5,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as rt
@@ -108,10 +109,10 @@ def test_running_query_keeps_stats_current(spark, small_dir):
     query = jobs.movie_rating_stats(spark, folder, out, available_now=False, interval="1 second")
     try:
         query.processAllAvailable()
-        after_first = jobs.latest_snapshot(spark, out).agg(F.sum("rating_count")).first()[0]
+        after_first = jobs.movie_rating_means(spark, out).agg(F.sum("rating_count")).first()[0]
         _arrive(second)
         query.processAllAvailable()
-        after_both = jobs.latest_snapshot(spark, out).agg(F.sum("rating_count")).first()[0]
+        after_both = jobs.movie_rating_means(spark, out).agg(F.sum("rating_count")).first()[0]
     finally:
         query.stop()
     total = spark.read.parquet(os.path.join(small_dir, "ratings.parquet")).where("rating IS NOT NULL").count()
@@ -134,15 +135,43 @@ def test_page_streams_restart_write_each_page_once(spark, small_dir):
     assert rows_of_spark(price_rows) == rows_of_spark(files.export_price_index_tables(spark, small_dir))
 
 
-def test_salted_employee_join_gives_the_same_pay(spark, small_dir):
-    # A zero row bound forces the salted path.
-    got = jobs.monthly_payroll_stream(spark, small_dir, max_broadcast_rows=0)
-    assert rows_of_spark(got) == rows_of_spark(payroll.monthly_payroll_per_employee(spark, small_dir))
+def test_stream_and_batch_loads_share_a_store(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    first, second, third = _split_table(spark, small_dir, "fetched_pages", folder, 3)
+    catalog = spark.read.parquet(os.path.join(small_dir, "catalog.parquet"))
+    catalog.write.parquet(f"{folder}/catalog.parquet")
+    store = tempfile.mkdtemp(prefix="stream-") + "/store"
+    _arrive(first)
+    jobs.catalog_ingest_stream(spark, folder, store)
+    _arrive(second)
+    os.mkdir(f"{folder}/batch")
+    catalog.withColumn("row_id", F.col("row_id") + 1_000_100).write.parquet(f"{folder}/batch/catalog.parquet")
+    shutil.copyfile(second[1], f"{folder}/batch/fetched_pages.parquet")
+    files.ingest_catalog_pages(spark, f"{folder}/batch", store)
+    _arrive(third)
+    got = jobs.catalog_ingest_stream(spark, folder, store)
+    assert rows_of_spark(got) == rows_of_spark(files.ingest_catalog_pages(spark, small_dir))
+    ids = spark.read.parquet(f"{store}/documents").unionByName(catalog, allowMissingColumns=True).select("row_id")
+    assert ids.distinct().count() == ids.count()
+
+
+STREAMS = {
+    jobs.movie_rating_stats: ["ratings"],
+    jobs.daily_rating_counts: ["ratings"],
+    jobs.monthly_payroll_stream: ["attendance", "employees", "day_types", "positions"],
+    jobs.catalog_ingest_stream: ["fetched_pages", "catalog"],
+    jobs.price_tables_stream: ["fetched_pages"],
+    jobs.new_user_ratings_stream: ["submissions", "ratings"],
+}
 
 
-def test_tables_stored_as_folders_are_read(spark, small_dir):
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_streams_read_folders_and_resume_by_themselves(spark, small_dir, job):
     folder = tempfile.mkdtemp(prefix="folders-")
-    stored = spark.read.parquet(os.path.join(small_dir, "ratings.parquet"))
-    stored.repartition(3).write.parquet(f"{folder}/ratings.parquet")
-    for job in (jobs.daily_rating_counts, jobs.movie_rating_stats):
-        assert rows_of_spark(job(spark, folder)) == rows_of_spark(job(spark, small_dir))
+    for name in STREAMS[job]:
+        stored = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        stored.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    want = rows_of_spark(job(spark, small_dir))
+    assert want
+    assert rows_of_spark(job(spark, folder)) == want
+    assert rows_of_spark(job(spark, folder)) == want
