@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding that reuses chunks shared by documents.
 
 A rolling hash cuts texts into content-defined chunks, so documents that share
-a passage share its chunks. A task encodes and decodes each chunk once and
-looks it up afterwards. A cut can fall anywhere, also inside a word, where
+a passage share its chunks. A Python process encodes and decodes each chunk
+once and looks it up afterwards, also in later tasks. A cut can fall anywhere, also inside a word, where
 the pieces on both sides are not those of the whole text. Each join is
 therefore repaired: the text around the cut is encoded anew, widened on both
 sides up to the white space where the encoding of the whole text and those of
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 from struct import pack
 
@@ -25,7 +26,7 @@ from tessera.llm.hashing import chunk_ends, utf8
 
 #: Chunk sizes in bytes.
 LEAST, NORMAL, MOST = 64, 256, 2_048
-#: Entries that a task keeps of each kind before it starts anew.
+#: Entries that a process keeps of each kind before it starts anew.
 KEPT_CHUNKS, KEPT_WORDS = 50_000, 500_000
 #: Characters of text that a task encodes before it hands the rows on.
 _CHARS = 4_000_000
@@ -104,6 +105,12 @@ class ChunkEncoder:
         return [(b"".join([f[0] for f in row]), " ".join([f[1] for f in row if f[1]])) for row in found]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> ChunkEncoder:
+    """The encoder of this Python process, which its later tasks use again."""
+    return ChunkEncoder(definition)
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``docs`` with ``ids`` (packed as little-endian unsigned 32-bit integers)
     and ``decoded``, each replaced if there is one.
@@ -115,7 +122,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = ChunkEncoder(definition)
+        encoder = _encoder(definition)
         for batch in batches:
             part = batch.str.len().cumsum() // _CHARS
             for _, texts in batch.groupby(part.to_numpy()):
