@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import work_path
 
 #: A repeated run is removed from this many words on.
 LEAST_WORDS = 50
@@ -30,32 +30,40 @@ def _name(*parts: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """key, pos, number and place (order in the document and of all lines),
-    words and name (a, b) of each line that has a word."""
+    """key, doc_id, number, pos, words and name (a, b) of each line that has a word."""
     lines = F.transform(F.split("text", "\n"), lambda line, pos: F.struct(pos.alias("pos"), line.alias("line")))
     full = docs.select("doc_id", "key", F.posexplode(F.filter(lines, lambda x: x["line"].rlike(_WORD))).alias("number", "x"))
-    order = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit((1 << 63) - 1).cast("decimal(20,0)"))
     return full.select(
         "key",
+        "doc_id",
         "number",
         "x.pos",
-        (order * F.lit(1 << 31).cast("decimal(10,0)") + F.col("number")).alias("place"),
         F.regexp_count("x.line", F.lit(_WORD)).alias("words"),
         _name(F.col("x.line")).alias("name"),
-    ).select("*", "name.*")
+    ).select("key", "doc_id", "number", "pos", "words", "name.*")
 
 
 def _repeated_lines(lines: DataFrame) -> DataFrame:
-    """The lines that occur more than once, with ``stretch``: equal for lines
-    of a document with no other line between them. A repeated run lies in one
-    stretch. Rows that repeat a document give its lines once."""
-    met = lines.groupBy("a", "b").agg(F.min("place").alias("kept"), F.max("place").alias("latest"))
-    again = lines.join(met.where("kept < latest"), ["a", "b"], "left_semi").drop("a", "b")
+    """The lines that occur more than once, with ``place`` (order in all
+    documents) and ``stretch``: equal for lines of a document with no other line
+    between them. A repeated run lies in one stretch. Rows that repeat a document
+    give its lines once."""
+    met = lines.groupBy("a", "b").count().where("count > 1")
+    again = lines.join(met, ["a", "b"], "left_semi")
+    document = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit((1 << 63) - 1).cast("decimal(20,0)"))
     order = Window.partitionBy("key").orderBy("number")
     return (
         again.repartition("key")
         .dropDuplicates(["key", "number"])
-        .withColumn("stretch", F.col("number") - F.row_number().over(order))
+        .select(
+            "key",
+            "number",
+            "pos",
+            (document * F.lit(1 << 31).cast("decimal(10,0)") + F.col("number")).alias("place"),
+            "words",
+            F.struct("a", "b").alias("name"),
+            (F.col("number") - F.row_number().over(order)).alias("stretch"),
+        )
     )
 
 
@@ -114,8 +122,9 @@ def _runs(lines: DataFrame, least_words: int) -> DataFrame:
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """key, first and last line of the later copies of repeated runs."""
-    checkpoint_root(docs.sparkSession)
-    runs = _runs(_repeated_lines(_lines(docs).checkpoint()), least_words).select("key", "place", "first", "last", "name.a", "name.b")
+    stored = work_path(docs.sparkSession, "lines")
+    _lines(docs).write.parquet(stored)
+    runs = _runs(_repeated_lines(docs.sparkSession.read.parquet(stored)), least_words).select("key", "place", "first", "last", "name.a", "name.b")
     intervals = runs.groupBy("a", "b").agg(F.min("place").alias("kept"), F.max("place").alias("latest"))
     return runs.join(intervals.where("kept < latest"), ["a", "b"]).where("place > kept").select("key", "first", "last")
 
