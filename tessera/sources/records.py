@@ -1,11 +1,10 @@
 """Labelled text records: ``Label: value`` lines, one per label, each
 record closed by a ``---`` line.
 
-Writing builds each record with native string functions. Reading takes
-each file whole (files are bounded by the writer), splits it into records
-with a regular expression, and numbers records across files in file-name
-order through a small per-file count, so no step sorts all records in one
-task.
+Writing builds each record with native string functions. Reading takes the
+closing line as the separator of rows, so a large file spreads over many tasks,
+and numbers records in file order through a count per part of a file, so no
+step sorts all records in one task.
 """
 
 from __future__ import annotations
@@ -13,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 SEPARATOR = "---"
-# Each file is read back as one row, so files stay small: at a few hundred
-# bytes per record this keeps a file, and so a row, near 20-50 MB.
-MAX_RECORDS_PER_FILE = 100_000
 
 
 def kv_record(values: list[tuple[str, str]], newline: str = "\n") -> F.Column:
@@ -44,7 +42,6 @@ def write_kv_records(df: DataFrame, path: str, order: list[str], newline: str =
         .orderBy(*order)
         .select(body.alias("value"))
         .write.option("lineSep", newline)
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .text(path)
     )
 
@@ -53,32 +50,36 @@ def _starts_with(prefix: str):
     return lambda line: line.startswith(prefix)
 
 
-def read_kv_records(spark: SparkSession, path: str, labels: list[tuple[str, str]]) -> DataFrame:
+def read_kv_records(
+    spark: SparkSession, path: str, labels: list[tuple[str, str]], newline: str = "\n"
+) -> DataFrame:
     """Read records back, one column per (label, column) pair, with a
     0-based ``record_no`` in file order.
 
     Lines split at their first ``": "``; lines without one are ignored;
     when a label repeats in a record the last value wins; records with no
     label line are skipped; a last record without its ``---`` still counts.
-    CRLF files read the same as LF files.
+    LF and CRLF files read the same, but only files whose line end is
+    ``newline`` spread over several tasks; others are read as one row each.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value")
-    )
-    pieces = F.split(F.col("value"), rf"(?md)^{SEPARATOR}\r?$")
-    records = F.filter(pieces, lambda p: p.contains(": "))
-    per_file = files.select("file", F.posexplode(records).alias("idx", "text"))
-    counts = per_file.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
-    # One row per file: a running sum over the file list gives each file's
-    # first record number.
-    offsets = counts.select(
-        "file",
-        (F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("offset"),
+    checkpoint_root(spark)
+    parts = spark.read.text(path, lineSep=newline + SEPARATOR + newline).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.explode(F.split("value", rf"(?md)^{SEPARATOR}\r?$")).alias("text"),
     )
-    numbered = per_file.join(offsets, "file").withColumn("lines", F.split("text", r"\r?\n"))
+    # Ids rise by one from record to record of a part, once those to skip are gone.
+    found = parts.where(F.col("text").contains(": ")).withColumn("at", F.monotonically_increasing_id())
     cols = []
     for label, col in labels:
         prefix = f"{label}: "
         hit = F.try_element_at(F.filter("lines", _starts_with(prefix)), F.lit(-1))
         cols.append(F.substring(hit, len(prefix) + 1, 1 << 30).alias(col))
-    return numbered.select((F.col("offset") + F.col("idx")).cast("bigint").alias("record_no"), *cols)
+    rows = found.withColumn("lines", F.split("text", r"\r?\n")).select("file", "part", "at", *cols).checkpoint()
+    counts = rows.groupBy("file", "part").agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    # One row per part: a running sum over the parts gives the number of each one's first record.
+    before = F.sum("n").over(Window.orderBy("file", "part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
+    offsets = counts.select("file", "part", (before - F.col("first")).alias("offset"))
+    return rows.join(offsets, ["file", "part"]).select(
+        (F.col("offset") + F.col("at")).cast("bigint").alias("record_no"), *[col for _, col in labels]
+    )

@@ -114,6 +114,20 @@ def test_record_reader_rules(spark):
     assert sorted(tuple(r) for r in got.collect()) == [(0, "A: B", "(2001)", None), (1, "C", None, "5")]
 
 
+def test_large_record_file_is_read_by_several_tasks_in_order(spark):
+    path = tempfile.mkdtemp(prefix="kv-")
+    with open(os.path.join(path, "part-00000.txt"), "w", encoding="utf-8", newline="") as f:
+        f.writelines(f"Title: film {i}\n---\n" + "---\n" * (i % 7 == 0) for i in range(5000))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        got = records.read_kv_records(spark, path, [("Title", "title")])
+        assert spark.read.text(path).rdd.getNumPartitions() > 5
+        assert sorted(tuple(r) for r in got.collect()) == [(i, f"film {i}") for i in range(5000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_ingest_rules_and_rerun(spark, sf_dir):
     # Made-up API responses: a good page, a cut-off body, an error object,
     # page 6, and a movie with popularity as text and escaped letters.
