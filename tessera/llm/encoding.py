@@ -26,10 +26,12 @@ from tessera.llm.hashing import chunk_ends, utf8
 
 #: Chunk sizes in bytes.
 LEAST, NORMAL, MOST = 64, 256, 2_048
-#: Entries that a process keeps of each kind before it starts anew.
-KEPT_CHUNKS, KEPT_WORDS = 50_000, 500_000
+#: Chunks that a process keeps before it starts anew, and words that it keeps
+#: before it forgets those that the texts at hand don't use.
+KEPT_CHUNKS, KEPT_WORDS = 20_000, 100_000
+_SPELLED = 10_000  # words given to the tokenizer at a time
 #: Characters of text that a task encodes before it hands the rows on.
-_CHARS = 4_000_000
+_CHARS = 2_000_000
 _LETTERS = frozenset(b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -53,17 +55,19 @@ class ChunkEncoder:
     def _spell(self, words: set[bytes]) -> None:
         """Encode and decode words that are not known yet."""
         if len(self.words) > KEPT_WORDS:
-            self.words.clear()
+            self.words = {w: self.words[w] for w in words if w in self.words}
         new = [w for w in words if w not in self.words]
         # A comma or full stop after a letter is always a piece of its own.
         ended = [w for w in new if len(w) > 1 and w[-1] in b".," and w[-2] in _LETTERS]
         plain = {w[:-1] for w in ended}.union((b".", b","), set(new).difference(ended))
         plain = [w for w in plain if w not in self.words]
-        texts = [w.decode("utf-8", "surrogatepass") for w in plain]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        for word, own, text in zip(plain, ids, decoded):
-            self.words[word] = pack(f"<{len(own)}I", *own), text
+        for start in range(0, len(plain), _SPELLED):
+            part = plain[start : start + _SPELLED]
+            texts = [w.decode("utf-8", "surrogatepass") for w in part]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+            for word, own, text in zip(part, ids, decoded):
+                self.words[word] = pack(f"<{len(own)}I", *own), text
         for word in ended:
             (a, b), (c, d) = self.words[word[:-1]], self.words[word[-1:]]
             self.words[word] = a + c, f"{b} {d}"
