@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tessera.llm.encoding import encode_documents
 from tessera.llm.jobs import GOOD, tokenizer_file
-from tessera.llm.line_runs import remove_repeated_lines
 from tessera.llm.mixing import mix_documents
 from tessera.llm.near_duplicates import drop_near_duplicates
+from tessera.llm.passages import remove_repeated_passages
 from tessera.llm.quality import score_quality
 from tessera.session import work_path
 from tessera.sources.tables import read_table
@@ -29,7 +29,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove later copies of passages, and documents of which nothing is left."""
-    cleaned = remove_repeated_lines(docs).where("removed_lines = 0 or trim(text) != ''")
+    cleaned = remove_repeated_passages(docs).where("removed_lines = 0 or trim(text) != ''")
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 

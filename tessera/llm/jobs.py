@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import encoding, fingerprints, languages, line_runs, mixing, near_duplicates, neighbours, quality
-from tessera.llm import secret_scan, urls
+from tessera.llm import encoding, fingerprints, languages, mixing, near_duplicates, neighbours, passages
+from tessera.llm import quality, secret_scan, urls
 from tessera.sources.tables import read_table
 
 #: The mildest score at which a document counts as good.
@@ -60,7 +60,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the later copies of repeated passages."""
-    cleaned = line_runs.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    cleaned = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "removed_lines")
 
 
