@@ -21,14 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import utf8
+from tessera.session import work_path
 
 ORDER = 4
 #: Documents of each language that the trees are counted on, at most.
 MAX_DOCUMENTS = 1_500
-#: Runs of ORDER + 1 bytes that leave the cluster, the most frequent ones.
-MAX_RUNS = 400_000
-#: Code lengths kept for all languages together; sets how many contexts are.
-TABLE_SIZE = 4_000_000
+#: Contexts that each language adds to the trees, its own most frequent ones.
+MAX_CONTEXTS = 5_000
 _SLICE = 1 << 20  # bytes scored at a time
 _LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -40,13 +39,19 @@ class ContextTrees:
     """Context trees of all languages over one set of contexts.
 
     ``symbols`` numbers the bytes, ``longer[context, symbol]`` is the context
-    one byte longer to the left (0: none), ``bits[context, symbol]`` the code
-    length in each language. Context 1 is the empty one.
+    one byte longer to the left (0: none) and ``shorter[context]`` the one a byte
+    shorter. Context 1 is the empty one. ``bits[cells[context, symbol]]`` is the
+    code length in each language. Cell 0 stands for a byte that no language has
+    seen in the context; it costs ``escapes[context]`` and what it costs in the
+    shorter one.
     """
 
     languages: list[str]
     symbols: np.ndarray
     longer: np.ndarray
+    shorter: np.ndarray
+    cells: np.ndarray
+    escapes: np.ndarray
     bits: np.ndarray
 
     def code_lengths(self, text: str) -> np.ndarray:
@@ -60,7 +65,14 @@ class ContextTrees:
                 at = np.concatenate([np.zeros(back, np.int32), self.longer[at[back:], part[:-back]]])
                 best = np.where(at > 0, at, best)
             skip = min(start, ORDER)
-            total += self.bits[best[skip:], part[skip:]].sum(axis=0, dtype=np.float64)
+            best, part = best[skip:], part[skip:]
+            while len(part):
+                cells = self.cells[best, part]
+                total += self.bits[cells].sum(axis=0, dtype=np.float64)
+                unseen = np.flatnonzero(cells == 0)
+                best, part = best[unseen], part[unseen]
+                total += self.escapes[best].sum(axis=0, dtype=np.float64)
+                best = self.shorter[best]
         return total
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -73,47 +85,62 @@ class ContextTrees:
 
 
 def build_trees(runs: pd.DataFrame) -> ContextTrees:
-    """Trees from counts ``n`` of byte runs (``run``: ORDER + 1 bytes as one
-    integer, the last one lowest) in each ``lang``."""
+    """Trees from counts ``n`` of byte runs (``run``: a context and the byte after
+    it as one integer, the last one lowest) in each ``lang``. Contexts have
+    ``size`` bytes, or ORDER without that column."""
     languages = sorted(runs["lang"].unique())
     lang = np.searchsorted(np.array(languages, dtype=object), runs["lang"].to_numpy()) if languages else np.zeros(0, int)
     run, n = runs["run"].to_numpy(np.int64), runs["n"].to_numpy(np.float64)
+    size = runs["size"].to_numpy() if "size" in runs else np.full(len(run), ORDER)
     seen = np.unique(run & 255)
     symbols = np.zeros(256, dtype=np.int32)  # 0: a byte never seen
     symbols[seen] = np.arange(1, len(seen) + 1)
     width, count = len(seen) + 1, max(1, len(languages))
-    # The most frequent contexts; a context's shorter forms are at least as frequent.
-    found = []
-    for order in range(1, ORDER + 1):
-        contexts, where = np.unique((run >> 8) & ((1 << 8 * order) - 1), return_inverse=True)
-        found += [(-total, order, int(c)) for c, total in zip(contexts, np.bincount(where, n))]
-    kept = sorted(found)[: max(256, TABLE_SIZE // (width * count))]
-    number = {(0, 0): 1} | {(order, c): i for i, (_, order, c) in enumerate(sorted(kept, key=lambda k: k[1:]), 2)}
-    longer = np.zeros((len(number) + 1, width), dtype=np.int32)
-    bits = np.full((len(number) + 1, width, count), 8.0, dtype=np.float32)
-    for order in range(ORDER + 1):
-        mask = (1 << 8 * order) - 1
-        own = sorted((c, i) for (o, c), i in number.items() if o == order)
-        if not own:
-            continue
-        contexts, places = (np.array(x, dtype=np.int64) for x in zip(*own))
-        at = np.minimum(np.searchsorted(contexts, (run >> 8) & mask), len(contexts) - 1)
-        known = contexts[at] == (run >> 8) & mask
-        table = np.zeros((len(contexts), width, count))
-        np.add.at(table, (at[known], symbols[run[known] & 255], lang[known]), n[known])
-        shorter = np.full((len(contexts), width, count), 8.0)
+    contexts = [np.zeros(1, np.int64)]
+    contexts += [np.unique((run[size >= k] >> 8) & ((1 << 8 * k) - 1)) for k in range(1, ORDER + 1)]
+    starts = np.cumsum([1] + [len(c) for c in contexts])
+    longer, cells = (np.zeros((starts[-1], width), dtype=np.int32) for _ in range(2))
+    shorter = np.ones(starts[-1], dtype=np.int32)
+    escapes = np.zeros((starts[-1], count), dtype=np.float32)
+    bits = np.zeros((1, count), dtype=np.float32)
+    for order, own in enumerate(contexts):
+        mask, used = (1 << 8 * order) - 1, size >= order
+        pairs = np.searchsorted(own, (run[used] >> 8) & mask) * width + symbols[run[used] & 255]
+        # The empty context knows every byte.
+        known = np.unique(pairs) if order else np.arange(width)
+        table = np.zeros((len(known), count))
+        np.add.at(table, (np.searchsorted(known, pairs), lang[used]), n[used])
+        at, symbol = known // width, known % width
+        places = np.arange(starts[order], starts[order + 1])
+        total, kinds = np.zeros((2, len(own), count))
+        np.add.at(total, at, table)
+        np.add.at(kinds, at, table > 0)
+        whole = np.maximum(total + kinds, 1)
+        escape = -np.log2(np.where(kinds > 0, kinds / whole, 1))
+        below = 8.0
         if order:
-            parents = np.array([number.get((order - 1, int(c) & (mask >> 8)), 1) for c in contexts])
-            shorter = bits[parents]
-            first = symbols[contexts >> 8 * (order - 1)]
+            shorter[places] = starts[order - 1] + np.searchsorted(contexts[order - 1], own & (mask >> 8))
+            first = symbols[own >> 8 * (order - 1)]
             linked = first > 0
-            longer[parents[linked], first[linked]] = places[linked]
-        total, kinds = table.sum(axis=1, keepdims=True), (table > 0).sum(axis=1, keepdims=True)
-        whole = np.maximum(total + kinds, 1)
-        escaped = shorter - np.log2(np.maximum(kinds, 1) / whole)
-        length = np.where(table > 0, -np.log2(np.maximum(table, 1) / whole), escaped)
-        bits[places] = np.where(total > 0, length, shorter)
-    return ContextTrees(languages, symbols, longer, bits)
+            longer[shorter[places][linked], first[linked]] = places[linked]
+            below = bits[cells[shorter[places][at], symbol]]
+        length = np.where(table > 0, -np.log2(np.maximum(table, 1) / whole[at]), escape[at] + below)
+        cells[places[at], symbol] = np.arange(len(bits), len(bits) + len(known))
+        escapes[places] = escape
+        bits = np.concatenate([bits, length.astype(np.float32)])
+    return ContextTrees(languages, symbols, longer, shorter, cells, escapes, bits)
+
+
+def _frequent_contexts(counts: DataFrame, max_contexts: int) -> list[np.ndarray]:
+    """By length, the contexts that are among the most frequent of any language.
+    The shorter forms of a context are at least as frequent, so they are there too."""
+    context = lambda size: F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * size) - 1))
+    forms = F.array(*[F.struct(F.lit(k).alias("size"), context(k).alias("context")) for k in range(1, ORDER + 1)])
+    totals = counts.select("lang", "n", F.inline(forms)).groupBy("lang", "size", "context").agg(F.sum("n").alias("n"))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "size", "context")
+    kept = totals.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_contexts)
+    found = kept.select("size", "context").distinct().toPandas()
+    return [found["context"][found["size"] == k].to_numpy(np.int64) for k in range(ORDER + 1)]
 
 
 def train_languages(docs: DataFrame, learn: Column | None = None, max_documents: int = MAX_DOCUMENTS) -> ContextTrees:
@@ -138,8 +165,21 @@ def train_languages(docs: DataFrame, learn: Column | None = None, max_documents:
 
     # The ids are bounded by max_documents for each language.
     sample = known.join(F.broadcast(ids), ["doc_id", "lang"]).mapInPandas(count, "lang string, run bigint, n bigint")
-    counts = sample.groupBy("lang", "run").agg(F.sum("n").alias("n"))
-    return build_trees(counts.orderBy(F.desc("n"), "lang", "run").limit(MAX_RUNS).toPandas())
+    stored = work_path(docs.sparkSession, "byte-runs")
+    sample.groupBy("lang", "run").agg(F.sum("n").alias("n")).write.parquet(stored)
+    counts = docs.sparkSession.read.parquet(stored)
+    contexts = _frequent_contexts(counts, MAX_CONTEXTS)
+
+    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Cut each run to its longest context in the trees."""
+        for batch in batches:
+            run, size = batch["run"].to_numpy(), np.zeros(len(batch), dtype=np.int64)
+            for k in range(1, ORDER + 1):
+                size[np.isin((run >> 8) & ((1 << 8 * k) - 1), contexts[k])] = k
+            yield batch.assign(size=size, run=run & ((1 << 8 * (size + 1)) - 1))[["lang", "size", "run", "n"]]
+
+    cut = counts.mapInPandas(shorten, "lang string, size bigint, run bigint, n bigint")
+    return build_trees(cut.groupBy("lang", "size", "run").agg(F.sum("n").alias("n")).toPandas())
 
 
 def predict_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:

@@ -1,6 +1,7 @@
 """Held-out accuracy of the models that the library trains."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,16 @@ def test_language_on_held_out_documents(spark, sf_dir):
     assert sum(r["lang"] == r["lang_pred"] for r in rows) > 0.98 * len(rows)
 
 
+def test_language_with_few_documents_beside_a_rich_one(spark):
+    draw = random.Random(3)
+    rich = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=60_000)) for _ in range(10)]
+    docs = documents(spark, rich + ["zu zo zuzo ozu"], lang=["a"] * 10 + ["z"])
+    trees = languages.train_languages(docs)
+    assert trees.languages == ["a", "z"]
+    assert trees.predict("zuzo zo ozu zu")[0] == "z"
+    assert trees.predict(rich[0][:200])[0] == "a"
+
+
 def test_odd_texts_and_tables(spark):
     docs = documents(spark, ODD_TEXTS, lang=["a", None, "a", "b", "b", "a", "b", "a", None, "b"])
     labels = spark.createDataFrame([(3, 1), (6, 0), (3, 1), (4, None), (99, 0), (None, 1)], "doc_id long, quality int")
