@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import encoding, fingerprints, languages, mixing, near_duplicates, neighbours, passages
-from tessera.llm import quality, secret_scan, urls
+from tessera.llm import encoding, fingerprints, infilling, languages, mixing, near_duplicates, neighbours, passages
+from tessera.llm import personal_data_scan, quality, secret_scan, urls
 from tessera.sources.tables import read_table
 
 #: The mildest score at which a document counts as good.
@@ -93,3 +93,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_components(
         read_table(spark, data_dir, "documents"), words=3, percent=85
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in all documents."""
+    found = personal_data_scan.find_personal_data(read_table(spark, data_dir, "documents"))
+    return personal_data_scan.personal_data_digests(found)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cuts and digests of the fill-in-the-middle example made of each document."""
+    return infilling.infilling_digests(infilling.infilling_examples(read_table(spark, data_dir, "documents")))
