@@ -14,11 +14,11 @@ from tessera.functions.numbers import (
     truthy,
 )
 from tessera.functions.payroll import PayRules, overtime_hours, overtime_pay, paid_hours, pay
-from tessera.functions.text import clean_text, strip_parens, strip_ws
+from tessera.functions.text import clean_text, composed, folded, strip_parens, strip_ws
 
 __all__ = [
-    "PayRules", "clean_text", "decimal_value", "epoch_to_timestamp", "event_time",
-    "hours_value", "id_list", "id_list_is_valid", "int_text", "integer_value",
+    "PayRules", "clean_text", "composed", "decimal_value", "epoch_to_timestamp", "event_time",
+    "folded", "hours_value", "id_list", "id_list_is_valid", "int_text", "integer_value",
     "number_or", "number_value", "overtime_hours", "overtime_pay", "paid_hours", "parse_ymd",
     "pay", "strip_parens", "strip_ws", "truncated_or", "truthy",
 ]

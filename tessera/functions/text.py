@@ -19,6 +19,19 @@ def strip_ws(c) -> Column:
     return F.regexp_replace(_col(c), _EDGE_WS, "")
 
 
+def composed(c) -> Column:
+    """Text with each letter and its accents as one character where there is
+    one (Unicode form NFC), so that equally looking texts are equal."""
+    text = _col(c)
+    return F.when(text.isNotNull(), F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False)))
+
+
+def folded(c) -> Column:
+    """Text for comparisons that ignore case, Unicode form and spacing: composed,
+    lower-cased, without outer white space and with single spaces inside."""
+    return F.regexp_replace(strip_ws(F.lower(composed(c))), r"(?U)\s+", " ")
+
+
 def clean_text(c, missing: str = "N/A") -> Column:
     """Trimmed text, or ``missing`` when absent."""
     return F.coalesce(strip_ws(c), F.lit(missing))

@@ -15,9 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import epoch_to_timestamp, event_time, int_text
+from tessera.functions import decimal_value, epoch_to_timestamp, event_time, int_text
 from tessera.functions.dates import utc_day
-from tessera.functions.text import strip_ws
 from tessera.session import checkpoint_root
 
 
@@ -213,16 +212,12 @@ def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     """One row per (user, movie): the row with the latest time; among rows
     of that time the largest non-null rating (null only if all are null).
 
-    Rows are shuffled once on the pair; both aggregates then run as hash
-    aggregates inside that partitioning: the best rating per (pair, time),
-    then the rating at the latest time per pair (each time is unique by
-    then, so ``max_by`` is exact). Arrival order does not matter.
+    The best rating per (pair, time) comes first and then the rating at the
+    latest time per pair (each time is unique by then, so ``max_by`` is exact).
+    Both are hash aggregates that combine rows before they are shuffled, so a
+    pair repeated very often makes no large task. Arrival order does not matter.
     """
-    per_time = (
-        ratings.repartition("user_id", "movie_id")
-        .groupBy("user_id", "movie_id", "epoch_s")
-        .agg(F.max("rating").alias("rating"))
-    )
+    per_time = ratings.groupBy("user_id", "movie_id", "epoch_s").agg(F.max("rating").alias("rating"))
     return per_time.groupBy("user_id", "movie_id").agg(
         F.max_by("rating", "epoch_s").alias("rating"), F.max("epoch_s").alias("epoch_s")
     )
@@ -244,9 +239,6 @@ def rating_submissions(submissions: DataFrame) -> DataFrame:
     )
 
 
-_RATING_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-
-
 def validate_ratings(raw: DataFrame, lo: float = 1.0, hi: float = 5.0) -> DataFrame:
     """Parse typed-in ratings. Ids must be trimmed 32-bit integers in ASCII
     digits; the rating a decimal number from ``lo`` to ``hi``. Parsed values
@@ -254,8 +246,7 @@ def validate_ratings(raw: DataFrame, lo: float = 1.0, hi: float = 5.0) -> DataFr
 
     Apply it to typed-in submissions only: stored history holds 0.5.
     """
-    t = strip_ws(F.col("rating_text"))
-    rating = F.when(t.rlike(_RATING_TEXT), t.try_cast("double"))
+    rating = decimal_value("rating_text")
     rating = F.when(rating.between(lo, hi), rating)
     parsed = raw.select(
         "request_id",

@@ -102,7 +102,7 @@ p AS (
   SELECT request_id,
     CASE WHEN regexp_full_match(u, '[+-]?[0-9]+') THEN TRY_CAST(u AS INTEGER) END AS user_id,
     CASE WHEN regexp_full_match(m, '[+-]?[0-9]+') THEN TRY_CAST(m AS INTEGER) END AS movie_id,
-    CASE WHEN regexp_full_match(r, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+    CASE WHEN regexp_full_match(r, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
           AND TRY_CAST(r AS DOUBLE) BETWEEN 1 AND 5 THEN TRY_CAST(r AS DOUBLE) END AS rating
   FROM raw)
 SELECT request_id, user_id, movie_id, rating,

@@ -74,10 +74,12 @@ def test_rating_validation_rules(spark):
     raw = spark.createDataFrame(
         [(1, "7", "3", "1"), (2, "7", "3", "5"), (3, "7", "3", "0.5"), (4, "7", "3", "abc"),
          (5, "7", "3", "NaN"), (6, " 8 ", "3", " 4.5 "), (7, "７", "3", "2"), (8, "1e3", "3", "2"),
-         (9, "99999999999", "3", "2"), (10, "7", None, "2"), (11, "7", "3", "1e0")],
+         (9, "99999999999", "3", "2"), (10, "7", None, "2"), (11, "7", "3", "1e0"), (12, "7", "3", "5."),
+         (13, "7", "3", ".5e1"), (14, "7", "3", ".5"), (15, "7", "3", "."), (16, "7", "3", "1.2.3")],
         "request_id long, user_text string, movie_text string, rating_text string")
-    got = {r.request_id: r.status for r in ops.validate_ratings(raw).collect()}
-    assert [k for k, v in sorted(got.items()) if v == "valid"] == [1, 2, 6, 11]
+    got = {r.request_id: r for r in ops.validate_ratings(raw).collect()}
+    assert [k for k, r in sorted(got.items()) if r.status == "valid"] == [1, 2, 6, 11, 12, 13]
+    assert got[12].rating == got[13].rating == 5.0
 
 
 def test_latest_rating_prefers_time_then_rating(spark):
