@@ -81,7 +81,7 @@ def update_movies(catalog: DataFrame, submissions: DataFrame) -> tuple[DataFrame
     A post fails with ``bad_genre_list`` or ``not_found``; among posts
     sharing a target only the smallest ``request_id`` applies. Popularity
     and both vote fields never change; a text field changes only when
-    posted; flags become false when not posted; a bad id is replaced.
+    posted, and a posted null empties it; flags become false when not posted; a bad id is replaced.
     """
     posts = form_rows(submissions, "update_movie", MOVIE_FORM_FIELDS + ["match_title"])
     targets = first_by_title(catalog, posts.select(F.col("match_title").alias("title"))).select(
@@ -107,6 +107,7 @@ def update_movies(catalog: DataFrame, submissions: DataFrame) -> tuple[DataFrame
         truthy("video").alias("video"),
         F.coalesce(integer_value("id"), _fallback_id()).alias("id"),
         *TEXT_FIELDS,
+        *[f"has_{c}" for c in TEXT_FIELDS],
     )
     outcomes = judged.select(
         "request_id",
@@ -122,7 +123,7 @@ def apply_updates(catalog: DataFrame, outcomes: DataFrame) -> DataFrame:
     changes = outcomes.where(F.col("status") == "updated").select("row_id", "change")
     replaced = {c: F.when(F.col("change").isNotNull(), F.col(f"change.{c}")).otherwise(F.col(c))
                 for c in ("genre_ids", "adult", "video", "id")}
-    posted = {c: F.coalesce(f"change.{c}", c) for c in TEXT_FIELDS}
+    posted = {c: F.when(F.col(f"change.has_{c}"), F.col(f"change.{c}")).otherwise(F.col(c)) for c in TEXT_FIELDS}
     merged = catalog.join(changes, "row_id", "left").withColumns(replaced | posted)
     return merged.select("row_id", *DOCUMENT_FIELDS)
 
@@ -145,6 +146,13 @@ def delete_movies(catalog: DataFrame, submissions: DataFrame) -> tuple[DataFrame
     return apply_deletions(catalog, outcomes), outcomes
 
 
+def apply_edits(catalog: DataFrame, added: DataFrame, updated: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The catalog after all three kinds of outcomes, which were judged against it
+    as given: a row that is both updated and deleted goes, and added documents are
+    never changed or removed."""
+    return apply_additions(apply_deletions(apply_updates(catalog, updated), deleted), added)
+
+
 def apply_deletions(catalog: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The catalog without the target rows of ``deleted`` outcomes."""
     gone = outcomes.where(F.col("status") == "deleted").select("row_id")

@@ -62,6 +62,30 @@ def daily_payroll(
     )
 
 
+def unpaid_attendance(
+    attendance: DataFrame, employees: DataFrame, day_types: DataFrame, positions: DataFrame
+) -> DataFrame:
+    """The records that :func:`daily_payroll` leaves out or gives no pay, each with
+    the first reason: unknown_employee, unknown_position, unknown_day_type or
+    missing_hours. Both together are all records."""
+    known = lambda codes, key: F.broadcast(codes.select(key, F.lit(True).alias(f"known_{key}")))
+    people = employees.select("employee_id", "full_name", "position_id", F.lit(True).alias("known_employee"))
+    joined = (
+        attendance.join(people, "employee_id", "left")
+        .join(known(positions, "position_id"), "position_id", "left")
+        .join(known(day_types, "day_type_id"), "day_type_id", "left")
+    )
+    reason = (
+        F.when(F.col("known_employee").isNull(), "unknown_employee")
+        .when(F.col("known_position_id").isNull(), "unknown_position")
+        .when(F.col("known_day_type_id").isNull(), "unknown_day_type")
+        .when(F.col("hours").isNull(), "missing_hours")
+    )
+    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "attendance_id", "employee_id", "full_name", "work_date", "day_type_id", "hours", "reason"
+    )
+
+
 def _totals() -> list:
     return [
         F.sum("hours").cast(HOURS_TOTAL_TYPE).alias("total_hours"),

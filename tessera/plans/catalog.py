@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import catalog as ops
+from tessera.operators import catalog_merge as merge
+from tessera.plans.files import PAGE_MOVIES_SQL
+from tessera.schemas import DOCUMENT_FIELDS
+from tessera.session import work_path
 from tessera.sources.tables import Tables
 
 DEFAULT_SEARCH = "(đêm|silent h)"
@@ -112,6 +116,40 @@ GROUP BY adult, backdrop_path, genre_ids, id, original_language, original_title,
 HAVING count(*) >= 2
 """
 
+_FIELDS_SQL = ", ".join(name for name in DOCUMENT_FIELDS if name != "id")
+
+MERGED_CATALOG_SQL = f"""
+WITH n AS (
+  SELECT p.* FROM ({PAGE_MOVIES_SQL}) p JOIN fetched_pages f ON f.page_id = p.page_id WHERE p.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY f.fetched_at DESC, p.page_id DESC, p.position DESC) = 1),
+c AS (SELECT * FROM catalog QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_id DESC) = 1)
+SELECT id, CASE WHEN id IN (SELECT id FROM c) THEN 'refreshed' ELSE 'added' END AS change, {_FIELDS_SQL} FROM n
+UNION ALL
+SELECT id, 'kept' AS change, {_FIELDS_SQL} FROM c WHERE id NOT IN (SELECT id FROM n)
+"""
+
+
+def _film_name_sql(title: str) -> str:
+    plain = f"regexp_replace(trim(regexp_replace(lower(nfc_normalize({title})), '\\s+', ' ', 'g')), '^(.+), (the|an?)$', '\\2 \\1')"
+    return f"nullif({plain}, '')"
+
+
+MOVIE_LINKS_SQL = f"""
+WITH m AS (
+  SELECT movie_id, regexp_extract(trim(title), '\\(([0-9]{{4}})\\)$', 1) AS year,
+         {_film_name_sql("regexp_replace(trim(title), '\\([0-9]{4}\\)$', '')")} AS name
+  FROM movies),
+c AS (
+  SELECT *, {_film_name_sql("title")} AS one, {_film_name_sql("original_title")} AS other FROM catalog
+  WHERE regexp_matches(release_date, '^[0-9]{{4}}-')),
+j AS (
+  SELECT m.movie_id, c.row_id, c.id, c.poster_path,
+         count(c.row_id) OVER (PARTITION BY m.movie_id) AS candidates,
+         row_number() OVER (PARTITION BY m.movie_id ORDER BY c.popularity DESC NULLS LAST, c.row_id) AS place
+  FROM m LEFT JOIN c ON m.year = left(c.release_date, 4) AND m.year <> '' AND (m.name = c.one OR m.name = c.other))
+SELECT CAST(movie_id AS INTEGER) AS movie_id, candidates, row_id, id AS catalog_id, poster_path FROM j WHERE place = 1
+"""
+
 
 def read_catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog document under the 14-field schema."""
@@ -186,3 +224,23 @@ def popular_movies(spark: SparkSession, data_dir: str, n: int = 100) -> DataFram
 def catalog_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents stored more than once by repeated bulk loads."""
     return ops.duplicate_documents(Tables(spark, data_dir).catalog)
+
+
+def merge_catalog_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the catalog from all stored API pages, one document per movie.
+
+    The new catalog is written to ``table`` and the catalog rows that it no longer
+    holds to ``replaced``."""
+    t = Tables(spark, data_dir)
+    base = out_dir or work_path(spark, "merge_catalog_pages")
+    merge.newest_page_documents(merge.page_documents(t.fetched_pages)).write.parquet(f"{base}/pages")
+    merge.merge_documents(t.catalog, spark.read.parquet(f"{base}/pages")).write.parquet(f"{base}/table")
+    merged = spark.read.parquet(f"{base}/table")
+    merge.replaced_documents(t.catalog, merged).write.parquet(f"{base}/replaced")
+    return merged.select("id", "change", *[name for name in DOCUMENT_FIELDS if name != "id"])
+
+
+def link_movies_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog document of each rated movie."""
+    t = Tables(spark, data_dir)
+    return merge.link_movies(t.movies, t.catalog)

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tessera.operators import accounts as acc
 from tessera.operators import attendance_edits as att
 from tessera.operators import catalog_edits as cat
+from tessera.operators import payroll as pay
+from tessera.plans.payroll import MONTHLY_PAY_PER_EMPLOYEE_SQL
+from tessera.schemas import DOCUMENT_FIELDS, TEXT_FIELDS
 from tessera.session import work_path
 from tessera.sources.tables import Tables
 
@@ -245,6 +248,40 @@ SELECT 'LSCNR' || x.request_id || '-' || x.attendance_id AS log_id, acc.account_
 FROM (SELECT * FROM adds UNION ALL SELECT * FROM dels) x LEFT JOIN acc ON acc.login = x.by
 """
 
+# A text field that a post names is set, even to null.
+_EDITED_TEXT_SQL = ", ".join(
+    f"CASE WHEN array_contains(map_keys(u.fields), '{c}') THEN u.fields['{c}'] ELSE c.{c} END AS {c}" for c in TEXT_FIELDS
+)
+_DOCUMENT_SQL = ", ".join(DOCUMENT_FIELDS)
+
+CATALOG_AFTER_EDITS_SQL = f"""
+WITH u AS (SELECT o.row_id, s.fields, s.request_id FROM ({UPDATE_MOVIES_SQL}) o JOIN submissions s USING (request_id)
+           WHERE o.status = 'updated'),
+changed AS (
+  SELECT c.row_id, coalesce(u.fields['adult'] <> '', false) AS adult, coalesce(u.fields['video'] <> '', false) AS video,
+    {_genre_list_sql("u.fields['genre_ids']")} AS genre_ids,
+    coalesce({_int_text_sql("u.fields['id']")}, u.request_id % 1000 + 1) AS id,
+    c.popularity, c.vote_average, c.vote_count, {_EDITED_TEXT_SQL}
+  FROM catalog c JOIN u ON u.row_id = c.row_id),
+merged AS (
+  SELECT row_id, {_DOCUMENT_SQL} FROM changed
+  UNION ALL SELECT row_id, {_DOCUMENT_SQL} FROM catalog WHERE row_id NOT IN (SELECT row_id FROM u))
+SELECT * FROM merged WHERE row_id NOT IN (SELECT row_id FROM ({DELETE_MOVIES_SQL}) d WHERE status = 'deleted')
+UNION ALL
+SELECT a.row_id, {_DOCUMENT_SQL} FROM ({ADD_MOVIES_SQL}) a JOIN ({NORMALIZE_MOVIES_SQL}) n USING (request_id)
+"""
+
+# The monthly report over the attendance that the forms leave.
+PAYROLL_AFTER_FORMS_SQL = f"""
+WITH gone AS (SELECT employee_id, work_date FROM ({DELETE_ATTENDANCE_SQL}) d WHERE status = 'deleted'),
+kept AS (
+  SELECT attendance_id, employee_id, day_type_id, work_date, hours FROM attendance a
+  WHERE NOT EXISTS (SELECT 1 FROM gone g WHERE g.employee_id = a.employee_id AND g.work_date = a.work_date)
+  UNION ALL
+  SELECT attendance_id, employee_id, day_type_id, work_date, hours FROM ({ADD_ATTENDANCE_SQL}) n WHERE status = 'added')
+{MONTHLY_PAY_PER_EMPLOYEE_SQL.replace("FROM attendance a", "FROM kept a")}
+"""
+
 
 def normalize_movie_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add-movie posts coerced to catalog types."""
@@ -275,6 +312,19 @@ def delete_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return persist_change(spark, "delete_movies", apply, outcomes, out_dir)
 
 
+def catalog_after_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all add, edit and delete posts together and return the new catalog.
+
+    It is written to ``table``, and one outcome per post to ``outcomes``, by form."""
+    t = Tables(spark, data_dir)
+    base = out_dir or work_path(spark, "catalog_after_edits")
+    judges = {"add_movie": cat.add_movies, "update_movie": cat.update_movies, "delete_movie": cat.delete_movies}
+    outcomes = [
+        _stored(spark, judge(t.catalog, t.submissions)[1], f"{base}/outcomes/form={form}") for form, judge in judges.items()
+    ]
+    return _stored(spark, cat.apply_edits(t.catalog, *outcomes), f"{base}/table")
+
+
 def resolve_attendance_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of the names typed on attendance-entry forms."""
     t = Tables(spark, data_dir)
@@ -306,16 +356,38 @@ def delete_attendance(spark: SparkSession, data_dir: str, out_dir: str | None =
 def append_change_log(spark: SparkSession, data_dir: str, as_of=att.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Apply one batch of attendance adds and deletes and append a log row
     for every record added or removed."""
-    t = Tables(spark, data_dir)
     base = out_dir or work_path(spark, "change_log")
+    _judge_attendance_forms(spark, Tables(spark, data_dir), as_of, base)
+    return spark.read.parquet(f"{base}/change_log")
+
+
+def _judge_attendance_forms(spark: SparkSession, t: Tables, as_of, base: str) -> tuple[DataFrame, DataFrame]:
+    """Judge all attendance forms once, log what they change, and return the stored
+    outcomes of the entries and the deletions. Both lie in ``outcomes``, by form;
+    read them together with the option ``mergeSchema``."""
     _, adds = att.add_attendance(t.attendance, t.submissions, t.employees, t.day_types, as_of)
     _, deletes = att.delete_attendance(t.attendance, t.submissions, t.employees)
-    adds = _stored(spark, adds, work_path(spark, "attendance_added"))
-    deletes = _stored(spark, deletes, work_path(spark, "attendance_deleted"))
-    removed = _stored(spark, att.removed_rows(t.attendance, deletes), work_path(spark, "attendance_removed"))
+    adds = _stored(spark, adds, f"{base}/outcomes/form=add_attendance")
+    deletes = _stored(spark, deletes, f"{base}/outcomes/form=delete_attendance")
+    removed = _stored(spark, att.removed_rows(t.attendance, deletes), f"{base}/removed")
     rows = att.change_log_rows(adds, removed, t.staff_accounts, as_of)
     rows.write.mode("append").parquet(f"{base}/change_log")
-    return spark.read.parquet(f"{base}/change_log")
+    return adds, deletes
+
+
+def payroll_after_attendance_forms(
+    spark: SparkSession, data_dir: str, as_of=att.DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Apply all attendance forms, then compute monthly pay per employee.
+
+    The new attendance is written to ``table``, one outcome per form to
+    ``outcomes`` and the applied changes to ``change_log``."""
+    t = Tables(spark, data_dir)
+    base = out_dir or work_path(spark, "payroll_after_forms")
+    adds, deletes = _judge_attendance_forms(spark, t, as_of, base)
+    attendance = _stored(spark, att.apply_additions(att.apply_deletions(t.attendance, deletes), adds), f"{base}/table")
+    daily = pay.daily_payroll(attendance, t.employees, t.day_types, t.positions, keep_employee_id=True)
+    return pay.monthly_payroll_per_employee(daily)
 
 
 def add_staff_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

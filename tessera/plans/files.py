@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import strip_parens
 from tessera.operators import catalog as cat
+from tessera.operators import price_series as series
 from tessera.operators import ratings as rt
 from tessera.schemas import DOCUMENT_FIELDS, RATED_MOVIES
 from tessera.session import folder_path, work_path
@@ -37,15 +38,15 @@ FROM ratings
 
 GENRE_DICTIONARY_SQL = "SELECT genre_id, genre FROM genre_names"
 
-# A field of the wrong JSON type reads as null, as in the Spark job.
-INGESTED_PAGES_SQL = """
+# Movies of all stored API pages. A field of the wrong JSON type reads as null,
+# as in the Spark job.
+PAGE_MOVIES_SQL = """
 WITH p AS (
   SELECT page_id, CAST(body AS JSON) AS j FROM fetched_pages
   WHERE contains(url, '/discover/movie') AND json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'),
 q AS (
-  SELECT page_id, CAST(j->>'page' AS INTEGER) AS page, j->'results' AS r FROM p
-  WHERE json_type(j->'page') IN ('UBIGINT', 'BIGINT') AND json_type(j->'results') = 'ARRAY'
-    AND CAST(j->>'page' AS BIGINT) BETWEEN 1 AND 5),
+  SELECT page_id, TRY_CAST(j->>'page' AS INTEGER) AS page, j->'results' AS r FROM p
+  WHERE json_type(j->'page') IN ('UBIGINT', 'BIGINT') AND json_type(j->'results') = 'ARRAY'),
 e AS (
   SELECT page_id, page, CAST(pos AS INTEGER) AS position, r->(CAST(pos AS INTEGER)) AS m
   FROM q, range(CAST(json_array_length(r) AS BIGINT)) t(pos))
@@ -70,6 +71,8 @@ SELECT page_id, page, position,
 FROM e
 """
 
+INGESTED_PAGES_SQL = f"SELECT * FROM ({PAGE_MOVIES_SQL}) movies WHERE page BETWEEN 1 AND 5"
+
 GENRES_AFTER_INGEST_SQL = f"""
 WITH docs AS (
   SELECT genre_ids, popularity FROM catalog
@@ -176,6 +179,18 @@ def export_price_index_tables(
     return rows
 
 
+def price_index_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One numeric series per source and item from the price-index tables of all
+    stored pages. Rows that fit no headings are written to ``quarantine``."""
+    pages = Tables(spark, data_dir).fetched_pages
+    base = out_dir or work_path(spark, "price_series")
+    html.extract_html_tables(pages, row_headings=True).write.parquet(f"{base}/tables")
+    rows = series.body_rows(spark.read.parquet(f"{base}/tables"))
+    series.ragged_rows(rows).write.parquet(f"{base}/quarantine")
+    series.price_series(rows, pages).write.parquet(f"{base}/series")
+    return spark.read.parquet(f"{base}/series")
+
+
 def extract_listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film card of the stored listing pages."""
     return html.extract_listing_cards(Tables(spark, data_dir).fetched_pages)

@@ -53,6 +53,15 @@ JOIN employees e ON a.employee_id = e.employee_id
 JOIN day_types d ON a.day_type_id = d.day_type_id
 """
 
+UNPAID_ATTENDANCE_SQL = """
+SELECT a.attendance_id, a.employee_id, e.full_name, a.work_date, a.day_type_id, a.hours,
+       CASE WHEN e.employee_id IS NULL THEN 'unknown_employee'
+            WHEN e.position_id IS NULL OR e.position_id NOT IN (SELECT position_id FROM positions) THEN 'unknown_position'
+            WHEN a.day_type_id IS NULL OR a.day_type_id NOT IN (SELECT day_type_id FROM day_types) THEN 'unknown_day_type'
+            WHEN a.hours IS NULL THEN 'missing_hours' END AS reason
+FROM attendance a LEFT JOIN employees e ON a.employee_id = e.employee_id
+WHERE reason IS NOT NULL
+"""
 
 HOURS_ANOMALIES_SQL = """
 SELECT attendance_id, employee_id, work_date, hours,
@@ -109,6 +118,12 @@ def monthly_payroll_per_employee(spark: SparkSession, data_dir: str) -> DataFram
     return ops.monthly_payroll_per_employee(_daily(Tables(spark, data_dir), keep_employee_id=True))
 
 
+def unpaid_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance records that get no pay, each with the reason."""
+    t = Tables(spark, data_dir)
+    return ops.unpaid_attendance(t.attendance, t.employees, t.day_types, t.positions)
+
+
 def attendance_hours_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance records with hours that cannot fit in a day."""
     return ops.hours_anomalies(Tables(spark, data_dir).attendance)

@@ -14,15 +14,52 @@ import uuid
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tessera.operators import evaluation as ev
 from tessera.operators import ratings as rt
 from tessera.operators import recommend as rec
+from tessera.operators import similarity as sim
 from tessera.session import checkpoint_root, folder_path, work_path
-from tessera.sources.tables import Tables
+from tessera.sources.tables import Tables, read_stored
 
 K = 10
 
 
+# Reference SQL (DuckDB) for the jobs whose result SQL can express.
+_LATEST_SQL = """
+  SELECT user_id, movie_id, arg_max(rating, (epoch_s, rating)) AS rating, max(epoch_s) AS epoch_s
+  FROM ratings WHERE {usable} AND movie_id IN (SELECT movie_id FROM movies) GROUP BY user_id, movie_id
+"""
+
+SIMILAR_MOVIES_SQL = f"""
+WITH r AS ({_LATEST_SQL.format(usable="rating > 0 AND isfinite(rating)")}),
+n AS (SELECT movie_id, sum(rating * rating) AS square FROM r GROUP BY movie_id),
+p AS (SELECT x.movie_id, y.movie_id AS similar_movie_id, sum(x.rating * y.rating) AS product, count(*) AS common_users
+      FROM r x JOIN r y ON x.user_id = y.user_id AND x.movie_id <> y.movie_id GROUP BY ALL),
+s AS (SELECT p.movie_id, similar_movie_id, round(product / sqrt(a.square * b.square), 9) AS similarity, common_users
+      FROM p JOIN n a ON a.movie_id = p.movie_id JOIN n b ON b.movie_id = similar_movie_id),
+k AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, common_users DESC, similar_movie_id) AS rank
+      FROM s)
+SELECT CAST(k.movie_id AS INTEGER) AS movie_id, CAST(rank AS INTEGER) AS rank,
+       CAST(similar_movie_id AS INTEGER) AS similar_movie_id, m.title AS similar_title, similarity, common_users
+FROM k JOIN movies m ON m.movie_id = similar_movie_id WHERE rank <= 10
+"""
+
+# Users, and how many find their last movie among the most-rated ones new to them.
+POPULARITY_HITS_SQL = f"""
+WITH r AS ({_LATEST_SQL.format(usable="rating IS NOT NULL")}),
+h AS (SELECT user_id, arg_max(movie_id, (epoch_s, movie_id)) AS held_out FROM r GROUP BY user_id HAVING count(*) > 1),
+t AS (SELECT r.* FROM r ANTI JOIN h ON h.user_id = r.user_id AND h.held_out = r.movie_id),
+c AS (SELECT movie_id, count(*) AS n FROM t GROUP BY movie_id),
+l AS (SELECT h.user_id, held_out, c.movie_id,
+        row_number() OVER (PARTITION BY h.user_id ORDER BY n DESC, c.movie_id) AS position
+      FROM h CROSS JOIN c ANTI JOIN t ON t.user_id = h.user_id AND t.movie_id = c.movie_id)
+SELECT (SELECT count(*) FROM h) AS users, count(*) FILTER (WHERE movie_id = held_out) AS popularity_hits
+FROM l WHERE position <= 10
+"""
+
+
 def _rated_training_rows(t: Tables) -> DataFrame:
     checkpoint_root(t.spark)
     return rec.training_rows(rt.rated_rows(t.ratings, t.movies))
@@ -37,7 +74,7 @@ def _new_run(spark: SparkSession, data_dir: str, kind: str) -> str:
     return f"{_store(spark, data_dir)}/{kind}-{uuid.uuid4().hex[:12]}"
 
 
-_INDEX_SCHEMA = "kind string, run string, saved_at double"
+_INDEX_SCHEMA = T.StructType().add("kind", "string").add("run", "string").add("saved_at", "double")
 
 
 def _index_path(spark: SparkSession, data_dir: str) -> str:
@@ -54,11 +91,8 @@ def _publish(spark: SparkSession, data_dir: str, kind: str, run_dir: str) -> Non
 
 
 def _latest(spark: SparkSession, data_dir: str, kind: str) -> str | None:
-    path = _index_path(spark, data_dir)
-    # Appending no rows creates the index folder when it is missing.
-    spark.createDataFrame([], _INDEX_SCHEMA).write.mode("append").parquet(path)
     row = (
-        spark.read.schema(_INDEX_SCHEMA).parquet(path)
+        read_stored(spark, _index_path(spark, data_dir), _INDEX_SCHEMA)
         .where(F.col("kind") == kind)
         .orderBy(F.desc("saved_at"))
         .first()
@@ -218,3 +252,33 @@ def cross_validate_als(spark: SparkSession, data_dir: str, grid: dict = rec.FULL
     finally:
         rows.unpersist()
     return table
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten movies for each movie that the same users rate most alike."""
+    t = Tables(spark, data_dir)
+    return sim.similar_movies(t.ratings, t.movies, K)
+
+
+def evaluate_top10_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hold out each user's last movie, write the lists that the model and
+    popularity suggest instead, and count those that hold the movie.
+
+    The lists are written as (user_id, held_out, list, position, movie_id)."""
+    t = Tables(spark, data_dir)
+    base = out_dir or work_path(spark, "top10_evaluation")
+    for name, rows in zip(("training", "users"), ev.hold_out_last(t.ratings, t.movies)):
+        rows.write.parquet(f"{base}/{name}")
+    training, users = spark.read.parquet(f"{base}/training"), spark.read.parquet(f"{base}/users")
+    if users.isEmpty():
+        lists = users.select("user_id", "held_out", F.lit("").alias("list"), F.lit(0).alias("position"), F.lit(0).alias("movie_id"))
+    else:
+        checkpoint_root(spark)
+        model = rec.train_als(training)
+        rec.save_model(model, f"{base}/model")
+        made = ev.model_lists(model, training, users, K).withColumn("list", F.lit("model")).unionByName(
+            ev.popularity_lists(training, users, K).withColumn("list", F.lit("popularity"))
+        )
+        lists = made.join(users, "user_id").select("user_id", "held_out", "list", "position", "movie_id")
+    lists.write.parquet(f"{base}/lists")
+    return ev.list_hits(spark.read.parquet(f"{base}/lists"), users)

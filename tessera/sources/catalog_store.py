@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tessera.schemas import CATALOG, DOCUMENT_FIELDS
 from tessera.session import work_path
 from tessera.sources.documents import append_documents
+from tessera.sources.tables import read_stored
 
 STORED = T.StructType(
     CATALOG.fields
@@ -27,10 +28,7 @@ STORED = T.StructType(
 
 def stored_documents(spark: SparkSession, store: str) -> DataFrame:
     """Every document in the store, with the page that it came from."""
-    path = f"{store}/documents"
-    # Appending no rows creates an empty store on first use.
-    spark.createDataFrame([], STORED).write.mode("append").parquet(path)
-    return spark.read.schema(STORED).parquet(path)
+    return read_stored(spark, f"{store}/documents", STORED)
 
 
 def stored_page_rows(spark: SparkSession, store: str) -> DataFrame:
@@ -60,4 +58,5 @@ def append_pages(rows: DataFrame, catalog: DataFrame, store: str) -> None:
     base = catalog.select("row_id").unionByName(stored.select("row_id")).agg(F.max("row_id")).first()[0] or 0
     number = F.coalesce(F.col("page_id") - F.lit(low) + 1, F.lit(0))  # a page without an id comes first
     numbered = staged.withColumn("row_id", F.lit(base) + 1 + number * width + F.col("place"))
-    append_documents(numbered.select(*STORED.names), f"{store}/documents")
+    # A page lies in one file, so a stop while files are added leaves no part of one.
+    append_documents(numbered.select(*STORED.names).repartition("page_id"), f"{store}/documents")

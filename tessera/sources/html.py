@@ -32,14 +32,16 @@ def _text(value: str) -> str:
     return value.strip()
 
 
-def page_tables(body: str, table_id: str) -> list[tuple[int, int, list[str]]]:
+def page_tables(body: str, table_id: str, row_headings: bool = False) -> list[tuple[int, int, list[str]]]:
     """(table_no, row_no, cells) of every table with ``table_id`` that holds
     ``thead`` and ``tbody``.
 
     Row 0 has the text of every ``th`` inside ``thead``; each ``tr`` inside
-    ``tbody`` is a row of its ``td`` texts. A table inside another with the
-    same id gives its own rows and is part of the outer one's.
+    ``tbody`` is a row of its ``td`` texts, with ``row_headings`` of its ``th``
+    texts too. A table inside another with the same id gives its own rows and is
+    part of the outer one's.
     """
+    cells = ("td", "th") if row_headings else ("td",)
     tables = [t for t in _tree(body).all("table") if t.attrs.get("id") == table_id]
     out = []
     for table_no, table in enumerate(tables):
@@ -48,19 +50,20 @@ def page_tables(body: str, table_id: str) -> list[tuple[int, int, list[str]]]:
             continue
         out.append((table_no, 0, [_text(cell.text()) for cell in head.all("th")]))
         for row_no, row in enumerate(rows.all("tr"), start=1):
-            out.append((table_no, row_no, [_text(cell.text()) for cell in row.all("td")]))
+            out.append((table_no, row_no, [_text(cell.text()) for cell in row.all(*cells)]))
     return out
 
 
-def extract_html_tables(pages: DataFrame, table_id: str = "tbl-macro-data") -> DataFrame:
+def extract_html_tables(pages: DataFrame, table_id: str = "tbl-macro-data", row_headings: bool = False) -> DataFrame:
     """Rows of the tables with ``table_id`` in every page, as
-    (page_id, table_no, row_no, cells); row 0 is the header."""
+    (page_id, table_no, row_no, cells); row 0 is the header. ``row_headings``
+    counts ``th`` cells in the other rows too."""
 
     def run(batches):
         for pdf in batches:
             rows = []
             for page_id, body in zip(pdf["page_id"], pdf["body"]):
-                for table_no, row_no, cells in page_tables(body or "", table_id):
+                for table_no, row_no, cells in page_tables(body or "", table_id, row_headings):
                     rows.append((page_id, table_no, row_no, cells))
             yield pd.DataFrame(rows, columns=["page_id", "table_no", "row_no", "cells"])
 
@@ -89,9 +92,9 @@ class _Node:
                 yield node
                 stack.extend(reversed(node.children))
 
-    def all(self, tag: str):
-        """The elements of one name inside this one, in document order."""
-        return (node for node in self.iter() if node is not self and node.tag == tag)
+    def all(self, *tags: str):
+        """The elements of these names inside this one, in document order."""
+        return (node for node in self.iter() if node is not self and node.tag in tags)
 
     def text(self) -> str:
         parts = []

@@ -19,6 +19,8 @@ CASES = [
     (jobs.append_change_log, jobs.CHANGE_LOG_SQL),
     (jobs.add_staff_accounts, jobs.ADD_ACCOUNTS_SQL),
     (jobs.delete_staff_accounts, jobs.DELETE_ACCOUNTS_SQL),
+    (jobs.catalog_after_edits, jobs.CATALOG_AFTER_EDITS_SQL),
+    (jobs.payroll_after_attendance_forms, jobs.PAYROLL_AFTER_FORMS_SQL),
 ]
 
 
@@ -88,6 +90,46 @@ def test_update_keeps_measures_and_unposted_text(spark):
         1: "updated", 2: "bad_genre_list", 4: "duplicate_in_batch"}
 
 
+def test_a_posted_null_empties_a_text_field(spark):
+    catalog = _catalog(spark, [(3, "A")])
+    subs = _subs(spark, [(1, "update_movie", {"match_title": "A", "genre_ids": "5", "overview": None, "title": ""})])
+    new, _ = cat.update_movies(catalog, subs)
+    row = new.first()
+    assert (row.overview, row.title, row.original_title) == (None, "", "o")
+
+
+def test_edits_of_one_batch_share_a_snapshot(spark, tmp_path):
+    # Made-up posts: A is edited and deleted, B is renamed to A, an added A stays.
+    catalog = _catalog(spark, [(3, "A"), (4, "B"), (5, "A")])
+    subs = _subs(spark, [
+        (1, "update_movie", {"match_title": "A", "genre_ids": "5", "overview": "new"}),
+        (2, "delete_movie", {"title": "A"}),
+        (3, "update_movie", {"match_title": "B", "genre_ids": "5", "title": "A"}),
+        (4, "add_movie", {"title": "A", "genre_ids": "1"}),
+        (5, "add_movie", {"title": "no genres"}),
+        (6, "delete_movie", {"title": "A"}),
+    ])
+    catalog.write.parquet(f"{tmp_path}/catalog.parquet")
+    subs.write.parquet(f"{tmp_path}/submissions.parquet")
+    rows = {r.row_id: (r.title, r.overview) for r in jobs.catalog_after_edits(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    assert rows == {4: ("A", "v"), 5: ("A", "v"), 10: ("A", None)}
+    outcomes = spark.read.parquet(f"{tmp_path}/out/outcomes").select("request_id", "form", "status").collect()
+    assert {r.request_id: r.status for r in outcomes} == {
+        1: "updated", 2: "deleted", 3: "updated", 4: "added", 5: "missing_genre_field", 6: "duplicate_in_batch"}
+
+
+def test_payroll_run_writes_attendance_outcomes_and_log(spark, sf_dir, tmp_path):
+    jobs.payroll_after_attendance_forms(spark, sf_dir, out_dir=f"{tmp_path}/out").count()
+    stored = lambda name: spark.read.option("mergeSchema", True).parquet(f"{tmp_path}/out/{name}")
+    outcomes, log = stored("outcomes"), stored("change_log")
+    forms = spark.read.parquet(f"{sf_dir}/submissions.parquet").where("form LIKE '%_attendance'")
+    assert outcomes.count() == forms.count()
+    added, removed = outcomes.where("status = 'added'").count(), log.where("action = 'delete'").count()
+    assert removed == outcomes.agg(F.sum("removed")).first()[0] > 0 and added > 0
+    assert log.count() == added + removed
+    assert stored("table").count() == spark.read.parquet(f"{sf_dir}/attendance.parquet").count() + added - removed
+
+
 def test_delete_attendance_removes_all_records_of_the_day(spark):
     attendance = spark.createDataFrame(
         [("BC1", "N0", "NV1", "2023-01-18", "8"), ("BC2", "N0", "NV1", "2023-01-18", "2"),

@@ -169,6 +169,25 @@ def test_ingest_keeps_only_values_of_the_declared_type(spark):
     ]
 
 
+def test_a_field_named_twice_has_its_last_value(spark):
+    # Made-up API responses.
+    body = '{"page":9,"page":1,"results":[{"id":1,"title":"a","title":"b"},{"id":2}]}'
+    pages = spark.createDataFrame([(1, "/discover/movie", body)], "page_id long, url string, body string")
+    rows = api_pages.ingest_catalog_pages(pages).collect()
+    assert [(r.page, r.id, r.title) for r in rows] == [(1, 1, "b"), (1, 2, None)]
+
+
+def test_reading_a_store_writes_nothing(spark, sf_dir, tmp_path):
+    store = f"{tmp_path}/store"
+    assert catalog_store.stored_documents(spark, store).count() == 0 and not os.path.exists(store)
+    jobs.ingest_catalog_pages(spark, sf_dir, store)
+    before = sorted(os.listdir(f"{store}/documents"))
+    assert catalog_store.stored_documents(spark, store).count() > 0
+    assert sorted(os.listdir(f"{store}/documents")) == before
+    pages_by_file = catalog_store.stored_documents(spark, store).select("page_id", F.input_file_name()).distinct()
+    assert pages_by_file.count() == pages_by_file.select("page_id").distinct().count()
+
+
 def test_each_body_is_parsed_once(spark, sf_dir):
     pages = spark.read.parquet(os.path.join(sf_dir, "fetched_pages.parquet"))
     plan = api_pages.ingest_catalog_pages(pages)._jdf.queryExecution().optimizedPlan().toString()

@@ -4,10 +4,8 @@ import contextlib
 import io
 
 import pytest
-from pyspark.sql import Window
-from pyspark.sql import functions as F
 
-from tessera.plans import catalog, edits, files, payroll, ratings
+from tessera.plans import catalog, edits, files, payroll, ratings, recommend
 
 
 def plan_text(df) -> str:
@@ -57,11 +55,8 @@ def test_fixed_dimensions_are_broadcast(spark, small_dir):
     assert plan.count("BroadcastExchange") >= 2
 
 
-def test_top_k_per_key_limits_before_the_shuffle(spark):
-    df = spark.range(1000).select((F.col("id") % 7).alias("k"), F.col("id").alias("v"))
-    top = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(F.desc("v")))).where("rn <= 10")
-    plan = plan_text(top)
-    assert "WindowGroupLimit" in plan
+def test_top_k_per_key_limits_before_the_shuffle(spark, small_dir):
+    assert "WindowGroupLimit" in plan_text(recommend.similar_movies(spark, small_dir))
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):

@@ -97,6 +97,7 @@ def test_serving_uses_stored_lists(spark, small_dir):
     t = Tables(spark, small_dir)
     known = listed.join(t.movies.select("movie_id"), "movie_id", "left_semi")
     chosen = served.select("user_id").distinct()
+    assert chosen.count() > 0
     want = known.join(chosen, "user_id", "left_semi").select("user_id", "rank", "movie_id")
     assert served.select("user_id", "rank", "movie_id").exceptAll(want).count() == 0
 
