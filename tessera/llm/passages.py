@@ -1,19 +1,18 @@
 """Removal of repeated passages, wherever in a line they begin and end.
 
 A text is a sequence of word ids, and every word starts a suffix. Suffixes that
-share their first ``least_words`` words form an interval of the suffix array. As
-only these intervals matter, they are found by a digest of those words, and the
-array is never brought into one order. A longer passage is a chain of such runs,
-each starting a word after the one before, so it is found to its exact ends.
-
-Most words start no repeated run. To name few runs, short runs are compared
-first, and only those that start at anchors: words chosen by their own hash and,
-after a stretch without any, every word up to the next. Whether a word is an
-anchor depends on the words shortly before it alone, so two copies of a passage
-have an anchor in common, early enough for a short run to lie inside both.
-
-Runs that start near one anchor are compared together first. Inside a repeated
-passage they are all equal, so only those around its ends are compared one by one.
+share their first ``least_words`` words form an interval of the suffix array. The
+intervals are found by prefix doubling: suffixes get a name for the first half of
+these words, those with a name of their own are discarded, and the others get a
+name for all of them. Names are digests of the words, so equal ones mean a common
+prefix without sorting all suffixes. A longer passage is a chain of such runs, each
+starting a word after the one before, so it is found to its exact ends.
+
+The first names are given to anchors only: in each window of words the one with
+the smallest hash. Two copies of a passage have the same anchors, as each window
+inside them picks the same word. The runs whose window picks one anchor are
+compared together first. Inside a repeated passage they are all equal, so only
+those around its ends are compared one by one.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from tessera.session import work_path
 
 #: A repeated passage is removed from this many words on.
 LEAST_WORDS = 50
-_ANCHORS = 8  # one word in so many is an anchor
 _SPACES = " \t\n\x0b\f\r"
 _SPACE = r"[\x20\x09-\x0D]"
 
@@ -34,25 +32,53 @@ def _word_ids(text: str) -> Column:
     return F.transform(F.split(F.btrim(text, F.lit(_SPACES)), _SPACE + "+"), lambda word: F.xxhash64(word))
 
 
-def _range(start: Column, stop: Column) -> Column:
-    """The whole numbers from start to stop, none if stop is smaller."""
-    return F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<int>"))
+def _window_minima(values: DataFrame, width: int) -> DataFrame:
+    """``values`` with each element of ``least`` replaced by the smallest of the
+    ``width`` elements from there on, as far as there are any."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = values.withColumn("least", F.transform("least", lambda x, i: F.least(x, F.get("least", i + step))))
+        covered += step
+    return values
 
 
-def _short_runs(docs: DataFrame, size: int, reach: int) -> DataFrame:
-    """key, at and name of the runs of ``size`` words that start at anchors. Any
-    ``reach`` + 1 words in a row hold an anchor that their copies hold too."""
-    chosen = F.transform("ids", lambda x, i: F.when(x.bitwiseAND(_ANCHORS - 1) == 0, i))
-    known = docs.select("key", _word_ids("text").alias("ids")).where(F.size("ids") >= size + reach)
-    known = known.select("key", "ids", F.filter(chosen, lambda i: i.isNotNull()).alias("chosen"))
-    ends = F.concat(F.array(F.lit(-1)), "chosen", F.array(F.size("ids")))
-    known = known.select("key", "ids", "chosen", ends.alias("ends"))
-    between = F.transform(
-        "ends", lambda end, i: F.when(i > 0, _range(F.get("ends", i - 1) + reach + 1, end - 1)).otherwise(_range(F.lit(1), F.lit(0)))
+def _short_runs(docs: DataFrame, size: int, least_words: int) -> DataFrame:
+    """key and name of the runs of ``size`` words that start at anchors, with the
+    first and last start of a longer run whose window has this anchor."""
+    reach = least_words - size
+    known = docs.select("key", _word_ids("text").alias("ids")).where(F.size("ids") >= least_words)
+    # A hash above the word's place, so that the smallest value tells where it stands.
+    ranked = F.transform("ids", lambda x, i: F.shiftleft(F.shiftrightunsigned(x, 33), 31) + i)
+    known = _window_minima(known.withColumn("least", ranked), reach + 1)
+    known = known.withColumn("anchors", F.array_distinct(F.slice("least", F.lit(1), F.size("ids") - least_words + 1)))
+    place = lambda x: x.bitwiseAND((1 << 31) - 1).cast("int")
+
+    def starts(x: Column, before: Column) -> Column:
+        """The first run with anchor x: either x comes into reach or the smaller anchor before it is passed."""
+        return F.when(before.isNull(), 0).when(x < before, place(x) - reach).otherwise(place(before) + 1)
+
+    spans = F.transform(
+        "anchors",
+        lambda x, i: F.struct(
+            place(x).alias("at"),
+            starts(x, F.when(i > 0, F.get("anchors", i - 1))).alias("first"),
+            F.coalesce(
+                F.when(F.get("anchors", i + 1).isNotNull(), starts(F.get("anchors", i + 1), x) - 1),
+                F.size("ids") - least_words,
+            ).alias("last"),
+        ),
     )
-    starts = known.select("key", "ids", F.explode(F.concat("chosen", F.flatten(between))).alias("at"))
-    starts = starts.where(F.col("at") + size <= F.size("ids"))
-    return starts.select("key", "at", F.xxhash64(F.slice("ids", F.col("at") + 1, size)).alias("name"))
+    found = known.select("key", "ids", F.inline(spans))
+    return found.select("key", "first", "last", F.xxhash64(F.slice("ids", F.col("at") + 1, size)).alias("name"))
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """The rows whose name occurs again. The names are stored first, which lets
+    Spark split the rows of a very common one in the join."""
+    stored = work_path(rows.sparkSession, "names")
+    rows.groupBy("name").count().where("count > 1").select("name").write.parquet(stored)
+    return rows.join(rows.sparkSession.read.parquet(stored), "name", "left_semi")
 
 
 def _compared(docs: DataFrame, spans: DataFrame, least_words: int) -> DataFrame:
@@ -61,7 +87,6 @@ def _compared(docs: DataFrame, spans: DataFrame, least_words: int) -> DataFrame:
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("name", "first", "last")).alias("spans"))
     near = docs.join(spans, "key").select("key", "doc_id", "spans", _word_ids("text").alias("ids"))
     near = near.select("key", "doc_id", "ids", F.inline("spans"))
-    near = near.withColumn("last", F.least("last", F.size("ids") - least_words)).where("first <= last")
     words = F.slice("ids", F.col("first") + 1, F.col("last") - F.col("first") + least_words)
     whole = lambda column: column.cast("decimal(20,0)")
     document = whole(F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)))
@@ -78,26 +103,19 @@ def _compared(docs: DataFrame, spans: DataFrame, least_words: int) -> DataFrame:
         F.xxhash64(F.lit(1), words).alias("b"),
     ).write.parquet(stored)
     runs = docs.sparkSession.read.parquet(stored)
-    return runs.join(runs.groupBy("a", "b").agg(F.min("place").alias("kept")), ["a", "b"])
+    firsts = runs.groupBy("a", "b").agg(F.min("place").alias("kept"), F.count("*").alias("copies")).where("copies > 1")
+    kept = work_path(docs.sparkSession, "kept-runs")
+    firsts.drop("copies").write.parquet(kept)
+    return runs.join(docs.sparkSession.read.parquet(kept), ["a", "b"], "left")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """key, first and last word of runs of ``least_words`` words or more that
     occurred before. ``docs`` has doc_id, text and key."""
-    size = (least_words + 1) // 2
-    reach = least_words - size
     stored = work_path(docs.sparkSession, "short-runs")
-    _short_runs(docs, size, reach).write.parquet(stored)
-    short = docs.sparkSession.read.parquet(stored)
-    repeated = lambda rows: rows.join(rows.groupBy("name").count().where("count > 1"), "name", "left_semi")
-
-    # A run belongs to the last anchor in reach of its start, which is the same in all copies.
-    after = F.lead("at").over(Window.partitionBy("key").orderBy("at")) - reach - 1
-    spans = repeated(short).select(
-        "key", "name", F.greatest(F.col("at") - reach, F.lit(0)).alias("first"), F.least("at", after).alias("last")
-    )
-    together = _compared(docs, spans.where("first <= last"), least_words)
-    rest = repeated(together.where("place = kept").select("key", "name", "first", "last"))
+    _short_runs(docs, (least_words + 1) // 2, least_words).write.parquet(stored)
+    together = _compared(docs, _repeated(docs.sparkSession.read.parquet(stored)), least_words)
+    rest = _repeated(together.where("kept IS NULL OR place = kept").select("key", "name", "first", "last"))
     each = rest.select("key", "name", F.explode(F.sequence("first", "last")).alias("first"))
     single = _compared(docs, each.withColumn("last", F.col("first")), least_words)
     later = together.unionByName(single).where("place > kept")
