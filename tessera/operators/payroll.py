@@ -86,6 +86,40 @@ def unpaid_attendance(
     )
 
 
+def sunday_pay_errors(
+    attendance: DataFrame,
+    employees: DataFrame,
+    day_types: DataFrame,
+    positions: DataFrame,
+    ordinary: str = "N0",
+    sunday: str = "N1",
+) -> DataFrame:
+    """Records of a Sunday marked as an ordinary day, or the other way round, with
+    their pay, what the right day type would pay and the difference.
+
+    Only records that get a row of :func:`daily_payroll` are judged. Null hours give
+    null pay. Holidays may fall on any day.
+    """
+    on_sunday = F.dayofweek("work_date") == 1
+    right = F.when((F.col("day_type_id") == ordinary) & on_sunday, sunday).when(
+        (F.col("day_type_id") == sunday) & ~on_sunday, ordinary
+    )
+    wrong = attendance.withColumn("correct_day_type_id", right).where(F.col("correct_day_type_id").isNotNull())
+    factors = day_types.select(F.col("day_type_id").alias("correct_day_type_id"), F.col("day_factor").alias("correct_factor"))
+    joined = (
+        wrong.join(employees.select("employee_id", "full_name", "position_id"), "employee_id")
+        .join(F.broadcast(day_types.select("day_type_id", "day_factor")), "day_type_id")
+        .join(F.broadcast(factors), "correct_day_type_id", "left")
+        .join(F.broadcast(positions), "position_id")
+        .withColumn("pay", pay("hours", "day_factor", "position_factor"))
+        .withColumn("correct_pay", pay("hours", "correct_factor", "position_factor"))
+    )
+    return joined.select(
+        "attendance_id", "employee_id", "full_name", "work_date", "day_type_id", "correct_day_type_id", "pay",
+        "correct_pay", (F.col("correct_pay") - F.col("pay")).cast(PAY_TYPE).alias("difference"),
+    )
+
+
 def _totals() -> list:
     return [
         F.sum("hours").cast(HOURS_TOTAL_TYPE).alias("total_hours"),

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tessera.operators import catalog as ops
 from tessera.operators import catalog_merge as merge
+from tessera.operators import tags
 from tessera.plans.files import PAGE_MOVIES_SQL
 from tessera.schemas import DOCUMENT_FIELDS
 from tessera.session import work_path
+from tessera.sources import html
 from tessera.sources.tables import Tables
 
 DEFAULT_SEARCH = "(đêm|silent h)"
@@ -128,6 +130,32 @@ UNION ALL
 SELECT id, 'kept' AS change, {_FIELDS_SQL} FROM c WHERE id NOT IN (SELECT id FROM n)
 """
 
+MOVIE_HISTORY_SQL = f"""
+WITH d AS (
+  SELECT p.*, f.fetched_at FROM ({PAGE_MOVIES_SQL}) p JOIN fetched_pages f ON f.page_id = p.page_id WHERE p.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY p.id, f.fetched_at ORDER BY p.page_id DESC, p.position DESC) = 1),
+w AS (SELECT *, row({_FIELDS_SQL}) AS fields FROM d),
+c AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at) = 1
+             OR fields IS DISTINCT FROM lag(fields) OVER (PARTITION BY id ORDER BY fetched_at) AS starts FROM w),
+v AS (SELECT *, CAST(sum(CAST(starts AS INTEGER)) OVER (PARTITION BY id ORDER BY fetched_at) AS INTEGER) AS version FROM c),
+t AS (SELECT id, version, min(fetched_at) AS valid_from, max(fetched_at) AS last_seen FROM v GROUP BY id, version)
+SELECT t.id, t.version, valid_from, lead(valid_from) OVER (PARTITION BY t.id ORDER BY t.version) AS valid_to, last_seen,
+       {_FIELDS_SQL}
+FROM t JOIN v ON v.id = t.id AND v.fetched_at = t.valid_from
+"""
+
+# Tags without repeated spellings, weighed by how rare they are among tagged movies.
+CHARACTERISTIC_TAGS_SQL = """
+WITH g AS (
+  SELECT DISTINCT movie_id, user_id, trim(regexp_replace(lower(nfc_normalize(tag)), '\\s+', ' ', 'g')) AS tag
+  FROM tags WHERE movie_id IN (SELECT movie_id FROM movies)),
+u AS (SELECT movie_id, tag, count(*) AS users FROM g WHERE tag <> '' GROUP BY movie_id, tag),
+w AS (SELECT *, round(users * ln((SELECT count(DISTINCT movie_id) FROM u) / count(*) OVER (PARTITION BY tag)), 9) AS weight FROM u),
+r AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY weight DESC, users DESC, tag) AS rank FROM w)
+SELECT CAST(r.movie_id AS INTEGER) AS movie_id, CAST(rank AS INTEGER) AS rank, title, tag, users, weight
+FROM r JOIN movies m ON m.movie_id = r.movie_id WHERE rank <= 5
+"""
+
 
 def _film_name_sql(title: str) -> str:
     plain = f"regexp_replace(trim(regexp_replace(lower(nfc_normalize({title})), '\\s+', ' ', 'g')), '^(.+), (the|an?)$', '\\2 \\1')"
@@ -244,3 +272,23 @@ def link_movies_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog document of each rated movie."""
     t = Tables(spark, data_dir)
     return merge.link_movies(t.movies, t.catalog)
+
+
+def catalog_movie_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each movie in the stored API pages, written to a table of its own."""
+    path = out_dir or work_path(spark, "catalog_movie_history")
+    merge.movie_versions(merge.page_documents(Tables(spark, data_dir).fetched_pages)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def compare_listing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings on the stored listing pages beside those of our own users."""
+    t = Tables(spark, data_dir)
+    cards = html.extract_listing_cards(t.fetched_pages)
+    return merge.compare_listing_ratings(cards, t.fetched_pages, t.movies, t.ratings)
+
+
+def characteristic_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags that set each movie apart."""
+    t = Tables(spark, data_dir)
+    return tags.characteristic_tags(t.tags, t.movies)

@@ -14,6 +14,7 @@ from tessera.operators import accounts as acc
 from tessera.operators import attendance_edits as att
 from tessera.operators import catalog_edits as cat
 from tessera.operators import payroll as pay
+from tessera.operators.name_suggestions import suggest_employees, unmatched_names
 from tessera.plans.payroll import MONTHLY_PAY_PER_EMPLOYEE_SQL
 from tessera.schemas import DOCUMENT_FIELDS, TEXT_FIELDS
 from tessera.session import work_path
@@ -390,6 +391,12 @@ def payroll_after_attendance_forms(
     return pay.monthly_payroll_per_employee(daily)
 
 
+def suggest_employees_for_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employees that attendance forms with an unknown name may mean."""
+    t = Tables(spark, data_dir)
+    return suggest_employees(unmatched_names(t.submissions, t.employees), t.employees)
+
+
 def add_staff_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create payroll accounts from account forms."""
     t = Tables(spark, data_dir)

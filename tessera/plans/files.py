@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import strip_parens
 from tessera.operators import catalog as cat
+from tessera.operators import page_audit
 from tessera.operators import price_series as series
 from tessera.operators import ratings as rt
 from tessera.schemas import DOCUMENT_FIELDS, RATED_MOVIES
@@ -222,3 +223,8 @@ def listing_records_to_csv(spark: SparkSession, data_dir: str, out_dir: str | No
     csv_path = out_dir or work_path(spark, "listing_csv")
     csv.write_csv(back.orderBy("record_no"), csv_path, header=True)
     return back
+
+
+def unusable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored fetches that gave no data, and the later ones that made up for them."""
+    return page_audit.unusable_pages(Tables(spark, data_dir).fetched_pages)

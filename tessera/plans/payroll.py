@@ -63,6 +63,21 @@ FROM attendance a LEFT JOIN employees e ON a.employee_id = e.employee_id
 WHERE reason IS NOT NULL
 """
 
+SUNDAY_PAY_ERRORS_SQL = """
+WITH w AS (
+  SELECT *, CASE WHEN day_type_id = 'N0' AND dayofweek(work_date) = 0 THEN 'N1'
+                 WHEN day_type_id = 'N1' AND dayofweek(work_date) <> 0 THEN 'N0' END AS correct_day_type_id,
+    25000 * (CASE WHEN hours <= 8 THEN hours WHEN hours > 8 THEN 8 + (hours - 8) * 1.5 END) AS ordinary_pay
+  FROM attendance)
+SELECT w.attendance_id, w.employee_id, e.full_name, w.work_date, w.day_type_id, w.correct_day_type_id,
+       CAST(ordinary_pay * d.day_factor * p.position_factor AS DECIMAL(38,4)) AS pay,
+       CAST(ordinary_pay * c.day_factor * p.position_factor AS DECIMAL(38,4)) AS correct_pay,
+       CAST(ordinary_pay * (c.day_factor - d.day_factor) * p.position_factor AS DECIMAL(38,4)) AS difference
+FROM w JOIN employees e ON e.employee_id = w.employee_id JOIN positions p ON p.position_id = e.position_id
+JOIN day_types d ON d.day_type_id = w.day_type_id LEFT JOIN day_types c ON c.day_type_id = w.correct_day_type_id
+WHERE w.correct_day_type_id IS NOT NULL
+"""
+
 HOURS_ANOMALIES_SQL = """
 SELECT attendance_id, employee_id, work_date, hours,
        CASE WHEN CAST(hours / 10 AS DECIMAL(5,2)) BETWEEN 0 AND 24
@@ -124,6 +139,12 @@ def unpaid_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.unpaid_attendance(t.attendance, t.employees, t.day_types, t.positions)
 
 
+def sunday_pay_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance records whose day type contradicts the calendar."""
+    t = Tables(spark, data_dir)
+    return ops.sunday_pay_errors(t.attendance, t.employees, t.day_types, t.positions)
+
+
 def attendance_hours_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance records with hours that cannot fit in a day."""
     return ops.hours_anomalies(Tables(spark, data_dir).attendance)

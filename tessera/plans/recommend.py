@@ -20,6 +20,8 @@ from tessera.operators import evaluation as ev
 from tessera.operators import ratings as rt
 from tessera.operators import recommend as rec
 from tessera.operators import similarity as sim
+from tessera.operators.catalog_merge import link_movies
+from tessera.plans.ratings import append_new_user_ratings
 from tessera.session import checkpoint_root, folder_path, work_path
 from tessera.sources.tables import Tables, read_stored
 
@@ -236,6 +238,32 @@ def onboard_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/lists")
 
 
+def refresh_recommendation_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add submitted ratings, refit the model and list ten unseen movies for every
+    user, each with its catalog poster.
+
+    Beside the outcomes and the new rated-movie table, the model is written to
+    ``model`` and one row per user with the whole list to ``pages``."""
+    t = Tables(spark, data_dir)
+    base = out_dir or work_path(spark, "recommendation_pages")
+    append_new_user_ratings(spark, data_dir, base)
+    rated = spark.read.parquet(f"{base}/rated_movies")
+    checkpoint_root(spark)
+    rows = rec.persisted(rec.training_rows(rated).where(F.abs("rating") < float("inf")))
+    try:
+        model = rec.train_als(rows)
+        rec.save_model(model, f"{base}/model")
+        users = rows.select("user_id").distinct()
+        lists = ev.model_lists(model, rated.select("user_id", "movie_id").distinct(), users, K)
+        details = t.movies.select("movie_id", "title").join(link_movies(t.movies, t.catalog), "movie_id")
+        entry = F.struct(F.col("position").alias("rank"), "movie_id", "score", "title", "catalog_id", "poster_path")
+        pages = lists.join(details, "movie_id", "left").groupBy("user_id").agg(F.sort_array(F.collect_list(entry)).alias("movies"))
+        pages.write.parquet(f"{base}/pages")
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(f"{base}/pages").select("user_id", F.inline("movies"))
+
+
 def cross_validate_als(spark: SparkSession, data_dir: str, grid: dict = rec.FULL_GRID, parallelism: int = 4) -> DataFrame:
     """Three-fold cross-validation over the setting grid on the training
     part; the best setting, refit on that whole part, is saved."""
@@ -276,7 +304,7 @@ def evaluate_top10_lists(spark: SparkSession, data_dir: str, out_dir: str | None
         checkpoint_root(spark)
         model = rec.train_als(training)
         rec.save_model(model, f"{base}/model")
-        made = ev.model_lists(model, training, users, K).withColumn("list", F.lit("model")).unionByName(
+        made = ev.model_lists(model, training, users, K).drop("score").withColumn("list", F.lit("model")).unionByName(
             ev.popularity_lists(training, users, K).withColumn("list", F.lit("popularity"))
         )
         lists = made.join(users, "user_id").select("user_id", "held_out", "list", "position", "movie_id")

@@ -1,17 +1,21 @@
 import datetime as dt
 import json
 import os
+import re
 import tempfile
+import unicodedata
 
 import pytest
 
 from tessera.operators import catalog_merge as merge
 from tessera.plans import catalog as jobs
 from tessera.schemas import CATALOG, DOCUMENT_FIELDS
+from tessera.sources import html
 from tessera.sources.tables import Tables
 from tests.compare import assert_same, duck_views, rows_of_spark
 
-CASES = [(jobs.merge_catalog_pages, jobs.MERGED_CATALOG_SQL), (jobs.link_movies_to_catalog, jobs.MOVIE_LINKS_SQL)]
+CASES = [(jobs.merge_catalog_pages, jobs.MERGED_CATALOG_SQL), (jobs.link_movies_to_catalog, jobs.MOVIE_LINKS_SQL),
+         (jobs.catalog_movie_history, jobs.MOVIE_HISTORY_SQL), (jobs.characteristic_tags, jobs.CHARACTERISTIC_TAGS_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -71,3 +75,39 @@ def test_names_match_by_year_and_form(spark):
     got = merge.link_movies(movies, spark.createDataFrame(rows, CATALOG)).collect()
     assert {r["movie_id"]: (r["candidates"], r["row_id"], r["catalog_id"], r["poster_path"]) for r in got} == {
         1: (2, 2, 11, None), 2: (1, 4, 13, "/p"), 6: (1, 5, 14, None), **dict.fromkeys((3, 4, 5, 7, 8), (0, None, None, None))}
+
+
+def test_movies_that_return_to_earlier_values_get_a_new_version(spark):
+    # Made-up API responses, one a day; day 4 has two, and the larger page counts.
+    titles = [(1, 1, "a"), (2, 2, "a"), (3, 3, "b"), (4, 4, "b"), (5, 4, "a"), (6, 5, None)]
+    pages = spark.createDataFrame(
+        [(i, "/discover/movie", dt.datetime(2024, 1, day), json.dumps({"page": i, "results": [{"id": 1, "title": title}]}))
+         for i, day, title in titles], "page_id long, url string, fetched_at timestamp, body string")
+    rows = merge.movie_versions(merge.page_documents(pages)).orderBy("version").collect()
+    day = lambda at: at and at.day
+    assert [(r["version"], r["title"], day(r["valid_from"]), day(r["last_seen"]), day(r["valid_to"])) for r in rows] == [
+        (1, "a", 1, 2, 3), (2, "b", 3, 3, 4), (3, "a", 4, 4, 5), (4, None, 5, 5, None)]
+
+
+def test_listing_ratings_match_a_plain_reading(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    fetched = {p["page_id"]: p["fetched_at"] for p in t.fetched_pages.collect()}
+    name = lambda title: re.sub(r"^(.+), (the|an?)$", r"\2 \1", re.sub(r"\s+", " ", unicodedata.normalize("NFC", title).lower().strip()))
+    best = {}
+    for c in html.extract_listing_cards(t.fetched_pages).collect():
+        years = re.findall(r"(?<![0-9])[0-9]{4}(?![0-9])", c["year"])
+        if c["title"] != "N/A" and years and re.fullmatch(r"[0-9]+(\.[0-9]+)?", c["rating"]):
+            key, order = (years[-1], name(c["title"])), (fetched[c["page_id"]], c["page_id"], c["card_no"])
+            best[key] = max(best.get(key, (order,)), (order, float(c["rating"])))
+    ratings = {}
+    for r in t.ratings.where("rating IS NOT NULL").collect():
+        ratings.setdefault(r["movie_id"], []).append(r["rating"])
+    expected = {}
+    for m in t.movies.collect():
+        found = re.fullmatch(r"(?s)(.*)\(([0-9]{4})\)", m["title"].strip())
+        key = found and (found[2], name(found[1]))
+        if key in best and m["movie_id"] in ratings:
+            own = ratings[m["movie_id"]]
+            expected[m["movie_id"]] = (best[key][1], pytest.approx(2 * sum(own) / len(own)), len(own))
+    got = jobs.compare_listing_ratings(spark, sf_dir).collect()
+    assert {r["movie_id"]: (r["listing_rating"], r["user_rating"], r["ratings"]) for r in got} == expected and expected

@@ -78,6 +78,25 @@ def test_evaluation_agrees_with_its_lists_and_sql(spark, small_dir):
         assert min(score[m] for m in listed) >= max([s for m, s in score.items() if m not in listed], default=0) - 1e-4
 
 
+def test_recommendation_pages_hold_the_best_unseen_movies(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="pages-") + "/run"
+    pages = {}
+    for r in jobs.refresh_recommendation_pages(spark, small_dir, out).orderBy("user_id", "rank").collect():
+        pages.setdefault(r["user_id"], []).append((r["rank"], r["movie_id"], r["score"]))
+    assert spark.read.parquet(f"{out}/pages").count() == len(pages)
+    rated = spark.read.parquet(f"{out}/rated_movies").collect()
+    known, movies = {}, {r["movie_id"] for r in rated if r["rating"] is not None}
+    for r in rated:
+        known.setdefault(r["user_id"], set()).add(r["movie_id"])
+    assert set(pages) == {r["user_id"] for r in rated if r["rating"] is not None}
+    factors = {(r["side"], r["id"]): r["features"] for r in rec.factor_table(rec.load_model(f"{out}/model")).collect()}
+    for user, listed in pages.items():
+        score = {m: sum(a * b for a, b in zip(factors["user", user], factors["item", m])) for m in movies - known[user]}
+        assert [rank for rank, _, _ in listed] == list(range(1, min(10, len(score)) + 1))
+        assert all(s == pytest.approx(score.pop(m), rel=1e-4) for _, m, s in listed)
+        assert min(s for _, _, s in listed) >= max(score.values(), default=0) - 1e-4
+
+
 def test_last_movie_and_popular_lists_of_few_ratings(spark):
     # Made-up ratings: user 1 knows the most popular movies, user 3 has one only.
     rows = [(1, m, 3.0, m) for m in range(12)] + [(2, 0, 3.0, 5), (2, 1, 3.0, 5), (3, 0, 3.0, 1), (4, 12, 1.0, 1), (4, 13, 1.0, 0)]
