@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import with_fields
 from tessera.llm.hashing import chunk_ends, utf8
 
 #: Chunk sizes in bytes.
@@ -133,10 +134,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield pd.DataFrame(encoder.encode(texts.tolist()), columns=["ids", "decoded"])
 
     encoded = F.pandas_udf(encode, "ids binary, decoded string")
-    names = [name for name in docs.columns if name not in ("ids", "decoded", "_encoded")]
-    return docs.withColumn("_encoded", encoded(F.coalesce("text", F.lit("")))).select(
-        *names, "_encoded.ids", "_encoded.decoded"
-    )
+    return with_fields(docs, encoded(F.coalesce("text", F.lit(""))), ["ids", "decoded"])
 
 
 def encoding_digests(encoded: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import with_fields
+
 MARKS = {"prefix": "<P>", "suffix": "<S>", "middle": "<M>"}
 #: The order of the parts in each form of example.
 FORMS = {"psm": ("prefix", "suffix", "middle"), "spm": ("suffix", "prefix", "middle")}
@@ -117,7 +119,7 @@ def infilling_examples(docs: DataFrame, seed: int = 1, plain: int = 10, spm: int
 
     key = F.concat_ws(":", F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     made = examples(F.coalesce("text", F.lit("")), F.sha2(key, 256))
-    return _with_fields(docs, made, arrow)
+    return with_fields(docs, made, arrow.names)
 
 
 def restored_texts(examples: DataFrame) -> DataFrame:
@@ -130,16 +132,7 @@ def restored_texts(examples: DataFrame) -> DataFrame:
         found = [restore(example, form) for example, form in zip(made.to_pylist(), forms.to_pylist())]
         return pa.array([("".join(read(pieces)), digest(pieces)) for pieces in found], arrow)
 
-    return _with_fields(examples, texts("example", "form"), arrow)
-
-
-def _with_fields(rows: DataFrame, made, fields: pa.StructType) -> DataFrame:
-    """``rows`` with the fields of the struct ``made`` as columns."""
-    names = [field.name for field in fields]
-    kept = rows.select(F.struct(*[F.col(f"`{name}`") for name in rows.columns]).alias("row"), made.alias("made"))
-    return kept.select(
-        *[F.col(f"row.`{name}`") for name in rows.columns if name not in names], *[f"made.{name}" for name in names]
-    )
+    return with_fields(examples, texts("example", "form"), arrow.names)
 
 
 def infilling_digests(examples: DataFrame) -> DataFrame:

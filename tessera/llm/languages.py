@@ -11,7 +11,6 @@ with the shortest code is predicted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,16 +19,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import with_fields
 from tessera.llm.hashing import utf8
 from tessera.session import work_path
 
 ORDER = 4
 #: Documents of each language that the trees are counted on, at most.
 MAX_DOCUMENTS = 1_500
-#: Contexts that each language adds to the trees, its own most frequent ones.
-MAX_CONTEXTS = 5_000
+_PARTS = 64  # parts in which the documents of a language are drawn
 _SLICE = 1 << 20  # bytes scored at a time
-_LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -77,7 +75,7 @@ class ContextTrees:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """A language and its probability; ``und`` and 0 if there is no letter."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return "und", 0.0
         lengths = self.code_lengths(text)
         best = int(lengths.argmin())
@@ -85,31 +83,29 @@ class ContextTrees:
 
 
 def build_trees(runs: pd.DataFrame) -> ContextTrees:
-    """Trees from counts ``n`` of byte runs (``run``: a context and the byte after
-    it as one integer, the last one lowest) in each ``lang``. Contexts have
-    ``size`` bytes, or ORDER without that column."""
+    """Trees from counts ``n`` of byte runs (``run``: a context of ORDER bytes and the
+    byte after it as one integer, the last one lowest) in each ``lang``."""
     languages = sorted(runs["lang"].unique())
     lang = np.searchsorted(np.array(languages, dtype=object), runs["lang"].to_numpy()) if languages else np.zeros(0, int)
     run, n = runs["run"].to_numpy(np.int64), runs["n"].to_numpy(np.float64)
-    size = runs["size"].to_numpy() if "size" in runs else np.full(len(run), ORDER)
     seen = np.unique(run & 255)
     symbols = np.zeros(256, dtype=np.int32)  # 0: a byte never seen
     symbols[seen] = np.arange(1, len(seen) + 1)
     width, count = len(seen) + 1, max(1, len(languages))
     contexts = [np.zeros(1, np.int64)]
-    contexts += [np.unique((run[size >= k] >> 8) & ((1 << 8 * k) - 1)) for k in range(1, ORDER + 1)]
+    contexts += [np.unique((run >> 8) & ((1 << 8 * k) - 1)) for k in range(1, ORDER + 1)]
     starts = np.cumsum([1] + [len(c) for c in contexts])
     longer, cells = (np.zeros((starts[-1], width), dtype=np.int32) for _ in range(2))
     shorter = np.ones(starts[-1], dtype=np.int32)
     escapes = np.zeros((starts[-1], count), dtype=np.float32)
     bits = np.zeros((1, count), dtype=np.float32)
     for order, own in enumerate(contexts):
-        mask, used = (1 << 8 * order) - 1, size >= order
-        pairs = np.searchsorted(own, (run[used] >> 8) & mask) * width + symbols[run[used] & 255]
+        mask = (1 << 8 * order) - 1
+        pairs = np.searchsorted(own, (run >> 8) & mask) * width + symbols[run & 255]
         # The empty context knows every byte.
         known = np.unique(pairs) if order else np.arange(width)
         table = np.zeros((len(known), count))
-        np.add.at(table, (np.searchsorted(known, pairs), lang[used]), n[used])
+        np.add.at(table, (np.searchsorted(known, pairs), lang), n)
         at, symbol = known // width, known % width
         places = np.arange(starts[order], starts[order + 1])
         total, kinds = np.zeros((2, len(own), count))
@@ -131,26 +127,18 @@ def build_trees(runs: pd.DataFrame) -> ContextTrees:
     return ContextTrees(languages, symbols, longer, shorter, cells, escapes, bits)
 
 
-def _frequent_contexts(counts: DataFrame, max_contexts: int) -> list[np.ndarray]:
-    """By length, the contexts that are among the most frequent of any language.
-    The shorter forms of a context are at least as frequent, so they are there too."""
-    context = lambda size: F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * size) - 1))
-    forms = F.array(*[F.struct(F.lit(k).alias("size"), context(k).alias("context")) for k in range(1, ORDER + 1)])
-    totals = counts.select("lang", "n", F.inline(forms)).groupBy("lang", "size", "context").agg(F.sum("n").alias("n"))
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "size", "context")
-    kept = totals.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_contexts)
-    found = kept.select("size", "context").distinct().toPandas()
-    return [found["context"][found["size"] == k].to_numpy(np.int64) for k in range(ORDER + 1)]
-
-
 def train_languages(docs: DataFrame, learn: Column | None = None, max_documents: int = MAX_DOCUMENTS) -> ContextTrees:
     """Count the trees on up to ``max_documents`` whole texts of each language,
-    chosen by a hash of the id, among the rows for which ``learn`` holds."""
+    chosen by a hash of the id, among the rows for which ``learn`` holds. Rows
+    without an id are left out. All contexts of these texts are kept."""
     known = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     known = known.where(learn) if learn is not None else known
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-    ids = ids.where(F.col("place") <= max_documents).select("doc_id", "lang").distinct()
+    ids = known.where("doc_id is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("draw")).distinct()
+    # First in many parts of a language, then in what these leave of it.
+    for part in (["lang", F.pmod("draw", F.lit(_PARTS))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*part).orderBy("draw", "doc_id"))
+        ids = ids.withColumn("place", place).where(F.col("place") <= max_documents).drop("place")
+    ids = ids.drop("draw")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -168,18 +156,7 @@ def train_languages(docs: DataFrame, learn: Column | None = None, max_documents:
     stored = work_path(docs.sparkSession, "byte-runs")
     sample.groupBy("lang", "run").agg(F.sum("n").alias("n")).write.parquet(stored)
     counts = docs.sparkSession.read.parquet(stored)
-    contexts = _frequent_contexts(counts, MAX_CONTEXTS)
-
-    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Cut each run to its longest context in the trees."""
-        for batch in batches:
-            run, size = batch["run"].to_numpy(), np.zeros(len(batch), dtype=np.int64)
-            for k in range(1, ORDER + 1):
-                size[np.isin((run >> 8) & ((1 << 8 * k) - 1), contexts[k])] = k
-            yield batch.assign(size=size, run=run & ((1 << 8 * (size + 1)) - 1))[["lang", "size", "run", "n"]]
-
-    cut = counts.mapInPandas(shorten, "lang string, size bigint, run bigint, n bigint")
-    return build_trees(cut.groupBy("lang", "size", "run").agg(F.sum("n").alias("n")).toPandas())
+    return build_trees(docs.sparkSession.read.parquet(stored).toPandas())
 
 
 def predict_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
@@ -194,5 +171,4 @@ def predict_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
             yield pd.DataFrame([trees.predict(text) for text in batch], columns=["lang_pred", "score"])
 
     found = F.pandas_udf(predict, "lang_pred string, score double")
-    names = [name for name in docs.columns if name not in ("lang_pred", "score", "_predicted")]
-    return docs.withColumn("_predicted", found("text")).select(*names, "_predicted.lang_pred", "_predicted.score")
+    return with_fields(docs, found("text"), ["lang_pred", "score"])

@@ -74,9 +74,9 @@ def _document_sizes(docs: DataFrame, seed: int) -> DataFrame:
     ).withColumn("size", F.col("size").cast("bigint"))
 
 
-def _assign_blocks(starts: dict, totals: dict, targets: dict, shard_words: int, seed: int) -> dict:
+def _assign_blocks(starts: dict, totals: dict, targets: dict, shard_words: int, seed: int) -> tuple[dict, int]:
     """Output shards of each (source, block), one for every round in which the
-    block is taken. Round r takes the blocks that start before what the target
+    block is taken, and the number of parts that keep each shard to ``shard_words``. Round r takes the blocks that start before what the target
     leaves after r whole passes over the source."""
     order = sorted(starts, key=lambda b: (b[0] is None, b[0] or "", b[1]))
     draws: dict = {source: [] for source in totals}
@@ -86,14 +86,17 @@ def _assign_blocks(starts: dict, totals: dict, targets: dict, shard_words: int,
                 draws[source].append(block)
     sources = [s for s in draws if draws[s]]
     quotas = np.array([len(draws[s]) for s in sources], dtype=np.int64)
-    # A shard holds a block at least.
-    shards = max(1, min(int(quotas.sum()), round(sum(targets.values()) / shard_words)))
+    # A shard of the tree holds a block at least. Where blocks are larger than
+    # shards should be, all shards are dealt into as many parts as it takes.
+    wanted = max(1, round(sum(targets.values()) / shard_words))
+    parts = -(-wanted // max(1, int(quotas.sum())))
+    shards = max(1, wanted // parts)
     placed: dict = {b: [] for b in order}
     if sources:
         for source, column in zip(sources, split_quotas(quotas, shards, np.random.default_rng(seed)).T):
             for block, shard in zip(draws[source], np.repeat(np.arange(shards), column).tolist()):
                 placed[source, block].append(shard)
-    return placed
+    return placed, parts
 
 
 def plan_mixture(docs: DataFrame, shard_words: int = SHARD_WORDS, seed: int = SEED, **shares) -> DataFrame:
@@ -115,7 +118,7 @@ def plan_mixture(docs: DataFrame, shard_words: int = SHARD_WORDS, seed: int = SE
         starts[source, block] = totals.get(source, 0)
         totals[source] = totals.get(source, 0) + size
     targets = target_sizes(totals, **shares)
-    placed = _assign_blocks(starts, totals, targets, shard_words, seed)
+    placed, parts = _assign_blocks(starts, totals, targets, shard_words, seed)
     rows = [(_source_key(s), b, starts[s, b], totals[s], float(targets[s]), shards) for (s, b), shards in placed.items()]
     blocks = docs.sparkSession.createDataFrame(
         rows, "source_key string, block int, start bigint, source_size bigint, target double, shards array<int>"
@@ -127,9 +130,10 @@ def plan_mixture(docs: DataFrame, shard_words: int = SHARD_WORDS, seed: int = SE
         sizes.withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
         .join(blocks, ["source_key", "block"])
         .withColumn("rounds", F.greatest(rounds, F.lit(0)).cast("int"))
+        .withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "key", F.lit("part")), F.lit(parts)).cast("int"))
         .select(
             "key", "doc_id", "source", "copies", "size", "source_size", "target",
-            F.slice("shards", F.lit(1), F.col("rounds")).alias("shards"),
+            F.transform(F.slice("shards", F.lit(1), F.col("rounds")), lambda shard: shard * parts + F.col("part")).alias("shards"),
         )
     )
 
@@ -144,22 +148,22 @@ def mix_documents(docs: DataFrame, seed: int = SEED, **options) -> DataFrame:
 
     Options are those of `plan_mixture`, as is the treatment of odd rows.
     """
-    plan = plan_mixture(docs, seed=seed, **options).select("key", F.posexplode("shards").alias("_mix_round", "shard"))
+    plan = plan_mixture(docs, seed=seed, **options).select("key", F.posexplode("shards").alias("round", "shard"))
     names = [name for name in docs.columns if name != "shard"]
-    taken = docs.select(*names, document_key().alias("_mix_key")).join(
-        plan.withColumnRenamed("key", "_mix_key"), "_mix_key"
-    )
+    rows = docs.select(document_key().alias("key"), F.struct(*[F.col(f"`{name}`") for name in names]).alias("row"))
     return (
-        taken.repartition("shard")
-        .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "_mix_key", "_mix_round"))
-        .select(*names, "shard")
+        rows.join(plan, "key")
+        .repartition("shard")
+        .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "key", "round"))
+        .select(*[F.col(f"row.`{name}`") for name in names], "shard")
     )
 
 
 def taken_words(plan: DataFrame) -> DataFrame:
-    """doc_id, size, source_size, target and taken for each document row."""
+    """doc_id, size, source_size, target, taken and shards for each document row."""
     return plan.select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.size("shards")).alias("taken"),
+        "shards",
         F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")).alias("row"),
     ).drop("row")

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import unused_name
 from tessera.session import work_path
 
 #: A repeated passage is removed from this many words on.
@@ -140,29 +141,30 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
     """
     key = F.xxhash64("doc_id", "text")
     names = [name for name in docs.columns if name != "removed_lines"]
+    own = {name: unused_name(docs, name) for name in ("key", "gaps", "rest", "words", "kept")}
     copies = repeated_passages(docs.select("doc_id", "text", key.alias("key")), least_words)
     # What stays lies in the gaps between removed runs and after the last one.
     before = Window.partitionBy("key").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     gaps = copies.withColumn("next", F.coalesce(F.max("last").over(before) + 1, F.lit(0)))
     gap = F.when(F.col("first") > F.col("next"), F.struct("next", F.col("first").alias("end")))
-    cuts = gaps.groupBy(F.col("key").alias("_key")).agg(
-        F.sort_array(F.collect_list(gap)).alias("_gaps"), (F.max("last") + 1).alias("_rest")
+    cuts = gaps.groupBy(F.col("key").alias(own["key"])).agg(
+        F.sort_array(F.collect_list(gap)).alias(own["gaps"]), (F.max("last") + 1).alias(own["rest"])
     )
-    cut = F.col("_rest").isNotNull()
+    cut = F.col(own["rest"]).isNotNull()
     # Words with the space after them.
     words = F.when(cut, F.split(F.ltrim("text", F.lit(_SPACES)), f"(?<={_SPACE})(?!{_SPACE})"))
-    joined = docs.withColumn("_key", key).join(cuts, "_key", "left").withColumn("_words", words)
-    rest = F.when(F.col("_rest") < F.size("_words"), F.array(F.struct(F.col("_rest").alias("next"), F.size("_words").alias("end"))))
-    joined = joined.withColumn("_gaps", F.when(rest.isNotNull(), F.concat("_gaps", rest)).otherwise(F.col("_gaps")))
-    ends_line = lambda at: F.contains(F.get("_words", at), F.lit("\n"))
+    joined = docs.withColumn(own["key"], key).join(cuts, own["key"], "left").withColumn(own["words"], words)
+    rest = F.when(F.col(own["rest"]) < F.size(own["words"]), F.array(F.struct(F.col(own["rest"]).alias("next"), F.size(own["words"]).alias("end"))))
+    joined = joined.withColumn(own["gaps"], F.when(rest.isNotNull(), F.concat(own["gaps"], rest)).otherwise(F.col(own["gaps"])))
+    ends_line = lambda at: F.contains(F.get(own["words"], at), F.lit("\n"))
     part = lambda g, i: F.concat(
-        F.when((i > 0) & ends_line(g["next"] - 1) & ~ends_line(F.get("_gaps", i - 1)["end"] - 1), "\n").otherwise(""),
-        F.array_join(F.slice("_words", g["next"] + 1, g["end"] - g["next"]), ""),
+        F.when((i > 0) & ends_line(g["next"] - 1) & ~ends_line(F.get(own["gaps"], i - 1)["end"] - 1), "\n").otherwise(""),
+        F.array_join(F.slice(own["words"], g["next"] + 1, g["end"] - g["next"]), ""),
     )
-    indent = F.when(F.get("_gaps", F.lit(0))["next"] == 0, F.regexp_extract("text", f"^{_SPACE}*", 0)).otherwise("")
-    joined = joined.withColumn("_kept", F.when(cut, F.concat(indent, F.array_join(F.transform("_gaps", part), ""))))
+    indent = F.when(F.get(own["gaps"], F.lit(0))["next"] == 0, F.regexp_extract("text", f"^{_SPACE}*", 0)).otherwise("")
+    joined = joined.withColumn(own["kept"], F.when(cut, F.concat(indent, F.array_join(F.transform(own["gaps"], part), ""))))
     lines = lambda text: F.when(F.col(text) == "", 0).otherwise(F.regexp_count(text, F.lit("\n")) + 1)
     return joined.select(
-        *[F.coalesce("_kept", "text").alias("text") if n == "text" else n for n in names],
-        F.when(cut, lines("text") - lines("_kept")).otherwise(0).alias("removed_lines"),
+        *[F.coalesce(own["kept"], "text").alias("text") if n == "text" else n for n in names],
+        F.when(cut, lines("text") - lines(own["kept"])).otherwise(0).alias("removed_lines"),
     )

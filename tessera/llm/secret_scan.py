@@ -17,6 +17,8 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import unused_name
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -159,16 +161,17 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     # Documents that share a key only share candidates, which are verified.
     key = F.xxhash64("text", "doc_id")
     found = _candidates(docs.select("text", key.alias("key")), rules)
-    found = found.withColumnsRenamed({"key": "_secret_key", "kinds": "_secret_kinds"})
+    own_key, own_kinds = unused_name(docs, "key"), unused_name(docs, "kinds")
+    found = found.withColumnsRenamed({"key": own_key, "kinds": own_kinds})
     indexed = {rule.kind for rule in rules if trigram_query(rule.pattern)}
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
 
     def spans(order: int, rule: Rule) -> Column:
-        wanted = F.array_contains("_secret_kinds", rule.kind) if rule.kind in indexed else F.rlike("text", F.lit(rule.pattern))
+        wanted = F.array_contains(own_kinds, rule.kind) if rule.kind in indexed else F.rlike("text", F.lit(rule.pattern))
         return F.when(wanted, find_spans(F.col("text"), rule, order)).otherwise(none)
 
     lists = [spans(order, rule) for order, rule in enumerate(rules)]
-    scanned = docs.withColumn("_secret_key", key).join(found, "_secret_key", "left")
+    scanned = docs.withColumn(own_key, key).join(found, own_key, "left")
     return scanned.select(*names, F.array_sort(F.concat(*lists)).alias("secrets"))
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import unused_name, with_fields
+
 #: Hex digits of the digest that join expressions with rules.
 PREFIX_DIGITS = 8
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -45,7 +47,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
         F.concat("host", "path").alias("rule"),
         _digest("host", "path").alias("digest"),
         F.struct(F.length(F.concat("host", "path")), F.length("host"), "verdict").alias("weight"),
-        F.col("verdict").alias("_decision"),
+        "verdict",
         F.struct(F.size(F.split("host", "\\.")).alias("labels"), F.length("path").alias("length")).alias("shape"),
     )
     # Host labels and path lengths that occur in rules, at most as many pairs as the longest rule allows.
@@ -66,13 +68,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     matches = expressions.withColumn("prefix", F.substring("found", 1, PREFIX_DIGITS)).join(
         rules.withColumn("prefix", F.substring("digest", 1, PREFIX_DIGITS)), "prefix"
     )
-    decided = (
-        matches.where("found = digest")
-        .groupBy("url")
-        .agg(F.max(F.struct("weight", "rule", "_decision")).alias("best"))
-        .select("url", "best.rule", "best._decision")
+    best = unused_name(pages, "best")
+    decided = matches.where("found = digest").groupBy("url").agg(F.max(F.struct("weight", "rule", "verdict")).alias(best))
+    judged = F.struct(
+        url_host("url").alias("host"),
+        url_path("url").alias("path"),
+        f"{best}.rule",
+        F.coalesce(f"{best}.verdict", F.lit(default)).alias("verdict"),
     )
-    kept = [name for name in pages.columns if name not in ("host", "path", "rule", "verdict")]
-    return pages.select(*kept, url_host("url").alias("host"), url_path("url").alias("path")).join(
-        decided, "url", "left"
-    ).select(*kept, "host", "path", "rule", F.coalesce("_decision", F.lit(default)).alias("verdict"))
+    return with_fields(pages.join(decided, "url", "left"), judged, ["host", "path", "rule", "verdict"]).drop(best)

@@ -37,6 +37,17 @@ def test_language_with_few_documents_beside_a_rich_one(spark):
     assert trees.predict(rich[0][:200])[0] == "a"
 
 
+def test_many_languages_keep_all_their_contexts(spark):
+    # Invented languages, each with a few letters of its own.
+    draw = random.Random(8)
+    texts = ["".join(draw.choices([chr(0x100 + 9 * i + k) for k in range(9)] + [" "], k=3_000)) for i in range(40)]
+    trees = languages.train_languages(documents(spark, texts * 2, ids=range(80), lang=[f"l{i}" for i in range(40)] * 2))
+    runs = {text[i : i + 2].encode() for text in texts for i in range(len(text) - 2)}
+    assert len(trees.languages) == 40 and len(trees.shorter) > len(runs) > 3_000
+    assert all(trees.predict(text[:100])[0] == f"l{i}" for i, text in enumerate(texts))
+    assert [trees.predict(text)[0] for text in ("² ½", "①Ⅷ_9", "a²")][:2] == ["und", "und"]
+
+
 def test_odd_texts_and_tables(spark):
     docs = documents(spark, ODD_TEXTS, lang=["a", None, "a", "b", "b", "a", "b", "a", None, "b"])
     labels = spark.createDataFrame([(3, 1), (6, 0), (3, 1), (4, None), (99, 0), (None, 1)], "doc_id long, quality int")

@@ -52,3 +52,11 @@ def test_mixture_holds_what_the_plan_takes(spark):
     assert len({r["shard"] for r in mixed}) > 1
     assert mixing.plan_mixture(documents(spark, [])).count() == 0
     assert mixing.mix_documents(documents(spark, [])).count() == 0
+
+
+def test_shards_stay_small_however_large_the_source(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCKS", 2)
+    docs = documents(spark, [f"text {i} " * 50 for i in range(200)], source=["x"] * 200)
+    rows = mixing.mix_documents(docs, shard_words=1_000).groupBy("shard").count().collect()
+    assert len(rows) > 15 and max(r["count"] for r in rows) < 40
+    assert sum(r["count"] for r in rows) == 300
