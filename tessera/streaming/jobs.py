@@ -11,7 +11,8 @@ without a transactional table format:
 * Aggregations keep their running totals in Spark's state store. A micro-batch
   adds only the totals that it changed, with its batch id, and readers take the
   newest totals of each key. A replayed batch adds equal totals again, which
-  changes nothing.
+  changes nothing. After every so many batches the newest totals of all keys are
+  written together, and readers start from these.
 * Movies are appended to the catalog store, leaving out pages that are stored
   already.
 
@@ -25,9 +26,12 @@ trigger every ``interval`` and returns the ``StreamingQuery``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.dates import utc_day
 from tessera.operators import payroll as pay_ops
@@ -36,7 +40,7 @@ from tessera.operators import ratings as rt
 from tessera.schemas import TABLES
 from tessera.session import folder_path
 from tessera.sources import api_pages, catalog_store, html
-from tessera.sources.tables import conform, read_table
+from tessera.sources.tables import conform, read_stored, read_table
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -66,12 +70,24 @@ def _run(writer, checkpoint: str, available_now: bool = True, interval: str = "3
 # ---- totals that change with each micro-batch ---------------------------
 
 
-def _keep_totals(totals: DataFrame, out: str, available_now: bool, interval: str):
+#: Micro-batches after which the totals of all keys are written together.
+COMPACT_EVERY = 100
+_COMPACTED = T.StructType().add("path", "string").add("batch_id", "long")
+
+
+def _keep_totals(totals: DataFrame, keys: list[str], out: str, available_now: bool, interval: str):
     """Run a streaming aggregation that adds the totals changed by each
-    micro-batch to ``out``."""
+    micro-batch to ``out``. Each batch has a folder, so readers open only those
+    since the totals were last written together."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{out}/totals")
+        batch.write.mode("append").parquet(f"{out}/totals/batch_id={batch_id}")
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            spark = batch.sparkSession
+            path = f"{out}/compacted/{batch_id}-{uuid.uuid4().hex[:12]}"
+            newest_totals(spark, out, keys).write.parquet(path)
+            # Named only once it is complete, so a stop before leaves the earlier ones in use.
+            spark.createDataFrame([(path, batch_id)], _COMPACTED).write.mode("append").parquet(f"{out}/compactions")
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write)
     return _run(writer, f"{out}/checkpoint", available_now, interval)
@@ -79,7 +95,11 @@ def _keep_totals(totals: DataFrame, out: str, available_now: bool, interval: str
 
 def newest_totals(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """The latest totals of each key."""
-    stored = spark.read.parquet(f"{out}/totals")
+    stored = spark.read.parquet(f"{out}/totals").withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    compacted = read_stored(spark, f"{out}/compactions", _COMPACTED).orderBy(F.desc("batch_id")).first()
+    if compacted:
+        older = spark.read.parquet(compacted["path"]).withColumn("batch_id", F.lit(compacted["batch_id"]))
+        stored = stored.where(F.col("batch_id") > compacted["batch_id"]).unionByName(older)
     values = [c for c in stored.columns if c not in (*keys, "batch_id")]
     newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
     return newest.select(*keys, "newest.*")
@@ -109,7 +129,7 @@ def movie_rating_stats(
     stats = table_stream(spark, folder, "ratings", files_per_trigger).groupBy("movie_id").agg(
         F.count("rating").alias("rating_count"), F.sum("rating").alias("rating_sum")
     )
-    query = _keep_totals(stats, out, available_now, interval)
+    query = _keep_totals(stats, ["movie_id"], out, available_now, interval)
     return movie_rating_means(spark, out) if available_now else query
 
 
@@ -129,7 +149,7 @@ def daily_rating_counts(
     out = out or folder_path(spark, "stream_daily_rating_counts", folder)
     rows = table_stream(spark, folder, "ratings", files_per_trigger)
     per_user = rows.groupBy(utc_day("epoch_s").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n"))
-    query = _keep_totals(per_user, out, available_now, interval)
+    query = _keep_totals(per_user, ["day", "user_id"], out, available_now, interval)
     if not available_now:
         return query
     return newest_totals(spark, out, ["day", "user_id"]).groupBy("day").agg(
@@ -155,11 +175,10 @@ def monthly_payroll_stream(
         read_table(spark, dims, "positions"), keep_employee_id=True, extra_keys=[SALT],
     )
     monthly = pay_ops.monthly_payroll_per_employee(daily)
-    query = _keep_totals(monthly, out, available_now, interval)
+    keys = [c for c in monthly.columns if c not in ("total_hours", "pay")]
+    query = _keep_totals(monthly, keys, out, available_now, interval)
     if not available_now:
         return query
-    totals = ["total_hours", "pay"]
-    keys = [c for c in monthly.columns if c not in totals]
     return newest_totals(spark, out, keys).select(*monthly.columns)
 
 

@@ -44,6 +44,19 @@ def test_movie_stats_restart_counts_once(spark, small_dir):
     assert rows_of_spark(got.select(F.col("movie_id").cast("bigint"), "rating_count", "average_rating")) == rows_of_spark(want)
 
 
+def test_totals_are_written_together_now_and_then(spark, small_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    ratings_table = spark.read.parquet(os.path.join(small_dir, "ratings.parquet"))
+    for number, piece in enumerate(_split_table(spark, small_dir, "ratings", folder, 5), start=1):
+        _arrive(piece)
+        got = jobs.movie_rating_stats(spark, folder, f"{tmp_path}/o")
+        compactions = jobs.read_stored(spark, f"{tmp_path}/o/compactions", jobs._COMPACTED)
+        assert compactions.count() == number // 2
+    counts = ratings_table.groupBy("movie_id").agg(F.count("rating").alias("rating_count"))
+    assert rows_of_spark(got.select(F.col("movie_id").cast("bigint"), "rating_count")) == rows_of_spark(counts)
+
+
 def test_daily_counts_restart_counts_once(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="arrivals-")
     out = tempfile.mkdtemp(prefix="stream-") + "/o"
