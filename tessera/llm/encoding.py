@@ -2,11 +2,10 @@
 
 A rolling hash cuts texts into content-defined chunks, so documents that share
 a passage share its chunks. A Python process encodes and decodes each chunk
-once and looks it up afterwards, also in later tasks. A cut can fall anywhere, also inside a word, where
-the pieces on both sides are not those of the whole text. Each join is
-therefore repaired: the text around the cut is encoded anew, widened on both
-sides up to the white space where the encoding of the whole text and those of
-its parts agree exactly.
+once and looks it up afterwards, also in later tasks. A cut can fall anywhere,
+also inside a word, where the pieces on both sides are not those of the whole
+text. Each join is therefore repaired: the words that a cut runs through are taken
+out of both chunks and encoded whole.
 """
 
 from __future__ import annotations
@@ -50,6 +49,12 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        # Two short cuts that many tokenizers allow: capitals read as small letters,
+        # and a comma or full stop after a letter is a piece of its own.
+        self.lowers = ids(letters.upper()) == ids(letters)
+        self.parts_ends = all(ids(f"{word}{end}") == ids(word) + ids(end) for word in (*letters, "word") for end in ".,")
         self.words: dict[bytes, tuple[bytes, str]] = {}
         self.chunks: dict[bytes, tuple[bytes, str]] = {}
 
@@ -58,8 +63,7 @@ class ChunkEncoder:
         if len(self.words) > KEPT_WORDS:
             self.words = {w: self.words[w] for w in words if w in self.words}
         new = [w for w in words if w not in self.words]
-        # A comma or full stop after a letter is always a piece of its own.
-        ended = [w for w in new if len(w) > 1 and w[-1] in b".," and w[-2] in _LETTERS]
+        ended = [w for w in new if self.parts_ends and len(w) > 1 and w[-1] in b".," and w[-2] in _LETTERS]
         plain = {w[:-1] for w in ended}.union((b".", b","), set(new).difference(ended))
         plain = [w for w in plain if w not in self.words]
         for start in range(0, len(plain), _SPELLED):
@@ -82,7 +86,7 @@ class ChunkEncoder:
         between them the words that a cut runs through."""
         data = utf8(text)
         raw = data.tobytes()
-        if b"<|" not in raw:  # special tokens are told apart by case
+        if self.lowers and b"<|" not in raw:  # special tokens are told apart by case
             raw = raw.lower()
             data = np.frombuffer(raw, dtype=np.uint8)
         parts, start, carried = [], 0, b""

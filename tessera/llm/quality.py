@@ -5,7 +5,10 @@ index vectors of the words around it, counted over all documents, so words
 used alike get vectors alike. A document is the mean and the spread of the
 vectors of its words, and a network of two layers turns these into a
 probability, whose temperature is set on labelled documents kept from training.
-Words share ``WORDS`` table rows by hash, so the table's size is fixed.
+
+Every word that makes up a ``RARE`` part of all text or more has a vector of its
+own, whatever the size of the corpus. Rarer words, of which there is no end, share
+``SHARED`` vectors by hash. So no table outgrows a task.
 """
 
 from __future__ import annotations
@@ -19,8 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import LOWER_KEYS, mix64, span_hashes, utf8
+from tessera.session import work_path
 
-WORDS, SIZE = 4_096, 32
+SHARED, SIZE = 4_096, 32
+#: The part of all words below which a word shares its vector.
+RARE = 1e-5
 #: Labelled documents that the network is fitted on, at most.
 MAX_LABELLED = 20_000
 _NEAR = (1, 2)  # distances at which words are neighbours
@@ -38,26 +44,55 @@ def _byte_kinds() -> np.ndarray:
 _KINDS = _byte_kinds()
 
 
-def word_rows(text: str | None) -> np.ndarray:
-    """Table rows of a text's words; a run of punctuation is a word too."""
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash of each word of a text; a run of punctuation is a word too."""
     data = utf8(text)
     kinds = np.zeros(len(data) + 2, dtype=np.int8)
     kinds[1:-1] = _KINDS[data]
     edges = np.flatnonzero(np.diff(kinds))
     inside = kinds[edges[:-1] + 1] > 0 if len(edges) else np.zeros(0, dtype=bool)
-    return (span_hashes(data, edges[:-1][inside], edges[1:][inside], LOWER_KEYS) % np.uint64(WORDS)).astype(np.int64)
+    return span_hashes(data, edges[:-1][inside], edges[1:][inside], LOWER_KEYS)
+
+
+def word_rows(text: str | None, common: np.ndarray) -> np.ndarray:
+    """Table rows of a text's words. ``common`` has the sorted hashes of words with
+    a row of their own, which follow the shared ones."""
+    hashes = word_hashes(text)
+    rows = (hashes % np.uint64(SHARED)).astype(np.int64)
+    if len(common):
+        place = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+        rows = np.where(common[place] == hashes, SHARED + place, rows)
+    return rows
+
+
+def common_words(docs: DataFrame, rare: float = RARE) -> np.ndarray:
+    """Sorted hashes of the words that are not rare, at most 1 / ``rare`` of them."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words, n = np.unique(np.concatenate([word_hashes(text) for text in batch["text"]]), return_counts=True)
+            yield pd.DataFrame({"word": words.view(np.int64), "n": n})
+
+    stored = work_path(docs.sparkSession, "word-counts")
+    counted = docs.select("text").mapInPandas(count, "word bigint, n bigint")
+    counted.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(stored)
+    counts = docs.sparkSession.read.parquet(stored)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    found = counts.where(F.col("n") >= rare * total).select("word").toPandas()["word"].to_numpy(np.int64)
+    return np.sort(found.view(np.uint64))
 
 
-def word_vectors(docs: DataFrame) -> np.ndarray:
+def word_vectors(docs: DataFrame, common: np.ndarray) -> np.ndarray:
     """The table of word vectors, counted over every text of ``docs``."""
+    height = SHARED + len(common)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        random = [mix64(np.arange(WORDS, dtype=np.uint64) + np.uint64(i * WORDS)) for i in range(_SIGNS)]
+        random = [mix64(np.arange(height, dtype=np.uint64) + np.uint64(i << 32)) for i in range(_SIGNS)]
         places = [(r % np.uint64(SIZE)).astype(np.int64) for r in random]
         signs = [1.0 - 2.0 * (r >> np.uint64(63)).astype(np.float64) for r in random]
-        table = np.zeros(WORDS * SIZE)
+        table = np.zeros(height * SIZE)
         for batch in batches:
-            texts, gap = [word_rows(text) for text in batch["text"]], np.full(max(_NEAR), -1)
+            texts, gap = [word_rows(text, common) for text in batch["text"]], np.full(max(_NEAR), -1)
             rows = np.concatenate([part for text in texts for part in (text, gap)])
             for step in _NEAR:
                 left, right = rows[:-step], rows[step:]
@@ -65,14 +100,14 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
                 left, right = left[both], right[both]
                 for word, other in ((left, right), (right, left)):
                     for place, sign in zip(places, signs):
-                        table += np.bincount(word * SIZE + place[other], sign[other], WORDS * SIZE)
-        counts = pd.DataFrame(table.reshape(WORDS, SIZE).astype(np.int64), columns=[f"v{i}" for i in range(SIZE)])
+                        table += np.bincount(word * SIZE + place[other], sign[other], height * SIZE)
+        counts = pd.DataFrame(table.reshape(height, SIZE).astype(np.int64), columns=[f"v{i}" for i in range(SIZE)])
         yield counts.rename_axis("word").reset_index().loc[counts.to_numpy().any(axis=1)]
 
     names = [f"v{i}" for i in range(SIZE)]
     counted = docs.select("text").mapInPandas(count, "word bigint, " + ", ".join(f"{n} bigint" for n in names))
     summed = counted.groupBy("word").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
-    table = np.zeros((WORDS, SIZE))
+    table = np.zeros((height, SIZE))
     table[summed["word"].to_numpy()] = summed[names].to_numpy()
     # What all words have in common says nothing about one of them.
     weight = np.abs(table).sum(axis=1, keepdims=True)
@@ -80,12 +115,18 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
-def pool(texts: pd.Series, vectors: np.ndarray) -> np.ndarray:
+def pool(texts: pd.Series, vectors: np.ndarray, common: np.ndarray) -> np.ndarray:
     """For each text the mean and the standard deviation of its words' vectors."""
-    counts = np.stack([np.bincount(word_rows(text), minlength=WORDS) for text in texts]).astype(np.float32)
-    counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    mean = counts @ vectors
-    return np.hstack([mean, np.sqrt(np.maximum(counts @ vectors**2 - mean**2, 0))])
+    rows = [word_rows(text, common) for text in texts]
+    sizes = np.array([len(r) for r in rows])
+    pooled = np.zeros((len(rows), 2 * SIZE))
+    full = np.flatnonzero(sizes)
+    if len(full):
+        words, starts, n = vectors[np.concatenate(rows)], (np.cumsum(sizes) - sizes)[full], sizes[full, None]
+        mean = np.add.reduceat(words, starts, dtype=np.float64) / n
+        square = np.add.reduceat(np.square(words, dtype=np.float64), starts) / n
+        pooled[full] = np.hstack([mean, np.sqrt(np.maximum(square - mean**2, 0))])
+    return pooled
 
 
 def _slices(texts: pd.Series) -> Iterator[pd.Series]:
@@ -154,7 +195,8 @@ def score_quality(
     and empty texts are scored as texts without words. Without any usable label
     every score is 0.5. Repeated rows get equal scores; only texts are scored.
     """
-    vectors = word_vectors(docs)
+    common = common_words(docs)
+    vectors = word_vectors(docs, common)
     chosen = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     chosen = chosen.where(learn) if learn is not None else chosen
     chosen = chosen.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
@@ -164,7 +206,7 @@ def score_quality(
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for texts in _slices(batch["text"]):
-                yield batch.loc[texts.index, ["doc_id", "quality"]].assign(pooled=list(pool(texts, vectors)))
+                yield batch.loc[texts.index, ["doc_id", "quality"]].assign(pooled=list(pool(texts, vectors, common)))
 
     # The chosen labels are bounded by max_labelled, so they fit everywhere.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -175,7 +217,7 @@ def score_quality(
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            scores = [network.scores(pool(texts, vectors)) for texts in _slices(batch)]
+            scores = [network.scores(pool(texts, vectors, common)) for texts in _slices(batch)]
             yield pd.Series(np.concatenate(scores) if scores else [], dtype=float)
 
     return docs.withColumn("score", F.pandas_udf(score, "double")("text"))

@@ -1,5 +1,5 @@
 import hashlib
-import os
+import json
 
 import numpy as np
 import pytest
@@ -32,6 +32,19 @@ def test_encoder_equals_the_library(tokenizer, spark, sf_dir):
         assert encoder.encode(texts) == [expected(tokenizer, text) for text in texts]
 
 
+def test_tokenizers_with_other_rules(tokenizer):
+    with open(jobs.tokenizer_file(), encoding="utf-8") as file:
+        definition = json.load(file)
+    # One that tells capitals apart and keeps punctuation with its word.
+    definition["normalizer"]["normalizers"].pop()
+    definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] = r"\S+"
+    text = json.dumps(definition)
+    other, encoder = Tokenizer.from_str(text), ChunkEncoder(text)
+    texts = ["Hello hello HELLO", "hello end. End, end", "Ab. ab. AB." * 300]
+    assert encoder.encode(texts) == [expected(other, text) for text in texts]
+    assert expected(other, texts[0]) != expected(tokenizer, texts[0])
+
+
 def test_whole_table(tokenizer, spark):
     texts = ODD_TEXTS + ODD
     encoded = encode_documents(documents(spark, texts), jobs.tokenizer_file())

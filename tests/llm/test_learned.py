@@ -20,6 +20,24 @@ def test_quality_on_held_out_labels(spark, sf_dir):
     assert sum(s < jobs.GOOD for s in bad) > 0.85 * len(bad)
 
 
+def test_word_vectors_match_brute_force(spark):
+    import numpy as np
+
+    # Two words that stand in the same surroundings, one that does not, and rare ones.
+    texts = [f"the {w} sat down, r{i} x{i}" for i in range(300) for w in ("cat", "dog")] + ["a fish swims"] * 300 + ODD_TEXTS
+    docs = documents(spark, texts)
+    common = quality.common_words(docs, rare=1e-3)
+    hashes = {w: quality.word_hashes(w)[0] for w in ("the", "cat", "dog", "sat", "fish", ",", "r7")}
+    assert set(common.tolist()) >= {int(h) for w, h in hashes.items() if w != "r7"} and int(hashes["r7"]) not in common.tolist()
+    rows = {w: quality.word_rows(w, common)[0] for w in hashes}
+    assert len({rows[w] for w in rows if w != "r7"}) == 6 and rows["r7"] < quality.SHARED <= min(rows[w] for w in rows if w != "r7")
+    vectors = quality.word_vectors(docs, common)
+    assert vectors[rows["cat"]] @ vectors[rows["dog"]] > 0.99 > 0.5 > vectors[rows["cat"]] @ vectors[rows["fish"]]
+    for text, pooled in zip(["the cat sat", "", "fish"], quality.pool(["the cat sat", "", "fish"], vectors, common)):
+        own = [vectors[r] for r in quality.word_rows(text, common)] or [np.zeros(quality.SIZE)]
+        assert np.allclose(pooled, np.hstack([np.mean(own, axis=0), np.std(own, axis=0)]), atol=1e-4)
+
+
 def test_language_on_held_out_documents(spark, sf_dir):
     docs = read_table(spark, sf_dir, "documents")
     found = jobs.document_languages(spark, sf_dir).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
