@@ -10,6 +10,7 @@ out of both chunks and encoded whole.
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -104,6 +105,17 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
         """For each text its ids, packed as little-endian unsigned 32-bit
         integers, and the text that they decode to."""
+        # Millions of small objects are made here and none refers back to another, so
+        # looking for cycles among them would only take time.
+        looking = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if looking:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
         if len(self.chunks) > KEPT_CHUNKS:
             self.chunks.clear()
         rows = [self._parts(text) for text in texts]
