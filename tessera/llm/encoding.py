@@ -28,8 +28,8 @@ from tessera.llm.hashing import chunk_ends, utf8
 #: Chunk sizes in bytes.
 LEAST, NORMAL, MOST = 64, 256, 2_048
 #: Chunks that a process keeps before it starts anew, and words that it keeps
-#: before it forgets those that the texts at hand don't use.
-KEPT_CHUNKS, KEPT_WORDS = 20_000, 100_000
+#: before it forgets those that it met once.
+KEPT_CHUNKS, KEPT_WORDS = 20_000, 500_000
 _SPELLED = 10_000  # words given to the tokenizer at a time
 #: Characters of text that a task encodes before it hands the rows on.
 _CHARS = 2_000_000
@@ -57,13 +57,17 @@ class ChunkEncoder:
         self.lowers = ids(letters.upper()) == ids(letters)
         self.parts_ends = all(ids(f"{word}{end}") == ids(word) + ids(end) for word in (*letters, "word") for end in ".,")
         self.words: dict[bytes, tuple[bytes, str]] = {}
+        self.met_again: set[bytes] = set()  # words that more than one batch of texts had
         self.chunks: dict[bytes, tuple[bytes, str]] = {}
 
     def _spell(self, words: set[bytes]) -> None:
         """Encode and decode words that are not known yet."""
-        if len(self.words) > KEPT_WORDS:
-            self.words = {w: self.words[w] for w in words if w in self.words}
         new = [w for w in words if w not in self.words]
+        self.met_again.update(words.difference(new))
+        if len(self.words) > KEPT_WORDS:
+            if len(self.met_again) > KEPT_WORDS // 2:
+                self.met_again = words.difference(new)
+            self.words = {w: self.words[w] for w in self.met_again}
         ended = [w for w in new if self.parts_ends and len(w) > 1 and w[-1] in b".," and w[-2] in _LETTERS]
         plain = {w[:-1] for w in ended}.union((b".", b","), set(new).difference(ended))
         plain = [w for w in plain if w not in self.words]
