@@ -32,7 +32,7 @@ LEAST, NORMAL, MOST = 64, 256, 2_048
 KEPT_CHUNKS, KEPT_WORDS = 20_000, 500_000
 _SPELLED = 10_000  # words given to the tokenizer at a time
 #: Characters of text that a task encodes before it hands the rows on.
-_CHARS = 2_000_000
+_CHARS = 1_000_000
 _LETTERS = frozenset(b"abcdefghijklmnopqrstuvwxyz")
 
 

@@ -70,8 +70,14 @@ def common_words(docs: DataFrame, rare: float = RARE) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words, n = np.unique(np.concatenate([word_hashes(text) for text in batch["text"]]), return_counts=True)
-            yield pd.DataFrame({"word": words.view(np.int64), "n": n})
+            parts = [
+                np.unique(np.concatenate([word_hashes(text) for text in texts]), return_counts=True)
+                for texts in _slices(batch["text"])
+            ]
+            if parts:
+                words, place = np.unique(np.concatenate([part[0] for part in parts]), return_inverse=True)
+                n = np.bincount(place, np.concatenate([part[1] for part in parts]), len(words))
+                yield pd.DataFrame({"word": words.view(np.int64), "n": n.astype(np.int64)})
 
     stored = work_path(docs.sparkSession, "word-counts")
     counted = docs.select("text").mapInPandas(count, "word bigint, n bigint")
@@ -91,8 +97,8 @@ def word_vectors(docs: DataFrame, common: np.ndarray) -> np.ndarray:
         places = [(r % np.uint64(SIZE)).astype(np.int64) for r in random]
         signs = [1.0 - 2.0 * (r >> np.uint64(63)).astype(np.float64) for r in random]
         table = np.zeros(height * SIZE)
-        for batch in batches:
-            texts, gap = [word_rows(text, common) for text in batch["text"]], np.full(max(_NEAR), -1)
+        for part in (texts for batch in batches for texts in _slices(batch["text"])):
+            texts, gap = [word_rows(text, common) for text in part], np.full(max(_NEAR), -1)
             rows = np.concatenate([part for text in texts for part in (text, gap)])
             for step in _NEAR:
                 left, right = rows[:-step], rows[step:]
