@@ -31,7 +31,7 @@ RARE = 1e-5
 MAX_LABELLED = 20_000
 _NEAR = (1, 2)  # distances at which words are neighbours
 _SIGNS = 2  # entries of an index vector that are not zero
-_CHARS = 2_000_000  # characters of text pooled at a time
+_COUNTED, _POOLED = 2_000_000, 300_000  # characters of text counted and pooled at a time
 
 
 def _byte_kinds() -> np.ndarray:
@@ -72,7 +72,7 @@ def common_words(docs: DataFrame, rare: float = RARE) -> np.ndarray:
         for batch in batches:
             parts = [
                 np.unique(np.concatenate([word_hashes(text) for text in texts]), return_counts=True)
-                for texts in _slices(batch["text"])
+                for texts in _slices(batch["text"], _COUNTED)
             ]
             if parts:
                 words, place = np.unique(np.concatenate([part[0] for part in parts]), return_inverse=True)
@@ -97,7 +97,7 @@ def word_vectors(docs: DataFrame, common: np.ndarray) -> np.ndarray:
         places = [(r % np.uint64(SIZE)).astype(np.int64) for r in random]
         signs = [1.0 - 2.0 * (r >> np.uint64(63)).astype(np.float64) for r in random]
         table = np.zeros(height * SIZE)
-        for part in (texts for batch in batches for texts in _slices(batch["text"])):
+        for part in (texts for batch in batches for texts in _slices(batch["text"], _COUNTED)):
             texts, gap = [word_rows(text, common) for text in part], np.full(max(_NEAR), -1)
             rows = np.concatenate([part for text in texts for part in (text, gap)])
             for step in _NEAR:
@@ -135,9 +135,9 @@ def pool(texts: pd.Series, vectors: np.ndarray, common: np.ndarray) -> np.ndarra
     return pooled
 
 
-def _slices(texts: pd.Series) -> Iterator[pd.Series]:
-    """Consecutive parts of a batch that bound the memory of pooling."""
-    part = np.maximum(texts.str.len().fillna(0).cumsum() // _CHARS, np.arange(len(texts)) // 500)
+def _slices(texts: pd.Series, chars: int) -> Iterator[pd.Series]:
+    """Consecutive parts of a batch, so that no step needs much memory."""
+    part = np.maximum(texts.str.len().fillna(0).cumsum() // chars, np.arange(len(texts)) // 500)
     for _, rows in texts.groupby(part.to_numpy()):
         yield rows
 
@@ -211,7 +211,7 @@ def score_quality(
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for texts in _slices(batch["text"]):
+            for texts in _slices(batch["text"], _POOLED):
                 yield batch.loc[texts.index, ["doc_id", "quality"]].assign(pooled=list(pool(texts, vectors, common)))
 
     # The chosen labels are bounded by max_labelled, so they fit everywhere.
@@ -223,7 +223,7 @@ def score_quality(
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            scores = [network.scores(pool(texts, vectors, common)) for texts in _slices(batch)]
+            scores = [network.scores(pool(texts, vectors, common)) for texts in _slices(batch, _POOLED)]
             yield pd.Series(np.concatenate(scores) if scores else [], dtype=float)
 
     return docs.withColumn("score", F.pandas_udf(score, "double")("text"))
