@@ -43,7 +43,8 @@ class ChunkEncoder:
     that no piece spans it, and joins pieces with a blank when it decodes.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kept_words: int = KEPT_WORDS):
+        self.kept_words = kept_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already share the cores
         from tokenizers import Tokenizer
 
@@ -64,8 +65,8 @@ class ChunkEncoder:
         """Encode and decode words that are not known yet."""
         new = [w for w in words if w not in self.words]
         self.met_again.update(words.difference(new))
-        if len(self.words) > KEPT_WORDS:
-            if len(self.met_again) > KEPT_WORDS // 2:
+        if len(self.words) > self.kept_words:
+            if len(self.met_again) > self.kept_words // 2:
                 self.met_again = words.difference(new)
             self.words = {w: self.words[w] for w in self.met_again}
         ended = [w for w in new if self.parts_ends and len(w) > 1 and w[-1] in b".," and w[-2] in _LETTERS]
@@ -131,23 +132,25 @@ class ChunkEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> ChunkEncoder:
+def _encoder(definition: str, kept_words: int) -> ChunkEncoder:
     """The encoder of this Python process, which its later tasks use again."""
-    return ChunkEncoder(definition)
+    return ChunkEncoder(definition, kept_words)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, kept_words: int = KEPT_WORDS) -> DataFrame:
     """``docs`` with ``ids`` (packed as little-endian unsigned 32-bit integers)
     and ``decoded``, each replaced if there is one.
 
     Whole texts are encoded without added special tokens; null reads as empty
     and gives no ids. The tokenizer's file is read once, on the driver, and
-    sent to the tasks. Rows are independent of each other.
+    sent to the tasks. Rows are independent of each other. Each Python process keeps
+    about ``kept_words`` words from task to task, some 300 bytes each; with fewer it
+    takes longer.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(definition)
+        encoder = _encoder(definition, kept_words)
         for batch in batches:
             part = batch.str.len().cumsum() // _CHARS
             for _, texts in batch.groupby(part.to_numpy()):
