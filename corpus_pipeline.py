@@ -45,7 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, packed, with their number."""
-    encoded = encode_documents(docs, tokenizer_file())
+    # Python processes go on to other work afterwards, so they keep fewer words.
+    encoded = encode_documents(docs, tokenizer_file(), kept_words=100_000)
     return encoded.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("int").alias("n_tokens"), "ids")
 
 
