@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import catalog as ops
 from tessera.operators import catalog_merge as merge
-from tessera.operators import tags
+from tessera.operators import descriptions, tags
 from tessera.plans.files import PAGE_MOVIES_SQL
 from tessera.schemas import DOCUMENT_FIELDS
 from tessera.session import work_path
@@ -156,6 +156,26 @@ SELECT CAST(r.movie_id AS INTEGER) AS movie_id, CAST(rank AS INTEGER) AS rank, t
 FROM r JOIN movies m ON m.movie_id = r.movie_id WHERE rank <= 5
 """
 
+# The cosine of every two movies' word weights.
+SIMILAR_CATALOG_MOVIES_SQL = """
+WITH d AS (SELECT * FROM catalog WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_id DESC) = 1),
+n AS (
+  SELECT id, word, count(*) AS n
+  FROM (SELECT id, unnest(regexp_extract_all(lower(nfc_normalize(overview)), '[\\p{L}\\p{M}\\p{Nd}]+')) AS word FROM d)
+  GROUP BY id, word),
+w AS (SELECT id, word, n * ln((SELECT count(DISTINCT id) FROM n) / count(*) OVER (PARTITION BY word)) AS weight FROM n),
+l AS (SELECT id, sqrt(sum(weight * weight)) AS length FROM w GROUP BY id HAVING length > 0),
+s AS (
+  SELECT a.id, b.id AS similar_id, sum(a.weight * b.weight) AS product
+  FROM w a JOIN w b ON a.word = b.word AND a.id <> b.id GROUP BY a.id, b.id),
+r AS (
+  SELECT s.id, similar_id, round(product / (x.length * y.length), 9) AS similarity,
+         row_number() OVER (PARTITION BY s.id ORDER BY similarity DESC, similar_id) AS rank
+  FROM s JOIN l x ON x.id = s.id JOIN l y ON y.id = similar_id)
+SELECT r.id, CAST(rank AS INTEGER) AS rank, similar_id, d.title AS similar_title, similarity
+FROM r JOIN d ON d.id = similar_id WHERE rank <= 10 AND similarity > 0
+"""
+
 
 def _film_name_sql(title: str) -> str:
     plain = f"regexp_replace(trim(regexp_replace(lower(nfc_normalize({title})), '\\s+', ' ', 'g')), '^(.+), (the|an?)$', '\\2 \\1')"
@@ -292,3 +312,8 @@ def characteristic_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags that set each movie apart."""
     t = Tables(spark, data_dir)
     return tags.characteristic_tags(t.tags, t.movies)
+
+
+def similar_catalog_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies whose descriptions are most like each movie's."""
+    return descriptions.similar_descriptions(Tables(spark, data_dir).catalog)
