@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import chunk_ends, span_hashes, utf8
@@ -27,6 +27,8 @@ LEAST, NORMAL, MOST = 12, 32, 128
 _LENGTH_BITS = np.uint64(255)
 #: Rows that a task gathers before it hands them on.
 _ROWS = 500
+#: Text that one task reads, on average.
+TASK_BYTES = 64 << 20
 
 
 def chunk_set(text: str | None) -> np.ndarray:
@@ -64,24 +66,25 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("fingerprint", fingerprint(F.coalesce("text", F.lit(""))))
 
 
-def _with_following(docs: DataFrame, partitions: int) -> DataFrame:
+def _with_following(docs: DataFrame) -> DataFrame:
     """Rows in order of ``key`` within ranges, each range closed by the first
-    row of the next one (``guest``). Only range bounds pass through the driver,
-    as many as there are ranges."""
-    ranges = 4 * partitions
+    row of the next one (``guest``), the last by the first of all. There are more
+    ranges the more text there is, so a task reads about ``TASK_BYTES`` of it."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    tasks = max(4 * docs.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    ranges = 4 * tasks
     bounds = sorted(set(docs.approxQuantile("key", [i / ranges for i in range(1, ranges)], 0.2 / ranges)))
     splits = [-float("inf"), *(bounds or [0.0]), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="key", outputCol="range").transform(docs)
-    firsts = [tuple(r) for r in ranged.groupBy("range").agg(F.min("key")).orderBy("range").collect()]
-    before = dict(zip([key for _, key in firsts[1:] + firsts[:1]], [part for part, _ in firsts]))
-    if not before:
-        return ranged.withColumn("guest", F.lit(False))
-    places = docs.sparkSession.createDataFrame(list(before.items()), "key bigint, range double")
-    guests = docs.where(F.col("key").isin(list(before))).join(places, "key")
+    # One row for each range from here to the join.
+    firsts, order = ranged.groupBy("range").agg(F.min("key").alias("first")), Window.orderBy("range")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    following = F.coalesce(F.lead("first").over(order), F.first("first").over(whole))
+    guests = docs.join(F.broadcast(firsts.select("range", following.alias("key"))), "key")
     return (
         ranged.withColumn("guest", F.lit(False))
         .unionByName(guests.withColumn("guest", F.lit(True)))
-        .repartition("range")
+        .repartition(tasks, "range")
         .sortWithinPartitions("range", "guest", "key", "text")
     )
 
@@ -96,7 +99,6 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     Null texts count as empty, null ids come last; a lone document follows
     itself. Rows with equal ids follow each other in the order of their texts.
     """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.select(
         "doc_id",
         F.coalesce("text", F.lit("")).alias("text"),
@@ -123,7 +125,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
                     rows = []
         yield pd.DataFrame(rows, columns=names)
 
-    return _with_following(keyed, partitions).mapInPandas(
+    return _with_following(keyed).mapInPandas(
         compare,
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_chars bigint, edited_sha256 string, "
         "fingerprint string, edited_fingerprint string, near_edited double, near_next double",

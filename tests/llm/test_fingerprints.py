@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from tessera.llm import fingerprints, hashing
 from tests.llm.rows import ODD_TEXTS, documents
@@ -27,7 +28,9 @@ def test_chunks_resist_shifts():
     assert fingerprints.likeness(fingerprints.chunk_set(text), fingerprints.chunk_set(other)) == 0
 
 
-def test_edited_texts_follow_the_next_document(spark):
+@pytest.mark.parametrize("task_bytes", [fingerprints.TASK_BYTES, 500])
+def test_edited_texts_follow_the_next_document(spark, monkeypatch, task_bytes):
+    monkeypatch.setattr(fingerprints, "TASK_BYTES", task_bytes)
     texts = ODD_TEXTS + [f"{i} " + " ".join(f"word{i * j}" for j in range(200)) for i in range(40)]
     ids = [7 * i - 50 for i in range(len(texts))]
     rows = fingerprints.edited_fingerprints(documents(spark, texts, ids=ids)).orderBy("doc_id").collect()
