@@ -27,8 +27,9 @@ LEAST, NORMAL, MOST = 12, 32, 128
 _LENGTH_BITS = np.uint64(255)
 #: Rows that a task gathers before it hands them on.
 _ROWS = 500
-#: Text that one task reads, on average.
-TASK_BYTES = 64 << 20
+#: Text that one task reads, on average. For hundreds of terabytes, pass a larger
+#: size, so that there are not millions of tasks.
+TASK_BYTES = 16 << 20
 
 
 def chunk_set(text: str | None) -> np.ndarray:
@@ -66,12 +67,12 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("fingerprint", fingerprint(F.coalesce("text", F.lit(""))))
 
 
-def _with_following(docs: DataFrame) -> DataFrame:
+def _with_following(docs: DataFrame, task_bytes: int) -> DataFrame:
     """Rows in order of ``key`` within ranges, each range closed by the first
     row of the next one (``guest``), the last by the first of all. There are more
-    ranges the more text there is, so a task reads about ``TASK_BYTES`` of it."""
+    ranges the more text there is, so a task reads about ``task_bytes`` of it."""
     size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
-    tasks = max(4 * docs.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    tasks = -(-size // task_bytes) or 1
     ranges = 4 * tasks
     bounds = sorted(set(docs.approxQuantile("key", [i / ranges for i in range(1, ranges)], 0.2 / ranges)))
     splits = [-float("inf"), *(bounds or [0.0]), float("inf")]
@@ -89,7 +90,7 @@ def _with_following(docs: DataFrame) -> DataFrame:
     )
 
 
-def edited_fingerprints(docs: DataFrame) -> DataFrame:
+def edited_fingerprints(docs: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     """How well fingerprints recognise an edited text, for each document.
 
     The edited text has its last quarter replaced by the start of the next
@@ -125,7 +126,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
                     rows = []
         yield pd.DataFrame(rows, columns=names)
 
-    return _with_following(keyed).mapInPandas(
+    return _with_following(keyed, task_bytes).mapInPandas(
         compare,
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_chars bigint, edited_sha256 string, "
         "fingerprint string, edited_fingerprint string, near_edited double, near_next double",

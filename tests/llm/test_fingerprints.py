@@ -29,11 +29,10 @@ def test_chunks_resist_shifts():
 
 
 @pytest.mark.parametrize("task_bytes", [fingerprints.TASK_BYTES, 500])
-def test_edited_texts_follow_the_next_document(spark, monkeypatch, task_bytes):
-    monkeypatch.setattr(fingerprints, "TASK_BYTES", task_bytes)
+def test_edited_texts_follow_the_next_document(spark, task_bytes):
     texts = ODD_TEXTS + [f"{i} " + " ".join(f"word{i * j}" for j in range(200)) for i in range(40)]
     ids = [7 * i - 50 for i in range(len(texts))]
-    rows = fingerprints.edited_fingerprints(documents(spark, texts, ids=ids)).orderBy("doc_id").collect()
+    rows = fingerprints.edited_fingerprints(documents(spark, texts, ids=ids), task_bytes).orderBy("doc_id").collect()
     assert [r["doc_id"] for r in rows] == ids
     for i, row in enumerate(rows):
         text, following = texts[i] or "", texts[(i + 1) % len(texts)] or ""
