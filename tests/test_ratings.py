@@ -88,3 +88,14 @@ def test_latest_rating_prefers_time_then_rating(spark):
         "user_id int, movie_id int, rating double, epoch_s long")
     got = sorted(tuple(r) for r in ops.latest_rating_per_pair(df).collect())
     assert got == [(1, 1, 2.0, 20), (2, 1, None, 5)]
+
+
+def test_more_ratings_are_grouped_in_more_tasks(spark, monkeypatch):
+    # Made-up ratings: each pair has several times, each twice.
+    monkeypatch.setattr(ops, "TASK_ROWS", 40)
+    rows = [(u, m, 1.0 + (u + m + at) % 5, at) for u in range(10) for m in range(5) for at in range(4)] * 2
+    df = spark.createDataFrame(rows, "user_id int, movie_id int, rating double, epoch_s long").coalesce(1)
+    assert ops.task_count(df) == 10 and ops.task_count(df.limit(0)) == 1
+    latest = ops.latest_rating_per_pair(df)
+    assert "REPARTITION_BY_NUM" in latest._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, latest.collect())) == [(u, m, 1.0 + (u + m + 3) % 5, 3) for u in range(10) for m in range(5)]
