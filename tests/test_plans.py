@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from tessera.operators import ratings as rt
 from tessera.plans import catalog, edits, files, payroll, ratings, recommend
 
 
@@ -62,3 +63,11 @@ def test_top_k_per_key_limits_before_the_shuffle(spark, small_dir):
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = plan_text(ratings.user_rating_profile(spark, small_dir))
     assert "ReadSchema: struct<user_id:bigint,rating:double,epoch_s:bigint>" in plan
+
+
+def test_ratings_are_not_sorted_to_find_known_movies(spark):
+    movies = spark.createDataFrame([(1, "One"), (2, "Two")], "movie_id int, title string")
+    known = rt.rated_rows(spark.createDataFrame([(7, 1), (7, 3)], "user_id int, movie_id int"), movies)
+    plan = plan_text(known)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert [r["movie_id"] for r in known.collect()] == [1]
