@@ -6,6 +6,7 @@ import io
 import pytest
 
 from tessera.operators import ratings as rt
+from tessera.operators import recommend as rec
 from tessera.plans import catalog, edits, files, payroll, ratings, recommend
 
 
@@ -71,3 +72,12 @@ def test_ratings_are_not_sorted_to_find_known_movies(spark):
     plan = plan_text(known)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
     assert [r["movie_id"] for r in known.collect()] == [1]
+
+
+def test_list_entries_are_not_sorted_to_add_titles(spark):
+    movies = spark.createDataFrame([(1, "One", "Drama"), (2, "Two", "")], "movie_id int, title string, genres string")
+    flat = spark.createDataFrame([(7, 1, 1, 5.0), (7, 2, 3, 4.0)], "user_id int, rank int, movie_id int, score float")
+    rows = rec.enrich_recommendations(flat, movies)
+    plan = plan_text(rows)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert sorted((r["movie_id"], r["title"]) for r in rows.collect()) == [(1, "One"), (3, None)]
