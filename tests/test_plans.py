@@ -81,3 +81,12 @@ def test_list_entries_are_not_sorted_to_add_titles(spark):
     plan = plan_text(rows)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
     assert sorted((r["movie_id"], r["title"]) for r in rows.collect()) == [(1, "One"), (3, None)]
+
+
+def test_list_entries_are_not_sorted_to_keep_known_movies(spark):
+    movies = spark.createDataFrame([(1, "One", "Drama"), (2, "Two", "")], "movie_id int, title string, genres string")
+    flat = spark.createDataFrame([(7, 1, 1, 5.0), (7, 2, 3, 4.0)], "user_id int, rank int, movie_id int, score float")
+    rows = rec.recommended_titles(flat, movies)
+    plan = plan_text(rows)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert sorted((r["movie_id"], r["title"]) for r in rows.collect()) == [(1, "One")]
